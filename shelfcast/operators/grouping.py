@@ -1,0 +1,32 @@
+"""Shorthands for grouping by named SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.functions.sql import aliased, as_rows, literal
+
+
+def aggregate(rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+    """One row per value of `by`, null included, with the named aggregate expressions."""
+    return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, aliased(aggregates)))
+
+
+def stack_levels(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and column, as (column_name, level), with the `keep` columns.
+
+    Grouping the result gives the statistics of many key columns from one scan and one shuffle.
+    """
+    levels = [
+        {"column_name": literal(column), "level": f"CAST({column} AS STRING)"} for column in columns
+    ]
+    return rows.selectExpr(as_rows(levels), *keep)
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Repartition by a unique key if the input has too few splits to keep every core busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, *key)

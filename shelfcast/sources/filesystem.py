@@ -1,0 +1,36 @@
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that serves `path`, and the path as it understands it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    system, location = locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; an existing one is an error."""
+    system, location = locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

@@ -1,0 +1,111 @@
+"""Output folders whose contents are replaced atomically and survive a stopped job."""
+
+from __future__ import annotations
+
+import json
+import logging
+import posixpath
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from shelfcast.sources import filesystem
+from shelfcast.sources.scratch import fresh_path
+
+log = logging.getLogger(__name__)
+
+_VERSION_GLOB = "v" + "[0-9]" * 6
+_DONE_MARKER = "_SUCCESS"
+_RECORD_FILE = "record.json"
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A place for one table or small record, or the parent of several such places.
+
+    Each write goes to a new numbered version (`v000001`, `v000002`, ...), and the newest version
+    with a `_SUCCESS` marker is the content. A rerun thus replaces the result only once it has
+    finished, a half-written version is ignored, and no existing file is ever removed.
+    """
+
+    spark: SparkSession
+    path: str
+
+    @classmethod
+    def for_job(cls, spark: SparkSession, path: str | None, job: str) -> Folder:
+        """The given output folder, or else a fresh one in the session's shared folder."""
+        return cls(spark, path.rstrip("/") if path else fresh_path(spark, job))
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def finished_versions(self) -> list[str]:
+        """The paths of all finished versions, oldest first. The folder's path may be a glob."""
+        markers = filesystem.matching(self.spark, f"{self.path}/{_VERSION_GLOB}/{_DONE_MARKER}")
+        return [posixpath.dirname(marker) for marker in markers]
+
+    def is_written(self) -> bool:
+        return bool(self.finished_versions())
+
+    def current(self) -> str:
+        """The path of the newest finished version."""
+        versions = self.finished_versions()
+        if not versions:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return versions[-1]
+
+    def publish(self, writer: DataFrameWriter) -> str:
+        """Run a configured writer into a new version and return that version's path."""
+        path = self._next_version()
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        log.debug("wrote %s", path)
+        return path
+
+    def write(self, table: DataFrame) -> DataFrame:
+        """Store a table as Parquet and return it as read back."""
+        path = self.publish(table.write.format("parquet"))
+        return self.spark.read.schema(table.schema).parquet(path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.current())
+
+    def read_or_write(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table; `build` is called only if no earlier run has finished it."""
+        return self.read() if self.is_written() else self.write(build())
+
+    def write_record(self, record: Any) -> None:
+        """Store a small JSON document, such as settings, scores or coefficients."""
+        path = self._next_version()
+        filesystem.create_text(self.spark, f"{path}/{_RECORD_FILE}", json.dumps(record, indent=1))
+        filesystem.create_text(self.spark, f"{path}/{_DONE_MARKER}", "")
+
+    def read_record(self) -> Any:
+        return json.loads(filesystem.read_text(self.spark, f"{self.current()}/{_RECORD_FILE}"))
+
+    def read_or_write_record(self, build: Callable[[], Any]) -> Any:
+        """The stored record; `build` is called only if no earlier run has finished it."""
+        if not self.is_written():
+            self.write_record(build())
+        return self.read_record()
+
+    def report(self, name: str, findings: Any) -> None:
+        """Log a job's findings and keep them under `reports/<name>`."""
+        log.info("%s: %s", name, json.dumps(findings))
+        (self / "reports" / name).write_record(findings)
+
+    def report_table(self, name: str, summary: DataFrame) -> None:
+        """`report` for a table whose size does not depend on the data, such as one row per model."""
+        self.report(name, [row.asDict() for row in summary.collect()])
+
+    def pin_settings(self, settings: dict[str, Any]) -> None:
+        """Refuse to continue work that was begun in this folder under other settings."""
+        pinned = (self / "settings").read_or_write_record(lambda: settings)
+        if pinned != json.loads(json.dumps(settings)):
+            raise ValueError(f"{self.path} holds a run with other settings: {pinned}")
+
+    def _next_version(self) -> str:
+        begun = filesystem.matching(self.spark, f"{self.path}/{_VERSION_GLOB}")
+        number = int(posixpath.basename(begun[-1])[1:]) + 1 if begun else 1
+        return f"{self.path}/v{number:06d}"

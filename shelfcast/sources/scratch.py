@@ -1,0 +1,77 @@
+"""Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names.
+
+Nothing here exists only on an executor, so losing one costs no more than some repeated tasks.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.functions.sql import aliased
+from shelfcast.sources import filesystem
+
+_ROOT_LOCK = threading.Lock()
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    with _ROOT_LOCK:
+        in_use = context.getCheckpointDir()
+        root = spark.conf.get("spark.checkpoint.dir", None) or in_use
+        if not root:
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            root = tempfile.mkdtemp(prefix="shelfcast-")
+        if not in_use:
+            context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def fresh_path(spark: SparkSession, label: str) -> str:
+    """A path under the shared folder that nothing uses yet."""
+    return f"{shared_root(spark)}/shelfcast-{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(table: DataFrame, metrics: Mapping[str, str]) -> tuple[DataFrame, dict[str, Any]]:
+    """Compute a table once and cut its lineage, taking aggregate `metrics` in the same pass."""
+    shared_root(table.sparkSession)
+    observation = Observation()
+    stored = table.observe(observation, *map(F.expr, aliased(metrics))).checkpoint()
+    return stored, observation.get
+
+
+def checkpoint_counted(table: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a table and return it with its number of rows."""
+    stored, seen = checkpoint(table, {"n_rows": "count(*)"})
+    return stored, seen["n_rows"]
+
+
+def materialise(table: DataFrame, label: str) -> DataFrame:
+    """Store a wide table as Parquet, so that each later pass reads only the columns it needs.
+
+    The folder is made by this call and is removed when the application ends.
+    """
+    spark = table.sparkSession
+    path = fresh_path(spark, label)
+    table.write.parquet(path)
+    system, location = filesystem.locate(spark, path)
+    system.deleteOnExit(location)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Cache a table for the length of a block. Its lineage stays, so lost blocks are recomputed."""
+    try:
+        yield table.persist()
+    finally:
+        table.unpersist()
