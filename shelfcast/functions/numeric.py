@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from shelfcast.functions.sql import literal
+from shelfcast.functions.sql import array, literal
 
 # Added to a divisor so that a zero weight or a zero mean gives a large finite ratio.
 EPSILON = 1e-3
+# A longer sum of products generates a method too large for the JVM to compile to machine code.
+_MAX_SPELLED_OUT_TERMS = 30
 
 
 def finite(value: str) -> str:
@@ -68,3 +70,12 @@ def weighted_sum(weights: Mapping[str, float]) -> str:
 
 def plain_mean(values: Sequence[str]) -> str:
     return f"(({' + '.join(values)}) / {len(values)})"
+
+
+def dot(values: Sequence[str], weights: str, offset: int = 0) -> str:
+    """The sum of the values times the entries of the `weights` array from `offset` on."""
+    if len(values) <= _MAX_SPELLED_OUT_TERMS:
+        terms = (f"get({weights}, {place}) * {value}" for place, value in enumerate(values, offset))
+        return f"({' + '.join(terms) or '0D'})"
+    own = f"slice({weights}, {offset + 1}, {len(values)})"
+    return f"aggregate(zip_with({array(values)}, {own}, (x, w) -> x * w), 0D, (s, t) -> s + t)"

@@ -14,6 +14,7 @@ from typing import Any
 import numpy as np
 from pyspark.sql import DataFrame
 
+from shelfcast.functions.numeric import dot
 from shelfcast.functions.sql import array, literal
 from shelfcast.models import kernels
 from shelfcast.models.sums import sum_over_rows
@@ -42,8 +43,7 @@ class LinearModel:
             cases = (f"WHEN {fold} THEN {_array_literal(own)}" for fold, own in self.by_fold.items())
             chosen = f"CASE fold {' '.join(cases)} ELSE {chosen} END"
 
-        terms = [f"get({name}, 0)"]
-        terms += [f"get({name}, {place}) * {x}" for place, x in enumerate(self.design.numeric, 1)]
+        terms = [f"get({name}, 0)", dot(self.design.numeric, name, offset=1)]
         last_place = len(self.design.numeric)
         for index, n_levels in self.design.categorical.items():
             terms.append(f"IF({index} > 0, get({name}, {last_place} + {index}), 0D)")
