@@ -18,6 +18,11 @@ def literal(value: str | float | None) -> str:
     return str(value)
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold any characters."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
 

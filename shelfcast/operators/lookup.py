@@ -14,6 +14,9 @@ from shelfcast.sources.scratch import checkpoint
 
 # The smallest share of the rows at which Spark's frequent-items sketch can report a key.
 _MIN_HOT_SHARE = 1e-4
+# Salts land in partitions at random, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 4
+_MIN_SALTS = 1_024
 
 
 @dataclass(frozen=True)
@@ -91,8 +94,9 @@ def attach_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     limit = BROADCAST_BYTES.of(rows.sparkSession)
     large = [lookup for lookup in lookups if lookup.n_bytes > limit]
     if large:
-        n_salts = SHUFFLE_PARTITIONS.of(rows.sparkSession)
-        for lookup, hot in zip(large, _hot_key_hashes(rows, large, n_salts), strict=True):
+        n_parts = SHUFFLE_PARTITIONS.of(rows.sparkSession)
+        n_salts = max(_MIN_SALTS, _SALTS_PER_PARTITION * n_parts)
+        for lookup, hot in zip(large, _hot_key_hashes(rows, large, n_parts), strict=True):
             rows = _salted_join(rows, lookup, hot, n_salts)
     for lookup in lookups:
         if lookup.n_bytes <= limit:

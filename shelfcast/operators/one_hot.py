@@ -17,6 +17,8 @@ from shelfcast.operators.step import Step
 from shelfcast.session import SORT_ROWS
 from shelfcast.sources.scratch import checkpoint_counted
 
+MAX_FLAG_COLUMNS = 10_000
+
 
 def index_levels(levels: DataFrame) -> DataFrame:
     """Add `level_index` to distinct (column_name, level) rows: from 0, in code point order."""
@@ -93,6 +95,14 @@ class OneHot:
         ]
         return reduce(DataFrame.unionByName, parts)
 
+    def as_columns(self, rows: DataFrame) -> DataFrame:
+        """Replace the encoded columns with one column of 1s and 0s per flag, for export."""
+        if self.n_flags > MAX_FLAG_COLUMNS:
+            raise ValueError(f"{self.n_flags} flags are too many for columns; use the flag arrays")
+        flags = self.step().apply(rows).selectExpr("*", f"{self.dense_flags()} AS _flags")
+        named = [flags["_flags"][at].alias(name) for at, name in sorted(self.flag_table().collect())]
+        return flags.select(*(name for name in rows.columns if name not in self.lookups), *named)
+
     def _width(self, column: str) -> int:
         return max(self.lookups[column].n_keys - 1, 0)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.folds import DEFAULT_SEED, hash_fold, shuffle_key
 from shelfcast.functions.numeric import bin_number
-from shelfcast.functions.sql import array, literal
+from shelfcast.functions.sql import array, literal, quoted
 from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.step import Step
 from shelfcast.schema import TEST, TRAIN
@@ -39,7 +39,7 @@ def unstack_splits(
 
 def align_columns(rows: DataFrame, like: DataFrame, fill: float = 0) -> DataFrame:
     """Give `rows` exactly the columns of `like`, in its order; absent ones hold `fill`."""
-    present = {name: rows[place] for place, name in enumerate(rows.columns)}
+    present = {name: rows[quoted(name)] for name in rows.columns}
     return rows.select(
         [present.get(name, F.lit(fill)).cast(kind).alias(name) for name, kind in like.dtypes]
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.functions.parsing import null_if_missing
-from shelfcast.functions.sql import aliased, literal
+from shelfcast.functions.sql import aliased, literal, quoted
 from shelfcast.operators.grouping import aggregate
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.ordering import running_total
@@ -43,14 +43,14 @@ def read_csv(
     options = {**_DIALECT, "multiLine": True, "enforceSchema": False}
     header = spark.read.options(**options).csv(path).columns
     fields = {name: headers.get(name, name) for name in columns}
-    require_columns(path, header, fields.values())
+    require_columns(f"the header of {path}", header, fields.values())
 
     as_text = StructType([StructField(name, StringType()) for name in header])
     records = spark.read.options(**options).schema(as_text).csv(path)
     texts = records.selectExpr(
         "_metadata.file_path AS _file",
         "monotonically_increasing_id() AS _serial",
-        *aliased({name: null_if_missing(f"`{field}`") for name, field in fields.items()}),
+        *aliased({name: null_if_missing(quoted(field)) for name, field in fields.items()}),
     )
     typed = {name: _parse_or_fail(name, kind) for name, kind in columns.items()}
     parsed = null_non_finite(texts.selectExpr("_file", "_serial", *aliased(typed)))

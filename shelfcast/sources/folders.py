@@ -99,6 +99,9 @@ class Folder:
         """`report` for a table whose size does not depend on the data, such as one row per model."""
         self.report(name, [row.asDict() for row in summary.collect()])
 
+    def read_report(self, name: str) -> Any:
+        return (self / "reports" / name).read_record()
+
     def pin_settings(self, settings: dict[str, Any]) -> None:
         """Refuse to continue work that was begun in this folder under other settings."""
         pinned = (self / "settings").read_or_write_record(lambda: settings)

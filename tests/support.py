@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -86,17 +85,19 @@ def fold_of(row_id, n_folds, seed=42):
     return int(hashlib.md5(f"{seed}:{row_id}".encode()).hexdigest()[:8], 16) % n_folds
 
 
-def brute_force_ridge(features, target, alpha):
-    """(intercept, *coefficients) by least squares on rows extended with the penalty."""
-    width = features.shape[1]
-    centre = features.mean(axis=0)
-    extended = np.vstack([features - centre, math.sqrt(alpha) * np.eye(width)])
-    slopes = np.linalg.lstsq(extended, np.append(target - target.mean(), np.zeros(width)))[0]
-    return np.append(target.mean() - centre @ slopes, slopes)
+def files_under(folder):
+    """Every file below a folder with its modification time, to tell whether anything changed."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
-def apply_linear(coefficients, features):
-    return coefficients[0] + features @ coefficients[1:]
+def read_submission(folder):
+    """The (row_id, Y) pairs of a stored submission, in the order of its files and lines."""
+    pairs = []
+    for path in sorted(Path(folder.current().removeprefix("file:")).glob("part-*.csv")):
+        header, *lines = path.read_text().splitlines()
+        assert header == "row_id,Y"
+        pairs += [(int(key), float(y)) for key, y in (line.split(",") for line in lines)]
+    return pairs
 
 
 def physical_plan(rows):
