@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from shelfcast.functions.sql import literal
 
 
-def translate(value: str, table: Mapping[str, str | float], otherwise: str = "NULL") -> str:
+def translate(value: str, table: Mapping[str | int, str | float], otherwise: str = "NULL") -> str:
     """The constant that `table` holds for the value, or else the expression `otherwise`."""
     cases = " ".join(f"WHEN {literal(old)} THEN {literal(new)}" for old, new in table.items())
     return f"CASE {value} {cases} ELSE {otherwise} END"

@@ -27,6 +27,11 @@ def array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
 
 
+def doubles(values: Iterable[str]) -> str:
+    """An array of the values as doubles."""
+    return array(f"CAST({value} AS DOUBLE)" for value in values)
+
+
 def is_one_of(value: str, options: Iterable[str | float]) -> str:
     listed = ", ".join(map(literal, options))
     return f"{value} IN ({listed})" if listed else "false"

@@ -17,12 +17,16 @@ Kernel = Callable[[np.ndarray], dict[int, np.ndarray]]
 LANES = tuple(f"lane_{lane}" for lane in range(16))
 
 
+def as_matrix(rows: pa.ListArray) -> np.ndarray:
+    """A non-empty Arrow column of equally long arrays as a rows-by-columns matrix."""
+    return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+
+
 def sum_batches(kernel: Kernel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up a kernel's results over one partition and lay them out as (key, line, lanes)."""
     totals = {}
-    for batch in batches:
-        matrix = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns]).T
-        for key, values in kernel(matrix).items():
+    for batch in filter(len, batches):
+        for key, values in kernel(as_matrix(batch.column(0))).items():
             totals[key] = totals.get(key, 0.0) + values.ravel()
     for key, total in totals.items():
         lines = np.pad(total, (0, -total.size % len(LANES))).reshape(-1, len(LANES))
@@ -39,12 +43,25 @@ def fold_products(
     numeric features are measured from `origin`.
     """
     folds, numbers, indexes = np.split(batch, [1, 1 + len(origin)], axis=1)
-    flags = [indexes[:, [place]] == np.arange(1, count) for place, count in enumerate(level_counts)]
-    design = np.hstack([np.ones_like(folds), numbers - origin, *flags])
+    design = np.hstack([np.ones_like(folds), numbers - origin, *_flags(indexes, level_counts)])
     parts = {int(fold): design[folds[:, 0] == fold] for fold in np.unique(folds)}
     return {fold: part.T @ part for fold, part in parts.items()}
 
 
+def linear_predictions(
+    coefficients: np.ndarray, level_counts: Sequence[int], rows: pa.ListArray
+) -> pa.Array:
+    """Each row's prediction by the line of `coefficients` that its first entry picks.
+
+    The other entries are the numeric features and the level indexes. NaN comes out as null.
+    """
+    batch = as_matrix(rows)
+    choices, numbers, indexes = np.split(batch, [1, batch.shape[1] - len(level_counts)], axis=1)
+    design = np.hstack([np.ones_like(choices), numbers, *_flags(indexes, level_counts)])
+    chosen = np.take_along_axis(design @ coefficients.T, choices.astype(int), axis=1)
+    return pa.array(chosen[:, 0], from_pandas=True)
+
+
 def error_products(errors: np.ndarray) -> dict[int, np.ndarray]:
     """The number of rows, then the sums of products of the members' errors."""
     return {0: np.append(len(errors), errors.T @ errors)}
@@ -70,3 +87,7 @@ def smoothed_errors(
         losses = [len(errors), np.abs(residuals).sum(), smoothed.sum()]
         sums[place] = np.concatenate([losses, gradient, hessian.ravel()])
     return sums
+
+
+def _flags(indexes: np.ndarray, level_counts: Sequence[int]) -> list[np.ndarray]:
+    return [indexes[:, [place]] == np.arange(1, count) for place, count in enumerate(level_counts)]

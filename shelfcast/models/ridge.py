@@ -12,10 +12,12 @@ from functools import partial
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import dot
-from shelfcast.functions.sql import array, literal
+from shelfcast.functions.categorical import translate
+from shelfcast.functions.sql import array, doubles, literal
 from shelfcast.models import kernels
 from shelfcast.models.sums import sum_over_rows
 from shelfcast.models.training import Design, TrainingData
@@ -26,6 +28,8 @@ Coefficients = tuple[float, ...] | None
 
 # Sums of products grow with the square of the width. MLlib's normal solver has the same limit.
 MAX_FEATURES = 4096
+# A longer sum of products generates more code than the JVM will compile; NumPy is then faster.
+_MAX_SQL_TERMS = 30
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,8 @@ class LinearModel:
             cases = (f"WHEN {fold} THEN {_array_literal(own)}" for fold, own in self.by_fold.items())
             chosen = f"CASE fold {' '.join(cases)} ELSE {chosen} END"
 
-        terms = [f"get({name}, 0)", dot(self.design.numeric, name, offset=1)]
+        terms = [f"get({name}, 0)"]
+        terms += [f"get({name}, {place}) * {x}" for place, x in enumerate(self.design.numeric, 1)]
         last_place = len(self.design.numeric)
         for index, n_levels in self.design.categorical.items():
             terms.append(f"IF({index} > 0, get({name}, {last_place} + {index}), 0D)")
@@ -51,7 +56,20 @@ class LinearModel:
         return [Step({name: chosen}), Step({name: " + ".join(terms)})]
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
-        return apply_steps(rows, self.steps(name))
+        if len(self.design.columns) <= _MAX_SQL_TERMS:
+            return apply_steps(rows, self.steps(name))
+        unfitted = [np.nan] * (1 + self.design.n_features)
+        table = np.array([own or unfitted for own in (self.coefficients, *self.by_fold.values())])
+        level_counts = list(self.design.categorical.values())
+
+        @F.arrow_udf("double")
+        def linear_prediction(inputs: pa.Array) -> pa.Array:
+            return kernels.linear_predictions(table, level_counts, inputs)
+
+        lines = {fold: line for line, fold in enumerate(self.by_fold, 1)}
+        choice = translate("fold", lines, otherwise="0") if lines else "0"
+        inputs = F.expr(doubles([choice, *self.design.columns]))
+        return rows.withColumn(name, linear_prediction(inputs))
 
     def summary(self) -> dict[str, Any]:
         return {}

@@ -6,16 +6,12 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from shelfcast.functions.sql import aliased
+from shelfcast.functions.sql import doubles
 from shelfcast.models import kernels
 from shelfcast.schema import ddl
 
-# Executors then need only NumPy and PyArrow, not a copy of this library.
-cloudpickle.register_pickle_by_value(kernels)
-
 _PARTIAL_SUMS = ddl({"key": "bigint", "line": "bigint", **dict.fromkeys(kernels.LANES, "double")})
 
 
@@ -27,10 +23,8 @@ def sum_over_rows(
     The kernel sees the `inputs` expressions as doubles. Each partition emits one partial sum per
     key, and a shuffle adds those up, so neither a task nor the result grows with the data.
     """
-    doubles = {f"input_{place}": f"CAST({sql} AS DOUBLE)" for place, sql in enumerate(inputs)}
-    partials = rows.selectExpr(*aliased(doubles)).mapInArrow(
-        partial(kernels.sum_batches, kernel), _PARTIAL_SUMS
-    )
+    vectors = rows.selectExpr(f"{doubles(inputs)} AS inputs")
+    partials = vectors.mapInArrow(partial(kernels.sum_batches, kernel), _PARTIAL_SUMS)
     totals = partials.groupBy("key", "line").sum(*kernels.LANES).toArrow().to_pandas()
     return {
         int(key): lines.to_numpy().ravel()[:size]

@@ -37,8 +37,7 @@ class Design:
 class TrainingData:
     """Rows with `split`, `row_id`, `fold`, `target` and the non-null features of a design.
 
-    Learners share what they derive from the rows, so that many fits pay for it once. Use it as a
-    context manager to free cached tables afterwards.
+    Learners share what they derive from the rows, so that many fits pay for it once.
     """
 
     def __init__(self, rows: DataFrame, design: Design) -> None:
@@ -46,7 +45,6 @@ class TrainingData:
         self.design = design
         self.spark = rows.sparkSession
         self._derived: dict[Callable, Any] = {}
-        self._cached: list[DataFrame] = []
         self._lock = threading.RLock()
 
     @property
@@ -65,18 +63,6 @@ class TrainingData:
                 self._derived[derive] = derive(self)
             return self._derived[derive]
 
-    def cache(self, table: DataFrame) -> DataFrame:
-        """Keep a table in executor memory until the context ends; lost blocks are recomputed."""
-        self._cached.append(table.persist())
-        return table
-
-    def __enter__(self) -> TrainingData:
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        while self._cached:
-            self._cached.pop().unpersist()
-
 
 class Model(Protocol):
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:

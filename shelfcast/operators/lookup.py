@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from shelfcast.functions.sql import aliased, all_present, is_one_of, literal
 from shelfcast.operators.grouping import aggregate
 from shelfcast.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS
-from shelfcast.sources.scratch import checkpoint
+from shelfcast.sources.scratch import checkpoint_measured
 
 # The smallest share of the rows at which Spark's frequent-items sketch can report a key.
 _MIN_HOT_SHARE = 1e-4
@@ -36,7 +36,7 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str], needed_where: str | None = None) -> Lookup:
         """Compute and measure a table whose `keys` are unique."""
-        stored, size = checkpoint(
+        stored, size = checkpoint_measured(
             table.where(all_present(keys)),
             {"n_keys": "count(*)", "n_bytes": f"coalesce(sum({_row_bytes(table)}), 0)"},
         )
@@ -58,9 +58,7 @@ class Lookup:
         return attach_all(rows, [self])
 
 
-def lookups_by_column(
-    levels: DataFrame, key_types: Mapping[str, str], values: Sequence[str]
-) -> dict[str, Lookup]:
+def lookups_by_column(levels: DataFrame, key_types: Mapping[str, str]) -> dict[str, Lookup]:
     """Split a table keyed by (column_name, level) into one lookup per column.
 
     The table is computed once and each part is measured by itself. In the lookup of a column,
@@ -71,8 +69,9 @@ def lookups_by_column(
     for column, in_part in parts.items():
         metrics[f"keys_{column}"] = f"count_if({in_part})"
         metrics[f"bytes_{column}"] = f"coalesce(sum(IF({in_part}, {_row_bytes(levels)}, 0)), 0)"
-    stored, sizes = checkpoint(levels.where("level IS NOT NULL"), metrics)
+    stored, sizes = checkpoint_measured(levels.where("level IS NOT NULL"), metrics)
 
+    values = [name for name in levels.columns if name not in ("column_name", "level")]
     lookups = {}
     for column, in_part in parts.items():
         key = {column: f"try_cast(level AS {key_types[column]})"}

@@ -45,9 +45,7 @@ class OneHot:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> OneHot:
         levels = index_levels(stack_levels(rows, columns).distinct())
-        types = dict(rows.dtypes)
-        key_types = {column: types[column] for column in columns}
-        return cls(lookups_by_column(levels, key_types, ["level_index"]))
+        return cls(lookups_by_column(levels, dict(rows.selectExpr(*columns).dtypes)))
 
     @property
     def n_flags(self) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.operators.grouping import aggregate
 from shelfcast.operators.lookup import Lookup
-from shelfcast.sources.scratch import materialise
+from shelfcast.sources.scratch import checkpoint
 
 
 def number_rows(
@@ -65,7 +65,7 @@ def sum_of_group(weight: str, by: Sequence[str], order: Sequence[str]) -> str:
 
 def _pin_partitions(rows: DataFrame) -> DataFrame:
     """Store the rows with their partition numbers, which a second evaluation would not repeat."""
-    return materialise(rows.selectExpr("*", "spark_partition_id() AS _partition"), "ordered")
+    return checkpoint(rows.selectExpr("*", "spark_partition_id() AS _partition"))
 
 
 def _partition_offsets(placed: DataFrame, by: Sequence[str], subtotals: dict[str, str]) -> Lookup:

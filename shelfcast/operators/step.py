@@ -31,7 +31,7 @@ class Step:
         columns, lookups = {}, []
         for step in steps:
             columns.update(step.columns)
-            lookups.extend(step.lookups)
+            lookups += [lookup for lookup in step.lookups if lookup not in lookups]
         return cls(columns, tuple(lookups))
 
     def apply(self, rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from shelfcast.functions.sql import literal
 from shelfcast.operators.grouping import aggregate, stack_levels
 from shelfcast.operators.lookup import Lookup, lookups_by_column
+from shelfcast.operators.one_hot import index_levels
 from shelfcast.operators.splits import Folds
 from shelfcast.operators.step import Step
 from shelfcast.session import concurrently
@@ -43,21 +44,26 @@ class TargetTotals:
         keys: Sequence[str],
         target: str = "target",
         folds: Folds | None = None,
+        *,
+        indexed: bool = False,
     ) -> TargetTotals:
-        """Total the non-null targets for all keys and folds in one aggregate."""
-        labelled = rows.where(f"{target} IS NOT NULL")
+        """Total the non-null targets for all keys and folds in one aggregate.
+
+        If `indexed`, the lookups also number the levels, so that `OneHot` can share their scan
+        and their joins.
+        """
         calls = {"total": f"sum({target})", "count": f"count({target})"}
         carried = [target]
         if folds:
             calls = {name: folds.views_of(call) for name, call in calls.items()}
             carried.append(folds.column)
-        totals = aggregate(stack_levels(labelled, keys, carried), ["column_name", "level"], calls)
-        types = dict(rows.dtypes)
+        totals = aggregate(stack_levels(rows, keys, carried), ["column_name", "level"], calls)
+        key_types = dict(rows.selectExpr(*keys).dtypes)
         lookups, prior = concurrently(
             rows.sparkSession,
             [
-                lambda: lookups_by_column(totals, {key: types[key] for key in keys}, list(calls)),
-                lambda: labelled.selectExpr(f"avg({target})").first()[0],
+                lambda: lookups_by_column(index_levels(totals) if indexed else totals, key_types),
+                lambda: rows.selectExpr(f"avg({target})").first()[0],
             ],
         )
         return cls(lookups, prior, folds)
@@ -76,9 +82,9 @@ class TargetTotals:
         """The step that adds columns built from `count` and `mean`."""
         return Step(columns, tuple(self.lookups.values()))
 
-    def encoding(self, smoothing: float = DEFAULT_SMOOTHING) -> Step:
-        """The step that adds `<key>_te` for every key; null and unseen levels get the prior."""
-        return self.step({f"{key}_te": self.mean(key, smoothing) for key in self.lookups})
+    def encoding(self, smoothing: float = DEFAULT_SMOOTHING, keys: Sequence[str] = ()) -> Step:
+        """The step that adds `<key>_te` for these keys, or all. Unknown levels get the prior."""
+        return self.step({f"{key}_te": self.mean(key, smoothing) for key in keys or self.lookups})
 
     def _visible(self, stored: str, in_sample: bool) -> str:
         if self.folds is None:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.imputation import first_known, fit_median_cascade, fit_placeholder_mean
+from shelfcast.operators.imputation import first_known
 from shelfcast.operators.quantiles import DEFAULT_ACCURACY
 from shelfcast.plans.preparation import (
     FAT_LABELS,
     FILE_ORDER,
-    WEIGHT_LEVELS,
     fit_cleaning,
     fit_outlet_size,
+    fit_visibility,
+    fit_weights,
     keyed_output,
     read_listings,
 )
@@ -42,10 +43,7 @@ def impute_weight_cascade(
 ) -> DataFrame:
     """Missing weights filled with the product's median, else the type's, else the overall one."""
     listings = read_listings(spark, data_dir)
-    cascade = fit_median_cascade(
-        listings, "item_weight", WEIGHT_LEVELS, origin="filled_from", accuracy=accuracy
-    )
-    return keyed_output(cascade, listings)
+    return keyed_output(fit_weights(listings, origin="filled_from", accuracy=accuracy), listings)
 
 
 def approx_weight_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +54,7 @@ def approx_weight_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_zero_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """A visibility of 0, which stands for unknown, replaced with the item type's mean."""
     listings = read_listings(spark, data_dir)
-    step = fit_placeholder_mean(listings, "visibility", "item_type", flag="was_zero")
-    return keyed_output(step, listings)
+    return keyed_output(fit_visibility(listings, flag="was_zero"), listings)
 
 
 def first_known_outlet_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from shelfcast.plans.ensembles import ensemble_comparison
 from shelfcast.plans.imported import manual_blend, scored_rows
 from shelfcast.session import concurrently
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.scratch import materialise
+from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import read_table
 
 CORRELATED_COLUMNS = (
@@ -109,7 +109,7 @@ def blend_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored row's target, manual blend and residual, with the range of the targets."""
     blend = f"{manual_blend(spark, data_dir)} AS prediction"
     blended = scored_rows(spark, data_dir).selectExpr("row_id", "target", blend)
-    return distributions.residuals(materialise(blended, "blended"))
+    return distributions.residuals(checkpoint(blended))
 
 
 def write_figure_tables(

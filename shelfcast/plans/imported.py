@@ -8,7 +8,7 @@ from shelfcast.functions.sql import all_present
 from shelfcast.models.blending import given_blend
 from shelfcast.operators.splits import stack_splits
 from shelfcast.schema import IMPORTED_MODELS
-from shelfcast.sources.scratch import materialise
+from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import read_table
 
 IS_COMPLETE = all_present(IMPORTED_MODELS)
@@ -28,7 +28,7 @@ def scored_rows(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
 
 def stored_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """`scored_rows` for jobs that pass over them several times, so that the join runs once."""
-    return materialise(scored_rows(spark, data_dir), "scored")
+    return checkpoint(scored_rows(spark, data_dir))
 
 
 def with_test_rows(scored: DataFrame, data_dir: str) -> DataFrame:

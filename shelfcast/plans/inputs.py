@@ -24,7 +24,7 @@ from shelfcast.sources.csv_lines import (
     valid_headers,
 )
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.scratch import materialise
+from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import read_table, table_path
 
 CSV_INPUTS = {
@@ -148,7 +148,7 @@ def _judged_deliveries(spark: SparkSession, data_dir: str, keep: list[str]) -> D
     lines = read_table(spark, data_dir, "csv_lines")
     judged = judge_lines(spread(lines.distinct(), *LINE_KEY), valid_headers(lines))
     text = "IF(reason IS NULL, NULL, line_text) AS line_text"
-    return materialise(judged.selectExpr(*LINE_KEY, "reason", text, *keep), "judged-lines")
+    return checkpoint(judged.selectExpr(*LINE_KEY, "reason", text, *keep))
 
 
 def _write_quarantine(judged: DataFrame, out: Folder) -> DataFrame:

@@ -121,7 +121,7 @@ def resume_cross_validation(
 def save_ridge_model(listings: DataFrame, folder: Folder) -> None:
     """Fit the preparation and the baseline, and save all that scoring raw rows needs."""
     preparation = fit_preparation(listings)
-    matrix = ModelMatrix.of(preparation).materialised()
+    matrix = ModelMatrix.of(preparation).checkpointed()
     model = BASELINE.fit(matrix.in_folds())
     save_steps([*preparation.steps, matrix.gap_filling(), *model.steps()], folder)
 

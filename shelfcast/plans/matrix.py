@@ -23,7 +23,7 @@ from shelfcast.plans.preparation import (
 )
 from shelfcast.schema import ROW_KEY
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.scratch import materialise
+from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import small_table
 
 MODEL_FOLDS = 10
@@ -50,7 +50,7 @@ class ModelMatrix:
     @classmethod
     def build(cls, spark: SparkSession, data_dir: str) -> ModelMatrix:
         """The matrix of a data folder, stored for as long as the application runs."""
-        return cls.of(fit_preparation(read_listings(spark, data_dir))).materialised()
+        return cls.of(fit_preparation(read_listings(spark, data_dir))).checkpointed()
 
     @classmethod
     def read_or_build(
@@ -66,8 +66,8 @@ class ModelMatrix:
         record = layout.read_record()
         return cls(table.read(), Design(NUMERIC_FEATURES, record["levels"]), record["mean"])
 
-    def materialised(self) -> ModelMatrix:
-        return replace(self, features=materialise(self.features, "features"))
+    def checkpointed(self) -> ModelMatrix:
+        return replace(self, features=checkpoint(self.features))
 
     def gap_filling(self) -> Step:
         """The step that leaves no numeric feature null."""

@@ -33,7 +33,6 @@ from shelfcast.operators.splits import IS_TEST, Folds, stack_splits
 from shelfcast.operators.step import Step, apply_steps
 from shelfcast.operators.target_encoding import DEFAULT_SMOOTHING, TargetTotals
 from shelfcast.session import concurrently
-from shelfcast.sources.scratch import materialise
 from shelfcast.sources.tables import read_table
 
 # The order of the source files: train before test, then by row_id.
@@ -169,19 +168,29 @@ def keyed_output(step: Step, listings: DataFrame) -> DataFrame:
     return step.apply(listings).selectExpr(*schema.ROW_KEY, *step.columns)
 
 
+def fit_weights(
+    listings: DataFrame, origin: str | None = None, accuracy: int | None = None
+) -> Step:
+    return imputation.fit_median_cascade(
+        listings, "item_weight", WEIGHT_LEVELS, origin=origin, accuracy=accuracy
+    )
+
+
+def fit_visibility(listings: DataFrame, flag: str | None = None) -> Step:
+    return imputation.fit_placeholder_mean(listings, "visibility", "item_type", flag=flag)
+
+
 def fit_outlet_size(listings: DataFrame, origin: str | None = None) -> Step:
     known = imputation.first_known(listings, "outlet_size", "outlet_id", FILE_ORDER)
     default = schema.DEFAULT_OUTLET_SIZE
     return imputation.fit_lookup_fill(known, "outlet_size", "outlet_id", default, origin=origin)
 
 
-def fit_cleaning(listings: DataFrame, accuracy: int | None = None) -> Step:
+def fit_cleaning(listings: DataFrame) -> Step:
     """Learn the repairs of fat labels, missing weights, zero visibilities and outlet sizes."""
     fits = [
-        lambda: imputation.fit_median_cascade(
-            listings, "item_weight", WEIGHT_LEVELS, accuracy=accuracy
-        ),
-        lambda: imputation.fit_placeholder_mean(listings, "visibility", "item_type"),
+        lambda: fit_weights(listings),
+        lambda: fit_visibility(listings),
         lambda: fit_outlet_size(listings),
     ]
     return Step.merge([FAT_LABELS, *concurrently(listings.sparkSession, fits)])
@@ -201,30 +210,42 @@ def fit_price_rank(listings: DataFrame, accuracy: int | None = None) -> Step:
 def fit_preparation(
     listings: DataFrame, settings: FeatureSettings = DEFAULT_FEATURES
 ) -> Preparation:
-    """Clean the listings, store them once, and learn all group statistics from that table."""
-    spark = listings.sparkSession
-    folds, accuracy = settings.encoding_folds, settings.sketch_accuracy
-    cleaning, price_bins = concurrently(
-        spark,
-        [lambda: fit_cleaning(listings, accuracy), lambda: fit_price_bins(listings, accuracy)],
-    )
-    keying = Step.merge([CODES, price_bins, folds.assignment()])
-    cleaned = materialise(apply_steps(spread(listings, "row_id"), [cleaning, keying]), "cleaned")
+    """Learn all repairs and statistics side by side, each from a scan of just its columns.
 
+    Of the repaired columns, only visibility and the fat label feed other statistics. So nothing
+    waits for the weight medians, and no cleaned copy of the listings has to be stored.
+    """
+    folds, accuracy = settings.encoding_folds, settings.sketch_accuracy
     in_sample = MEAN_DEVIATIONS | MEAN_RATIOS | FREQUENCIES | PRICE_SPREAD | ITEM_PRICE_STATISTICS
     held_out = {}
     (held_out if settings.hold_out_labels else in_sample).update(LABEL_STATISTICS)
-    one_hot, totals, *statistics = concurrently(
-        spark,
+
+    def fit_statistics() -> tuple[Step, Step]:
+        visibility = fit_visibility(listings)
+        return visibility, fit_group_features(visibility.apply(listings), in_sample)
+
+    def fit_encodings() -> tuple[Step, TargetTotals]:
+        keying = Step.merge([CODES, fit_price_bins(listings, accuracy), folds.assignment()])
+        keys = list(dict.fromkeys([*ENCODED_KEYS, *FLAG_COLUMNS]))
+        return keying, TargetTotals.fit(keying.apply(listings), keys, folds=folds, indexed=True)
+
+    weights, (keying, totals), ranks, (visibility, statistics), sizes, labels = concurrently(
+        listings.sparkSession,
         [
-            lambda: OneHot.fit(cleaned, FLAG_COLUMNS),
-            lambda: TargetTotals.fit(cleaned, [*ENCODED_KEYS, CROSS_KEY], folds=folds),
-            lambda: fit_price_rank(cleaned, accuracy),
-            lambda: fit_group_features(cleaned, in_sample),
-            lambda: fit_group_features(cleaned, held_out, folds),
+            lambda: fit_weights(listings, accuracy=accuracy),
+            fit_encodings,
+            lambda: fit_price_rank(listings, accuracy),
+            fit_statistics,
+            lambda: fit_outlet_size(listings),
+            lambda: fit_group_features(folds.assignment().apply(listings), held_out, folds),
         ],
     )
-    encodings = [totals.encoding(settings.smoothing), one_hot.step()]
-    features = Step.merge([PRICE_INTERACTIONS, PRICE_TRANSFORMS, *statistics, *encodings])
-    steps = (cleaning, keying, features)
-    return Preparation(features.apply(cleaned), steps, one_hot, totals.prior)
+    one_hot = OneHot({column: totals.lookups[column] for column in FLAG_COLUMNS})
+    encodings = totals.encoding(settings.smoothing, [*ENCODED_KEYS, CROSS_KEY])
+    learned = [ranks, statistics, labels, encodings, one_hot.step()]
+    steps = (
+        Step.merge([FAT_LABELS, weights, visibility, sizes]),
+        keying,
+        Step.merge([PRICE_INTERACTIONS, PRICE_TRANSFORMS, *learned]),
+    )
+    return Preparation(apply_steps(spread(listings, "row_id"), steps), steps, one_hot, totals.prior)

@@ -12,7 +12,7 @@ from shelfcast.functions.sql import aliased, literal, quoted
 from shelfcast.operators.grouping import aggregate
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.ordering import running_total
-from shelfcast.sources.scratch import materialise
+from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import null_non_finite, require_columns
 
 # RFC 4180 quoting, with spaces and backslashes kept as data.
@@ -54,7 +54,7 @@ def read_csv(
     )
     typed = {name: _parse_or_fail(name, kind) for name, kind in columns.items()}
     parsed = null_non_finite(texts.selectExpr("_file", "_serial", *aliased(typed)))
-    stored = materialise(parsed, "csv")
+    stored = checkpoint(parsed)
 
     # Within a file the serial numbers are consecutive, so only the files need to be put in order.
     files = aggregate(stored, ["_file"], {"_records": "count(*)", "_first": "min(_serial)"})

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.sql import aliased
-from shelfcast.sources import filesystem
 
 _ROOT_LOCK = threading.Lock()
 
@@ -41,33 +40,27 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/shelfcast-{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(table: DataFrame, metrics: Mapping[str, str]) -> tuple[DataFrame, dict[str, Any]]:
-    """Compute a table once and cut its lineage, taking aggregate `metrics` in the same pass."""
+def checkpoint(table: DataFrame) -> DataFrame:
+    """Compute a table once and cut its lineage. Its partitions and their order are kept."""
     shared_root(table.sparkSession)
+    return table.checkpoint()
+
+
+def checkpoint_measured(
+    table: DataFrame, metrics: Mapping[str, str]
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint a table, taking the named aggregates over it in the same pass."""
     observation = Observation()
-    stored = table.observe(observation, *map(F.expr, aliased(metrics))).checkpoint()
+    stored = checkpoint(table.observe(observation, *map(F.expr, aliased(metrics))))
     return stored, observation.get
 
 
 def checkpoint_counted(table: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint a table and return it with its number of rows."""
-    stored, seen = checkpoint(table, {"n_rows": "count(*)"})
+    stored, seen = checkpoint_measured(table, {"n_rows": "count(*)"})
     return stored, seen["n_rows"]
 
 
-def materialise(table: DataFrame, label: str) -> DataFrame:
-    """Store a wide table as Parquet, so that each later pass reads only the columns it needs.
-
-    The folder is made by this call and is removed when the application ends.
-    """
-    spark = table.sparkSession
-    path = fresh_path(spark, label)
-    table.write.parquet(path)
-    system, location = filesystem.locate(spark, path)
-    system.deleteOnExit(location)
-    return spark.read.schema(table.schema).parquet(path)
-
-
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for the length of a block. Its lineage stays, so lost blocks are recomputed."""

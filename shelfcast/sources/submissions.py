@@ -13,7 +13,7 @@ from shelfcast.operators.profiling import ALIGNMENT, match_keys
 from shelfcast.session import concurrently
 from shelfcast.sources.csv_files import csv_writer
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.scratch import checkpoint
+from shelfcast.sources.scratch import checkpoint_measured
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ def write_submissions(
     """
     matched = match_keys(template.select("row_id"), predictions.select("row_id", *models))
     gaps = {f"n_missing_{model}": f"count_if({model} IS NULL)" for model in models}
-    merged, findings = checkpoint(matched.orderBy("row_id"), ALIGNMENT | gaps)
+    merged, findings = checkpoint_measured(matched.orderBy("row_id"), ALIGNMENT | gaps)
     written = [name for name in models if findings["aligned"] and not findings[f"n_missing_{name}"]]
 
     def write(model: str) -> None:

@@ -46,8 +46,8 @@ def test_a_single_fold_leaves_nothing_to_fit_on(spark):
 def test_any_mllib_regressor_can_be_cross_validated(spark):
     points = [("train", x % 3, float(x), x * 0.5 + x % 2) for x in range(30)]
     learners = {"ours": Ridge(0.0), "mllib": Regressor(LinearRegression(solver="normal"))}
-    with line_data(spark, [*points, ("test", None, 4.5, None)]) as data:
-        predictions = by_row(cross_validate(learners, data))
+    data = line_data(spark, [*points, ("test", None, 4.5, None)])
+    predictions = by_row(cross_validate(learners, data))
     assert_close(predictions["mllib"], predictions["ours"])
 
 

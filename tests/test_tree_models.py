@@ -92,9 +92,9 @@ def test_trials_are_repeatable_distinct_and_in_range():
 
 @pytest.mark.parametrize("learner", [SMALL_BOOSTER, SMALL_FOREST], ids=["booster", "forest"])
 def test_rows_get_their_own_fold_fit_and_test_rows_the_mean(spark, learner):
-    with small_data(spark) as data:
-        combined = by_row(cross_validate({"prediction": learner}, data))
-        fits = [by_row(learner.fit(data, fold).predict(data.to_predict)) for fold in range(3)]
+    data = small_data(spark)
+    combined = by_row(cross_validate({"prediction": learner}, data))
+    fits = [by_row(learner.fit(data, fold).predict(data.to_predict)) for fold in range(3)]
     expected = sum(fit["prediction"] for fit in fits) / 3
     for fold, fit in enumerate(fits):
         expected = expected.mask(fit["fold"] == fold, fit["prediction"])
@@ -103,32 +103,32 @@ def test_rows_get_their_own_fold_fit_and_test_rows_the_mean(spark, learner):
 
 
 def test_a_fit_never_sees_its_held_out_labels(spark):
-    with small_data(spark) as data:
-        honest = by_row(SMALL_BOOSTER.fit(data, 1).predict(data.rows))
+    data = small_data(spark)
+    honest = by_row(SMALL_BOOSTER.fit(data, 1).predict(data.rows))
     shifted = data.rows.withColumn("target", data.rows.target + 99 * (data.rows.fold % 2))
-    with TrainingData(shifted.repartition(5), data.design) as altered:
-        same = by_row(SMALL_BOOSTER.fit(altered, 1).predict(data.rows))
+    altered = TrainingData(shifted.repartition(5), data.design)
+    same = by_row(SMALL_BOOSTER.fit(altered, 1).predict(data.rows))
     assert_close(same["prediction"], honest["prediction"])
 
 
 def test_boosting_does_not_depend_on_the_unit_of_the_target(spark):
     results = []
     for unit in (1.0, 1024.0):
-        with small_data(spark, unit) as data:
-            results.append(by_row(SMALL_BOOSTER.fit(data).predict(data.rows))["prediction"] / unit)
+        data = small_data(spark, unit)
+        results.append(by_row(SMALL_BOOSTER.fit(data).predict(data.rows))["prediction"] / unit)
     assert_close(*results)
 
 
 def test_a_column_with_very_many_levels_is_used_through_its_flags(spark):
-    with small_data(spark, n_levels=400) as data:
-        fitted = by_row(SMALL_BOOSTER.fit(data).predict(data.labelled))
+    data = small_data(spark, n_levels=400)
+    fitted = by_row(SMALL_BOOSTER.fit(data).predict(data.labelled))
     assert mean_absolute_error(fitted) < 0.3 * median_error(fitted)
 
 
 def test_early_stop_keeps_the_best_round_and_spares_the_rest(spark):
     booster = replace(SMALL_BOOSTER, max_rounds=3000, learning_rate=1.0, max_depth=2, patience=2)
-    with small_data(spark) as data:
-        fit = booster.fit_with_early_stop(data, held_out=0)
+    data = small_data(spark)
+    fit = booster.fit_with_early_stop(data, held_out=0)
     kept = by_row(fit.model.predict(data.labelled.where("fold = 0")))
     assert len(fit.errors) == fit.model.n_trees + 2
     assert mean_absolute_error(kept) == pytest.approx(min(fit.errors))
