@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame
 
@@ -66,6 +67,12 @@ def _parser() -> argparse.ArgumentParser:
     for name in inputs.CSV_INPUTS:
         importing.add_argument(f"--{name}", required=True, help="a CSV file or a folder of them")
     importing.add_argument("--data", required=True, help="the new data folder")
+    importing.add_argument(
+        "--no-line-breaks",
+        dest="line_breaks",
+        action="store_false",
+        help="no field holds a line break, so large files can be read in parallel",
+    )
 
     training = commands.add_parser("train", help="go from a data folder to four submissions")
     training.set_defaults(command=_train)
@@ -89,19 +96,16 @@ def _parser() -> argparse.ArgumentParser:
 def _add_common_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="the folder of the input tables")
     parser.add_argument("--out", required=True, help="the output folder; reuse it to continue")
-    size = parser.add_mutually_exclusive_group()
-    size.add_argument("--max-trees", type=int, default=QUICK_BUDGET.max_trees, help="per model")
-    size.add_argument("--full-size", action="store_true", help="train every preset in full")
-    parser.add_argument(
-        "--rate-factor",
-        type=float,
-        default=QUICK_BUDGET.rate_factor,
-        help="raises learning rates to make up for --max-trees",
-    )
+    parser.add_argument("--full-size", action="store_true", help="train every preset in full")
+    parser.add_argument("--max-trees", type=int, help="cap the trees per model")
+    parser.add_argument("--max-bins", type=int, help="cap the bins per feature")
+    parser.add_argument("--rate-factor", type=float, help="multiply all learning rates")
 
 
-def _budget(options: argparse.Namespace) -> Budget:
-    return FULL_BUDGET if options.full_size else Budget(options.max_trees, options.rate_factor)
+def _budget(options: argparse.Namespace, default: Budget = QUICK_BUDGET) -> Budget:
+    asked = {field.name: getattr(options, field.name) for field in fields(Budget)}
+    changes = {name: value for name, value in asked.items() if value is not None}
+    return replace(FULL_BUDGET if options.full_size else default, **changes)
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
@@ -111,7 +115,7 @@ def _list_jobs(options: argparse.Namespace) -> None:
 
 def _import_csv(options: argparse.Namespace) -> None:
     paths = {name: getattr(options, name) for name in inputs.CSV_INPUTS}
-    inputs.import_csv_inputs(build_session(), paths, options.data)
+    inputs.import_csv_inputs(build_session(), paths, options.data, line_breaks=options.line_breaks)
 
 
 def _train(options: argparse.Namespace) -> None:
@@ -135,7 +139,9 @@ def _train(options: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     spark, job = build_session(), jobs()[options.job]
-    offered = {"out_dir": options.out, "budget": _budget(options)}
-    taken = inspect.signature(job).parameters
-    result = job(spark, options.data, **{key: offered[key] for key in offered if key in taken})
-    (Folder(spark, options.out) / "result").write(result).show()
+    parameters, arguments = inspect.signature(job).parameters, {}
+    if "out_dir" in parameters:
+        arguments["out_dir"] = options.out
+    if "budget" in parameters:
+        arguments["budget"] = _budget(options, parameters["budget"].default)
+    (Folder(spark, options.out) / "result").write(job(spark, options.data, **arguments)).show()

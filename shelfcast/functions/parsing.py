@@ -22,7 +22,8 @@ def split_record(line: str) -> str:
     """The array of a valid record's fields, without their quoting."""
     fields = f"regexp_extract_all(concat({line}, ','), {literal(f'({_FIELD}),')}, 1)"
     unquoted = """IF(startswith(f, '"'), replace(substring(f, 2, length(f) - 2), '""', '"'), f)"""
-    return f"""IF(contains({line}, '"'), transform({fields}, f -> {unquoted}), split({line}, ','))"""
+    has_quotes = f"""contains({line}, '"')"""
+    return f"IF({has_quotes}, transform({fields}, f -> {unquoted}), split({line}, ','))"
 
 
 def null_if_missing(field: str) -> str:

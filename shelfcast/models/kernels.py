@@ -15,6 +15,7 @@ Kernel = Callable[[np.ndarray], dict[int, np.ndarray]]
 
 # Partial sums travel as rows of this many numbers, which Spark adds up column by column.
 LANES = tuple(f"lane_{lane}" for lane in range(16))
+MAX_KEYS = 1_000
 
 
 def as_matrix(rows: pa.ListArray) -> np.ndarray:
@@ -28,6 +29,8 @@ def sum_batches(kernel: Kernel, batches: Iterable[pa.RecordBatch]) -> Iterator[p
     for batch in filter(len, batches):
         for key, values in kernel(as_matrix(batch.column(0))).items():
             totals[key] = totals.get(key, 0.0) + values.ravel()
+        if len(totals) > MAX_KEYS:
+            raise ValueError(f"sums are kept for at most {MAX_KEYS} keys, such as folds")
     for key, total in totals.items():
         lines = np.pad(total, (0, -total.size % len(LANES))).reshape(-1, len(LANES))
         place = [np.full(len(lines), key), np.arange(len(lines))]

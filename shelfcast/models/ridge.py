@@ -44,7 +44,9 @@ class LinearModel:
         """The prediction as plain SQL steps, which can be saved or applied to a stream."""
         chosen = _array_literal(self.coefficients)
         if self.by_fold:
-            cases = (f"WHEN {fold} THEN {_array_literal(own)}" for fold, own in self.by_fold.items())
+            cases = (
+                f"WHEN {fold} THEN {_array_literal(own)}" for fold, own in self.by_fold.items()
+            )
             chosen = f"CASE fold {' '.join(cases)} ELSE {chosen} END"
 
         terms = [f"get({name}, 0)"]

@@ -98,7 +98,7 @@ def box_summary(
 
 def mark_outliers(rows: DataFrame, column: str, quartiles: Step, name: str) -> DataFrame:
     """Add a column that is 'low' or 'high' beyond the fences of fitted quartiles, else null."""
-    side = f"CASE WHEN {column} < {LOW_FENCE} THEN 'low' WHEN {column} > {HIGH_FENCE} THEN 'high' END"
+    side = f"IF({column} < {LOW_FENCE}, 'low', IF({column} > {HIGH_FENCE}, 'high', NULL))"
     return quartiles.apply(rows).selectExpr(*rows.columns, f"{side} AS {name}")
 
 

@@ -101,7 +101,8 @@ def _median_lookup(
         return Lookup.of(exact_quantiles(rows, column, {name: MEDIAN}, by), by)
     # Medians cannot be combined across folds, so each value is counted in every view that sees it.
     views = range(folds.count + 1)
-    copies = rows.selectExpr(*by, column, folds.column, f"explode({array(map(str, views))}) AS _view")
+    every_view = f"explode({array(map(str, views))}) AS _view"
+    copies = rows.selectExpr(*by, column, folds.column, every_view)
     seen = copies.where(f"_view IS DISTINCT FROM {folds.column}")
     medians = exact_quantiles(seen, column, {"_median": MEDIAN}, [*by, "_view"])
     by_view = array(f"max(IF(_view = {view}, _median, NULL))" for view in views)

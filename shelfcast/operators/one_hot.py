@@ -94,11 +94,15 @@ class OneHot:
         return reduce(DataFrame.unionByName, parts)
 
     def as_columns(self, rows: DataFrame) -> DataFrame:
-        """Replace the encoded columns with one column of 1s and 0s per flag, for export."""
+        """Replace the encoded columns with one column of 1s and 0s per flag, for export.
+
+        Levels that differ only in case give names that need `spark.sql.caseSensitive`.
+        """
         if self.n_flags > MAX_FLAG_COLUMNS:
             raise ValueError(f"{self.n_flags} flags are too many for columns; use the flag arrays")
         flags = self.step().apply(rows).selectExpr("*", f"{self.dense_flags()} AS _flags")
-        named = [flags["_flags"][at].alias(name) for at, name in sorted(self.flag_table().collect())]
+        names = sorted(self.flag_table().collect())
+        named = [flags["_flags"][number].alias(name) for number, name in names]
         return flags.select(*(name for name in rows.columns if name not in self.lookups), *named)
 
     def _width(self, column: str) -> int:

@@ -23,14 +23,7 @@ def number_rows(
     `order` must be unique within a group, and the `by` columns must not be null.
     """
     in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    return number_in_stored_order(in_order, by, name)
-
-
-def number_in_stored_order(
-    rows: DataFrame, by: Sequence[str] = (), name: str = "position"
-) -> DataFrame:
-    """Number rows that already lie in the wanted order, across and within their partitions."""
-    placed = _pin_partitions(rows.selectExpr("*", "monotonically_increasing_id() AS _serial"))
+    placed = _pin_partitions(in_order.selectExpr("*", "monotonically_increasing_id() AS _serial"))
     subtotals = {"_subtotal": "count(*)", "_first": "min(_serial)"}
     shifted = _partition_offsets(placed, by, subtotals).attach(placed)
     return shifted.selectExpr(*rows.columns, f"_offset + _serial - _first AS {name}")
@@ -71,6 +64,7 @@ def _pin_partitions(rows: DataFrame) -> DataFrame:
 def _partition_offsets(placed: DataFrame, by: Sequence[str], subtotals: dict[str, str]) -> Lookup:
     """Per group and partition, the weight in earlier partitions and in all of them."""
     keys = [*by, "_partition"]
+    # The window sees one row per group and partition, so even a single group is small.
     group = by or ["_partition < 0"]
     offsets = aggregate(placed, keys, subtotals).selectExpr(
         "*",

@@ -85,9 +85,7 @@ def exact_quantiles(
     if n_rows is None or n_rows > limit:
         values = _narrow_large_groups(values, group, list(fractions.values()), limit)
 
-    span = [*group, "_below", "_above"]
-    distinct = aggregate(values, [*span, "_value"], {"_count": "sum(_count)"})
-    ranked = _with_ranks(distinct.repartition(*group), span, "_value")
+    ranked = _with_ranks(values.repartition(*group), [*group, "_below", "_above"], "_value")
     picks = {name: _interpolated(fraction) for name, fraction in fractions.items()}
     return aggregate(ranked, group, picks).selectExpr(*by, *fractions)
 
@@ -110,9 +108,8 @@ def _narrow_large_groups(
     values = large.attach(values)
     while True:
         celled = values.selectExpr(*span, "_value", "_count", f"{_cell_number()} AS _cell")
-        histogram = aggregate(
-            celled.where("_cell IS NOT NULL"), [*span, "_cell"], {"_count": "sum(_count)", **_EXTENT}
-        )
+        in_cells = celled.where("_cell IS NOT NULL")
+        histogram = aggregate(in_cells, [*span, "_cell"], {"_count": "sum(_count)", **_EXTENT})
         wanted = _with_ranks(histogram, span, "_cell").where(_holds_a_wanted_rank(fractions))
         new_spans = {
             "_now_below": "_rank",
@@ -132,7 +129,8 @@ def _narrow_large_groups(
             )
         )
         if kept.table.where("_from IS NOT NULL").isEmpty():
-            return values
+            # A span of equal values cannot be cut, so it is merged into one entry instead.
+            return aggregate(values, [*span, "_value"], {"_count": "sum(_count)"})
 
 
 def _cell_number() -> str:

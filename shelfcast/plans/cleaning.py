@@ -47,7 +47,7 @@ def impute_weight_cascade(
 
 
 def approx_weight_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`impute_weight_cascade` with sketched medians: one pass per level, whatever the group size."""
+    """`impute_weight_cascade` with sketched medians: one pass per level at any group size."""
     return impute_weight_cascade(spark, data_dir, DEFAULT_ACCURACY)
 
 

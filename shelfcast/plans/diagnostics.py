@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.sql import literal
 from shelfcast.operators import distributions
 from shelfcast.operators.group_features import fit_group_features
-from shelfcast.operators.ordering import number_rows
+from shelfcast.operators.one_hot import index_levels
 from shelfcast.operators.quantiles import DEFAULT_ACCURACY
 from shelfcast.operators.splits import IS_TRAIN
 from shelfcast.operators.step import Step, apply_steps
@@ -60,8 +60,9 @@ def target_box_by_outlet_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """`target_box` per outlet type; `place` orders the types by name, from 1."""
     train = read_table(spark, data_dir, "train_rows")
     boxes = distributions.box_summary(train, "target", ["outlet_type"])
-    return number_rows(boxes, ["outlet_type"]).selectExpr(
-        "outlet_type", "CAST(position + 1 AS INT) AS place", *boxes.columns[1:]
+    levels = boxes.selectExpr("'outlet_type' AS column_name", "outlet_type AS level", "*")
+    return index_levels(levels).selectExpr(
+        "outlet_type", "level_index + 1 AS place", *boxes.columns[1:]
     )
 
 
@@ -92,7 +93,10 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     cleaning, means = concurrently(
         spark,
-        [lambda: preparation.fit_cleaning(listings), lambda: fit_group_features(train, label_means)],
+        [
+            lambda: preparation.fit_cleaning(listings),
+            lambda: fit_group_features(train, label_means),
+        ],
     )
     derived = Step.merge([preparation.PRICE_INTERACTIONS, preparation.PRICE_TRANSFORMS])
     features = apply_steps(train, [Step.merge([cleaning, means]), preparation.CODES, derived])

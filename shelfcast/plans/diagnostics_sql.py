@@ -60,12 +60,13 @@ WITH cells AS (
   SELECT * FROM (SELECT row_id, item_weight, visibility, list_price,
                         outlet_age::DOUBLE AS outlet_age, price_x_type, price_squared, price_log,
                         outlet_y_mean, item_y_mean, target
-                 FROM ({FEATURE_TABLES}) WHERE split = 'train')
+                 FROM ({FEATURE_TABLES}) WHERE split = 'train'
+                 UNION ALL BY NAME SELECT NULL AS row_id)
   UNPIVOT INCLUDE NULLS (number FOR feature IN (COLUMNS(* EXCLUDE (row_id))))
 )
 SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.number + b.number) AS n_rows,
        CASE WHEN isfinite(corr(a.number, b.number)) THEN corr(a.number, b.number) END AS correlation
-FROM cells a JOIN cells b USING (row_id) GROUP BY feature_a, feature_b
+FROM cells a JOIN cells b ON a.row_id IS NOT DISTINCT FROM b.row_id GROUP BY feature_a, feature_b
 """
 
 PRICE_TARGET_POINTS = f"""

@@ -56,6 +56,7 @@ SELECT split, row_id, cat_x_outlet, {_encoded("cat_x_outlet")} AS cat_x_outlet_t
 FROM {_FOLDED} JOIN ({SELECT_CODES}) USING (split, row_id)"""
 
 SELECT_LABEL_STATISTICS = _label_statistics(per)
+SELECT_HELD_OUT_LABEL_STATISTICS = _label_statistics(_other_folds)
 
 ASSIGNED_FOLDS = f"""
 SELECT row_id, ({_HASH} % 5)::INT AS fold_5, ({_HASH} % 10)::INT AS fold_10 FROM train_rows
@@ -63,7 +64,7 @@ SELECT row_id, ({_HASH} % 5)::INT AS fold_5, ({_HASH} % 10)::INT AS fold_10 FROM
 OUT_OF_FOLD_ENCODINGS = WITH_LISTINGS + SELECT_TARGET_ENCODINGS
 CROSS_ENCODING = WITH_LISTINGS + SELECT_CROSS_ENCODING
 LABEL_STATISTICS = WITH_LISTINGS + SELECT_LABEL_STATISTICS
-OUT_OF_FOLD_LABEL_STATISTICS = WITH_LISTINGS + _label_statistics(_other_folds)
+OUT_OF_FOLD_LABEL_STATISTICS = WITH_LISTINGS + SELECT_HELD_OUT_LABEL_STATISTICS
 
 TEST_ROW_ENCODINGS = f"""
 SELECT row_id, outlet_id_te, item_type_te, outlet_type_te, outlet_tier_te, item_cat_te

@@ -143,7 +143,7 @@ def write_submission(
     out_dir: str | None = None,
     models: Sequence[str] = SUBMITTED_MODELS,
 ) -> DataFrame:
-    """The template filled with each chosen model's predictions, and whether its file was written."""
+    """The template filled with each chosen model's predictions, and whether it was written."""
     submissions = write_submissions(
         read_table(spark, data_dir, "submission_template"),
         read_table(spark, data_dir, "imported_test"),
@@ -162,7 +162,8 @@ def pseudo_label_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled train rows, and the test rows labelled with the manual blend."""
     train = tag(read_table(spark, data_dir, "train_rows"), TRAIN)
     test = tag(read_table(spark, data_dir, "test_rows"), TEST)
-    return with_pseudo_labels(train, test.join(manual_test_blend(spark, data_dir), "row_id"), "base")
+    predicted = test.join(manual_test_blend(spark, data_dir), "row_id")
+    return with_pseudo_labels(train, predicted, "base")
 
 
 def rank_models(predictions: DataFrame, models: Sequence[str]) -> DataFrame:

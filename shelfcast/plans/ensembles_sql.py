@@ -64,7 +64,8 @@ WITH filled AS (
   WHERE model_name IN ('linear_1', 'spline_1', 'net_1', 'kernel_1')
 )
 SELECT *, bool_and(y IS NOT NULL) OVER (PARTITION BY model_name)
-          AND NOT EXISTS (FROM imported_test ANTI JOIN submission_template USING (row_id)) AS written
+          AND NOT EXISTS (FROM imported_test ANTI JOIN submission_template USING (row_id))
+          AS written
 FROM filled
 """
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,12 +41,10 @@ def build_feature_tables(
     """
     fitted = preparation.fit_preparation(read_listings(spark, data_dir), settings)
     flags = f"{fitted.one_hot.set_flag_names()} AS flags"
-    train, test = unstack_splits(fitted.rows.selectExpr(*ROW_KEY, "target", *NUMERIC_FEATURES, flags))
+    features = fitted.rows.selectExpr(*ROW_KEY, "target", *NUMERIC_FEATURES, flags)
     out = Folder.for_job(spark, out_dir, "build_feature_tables")
-    train, test = concurrently(
-        spark,
-        [lambda: (out / "train_features").write(train), lambda: (out / "test_features").write(test)],
-    )
+    tables = zip(("train_features", "test_features"), unstack_splits(features), strict=True)
+    train, test = concurrently(spark, [partial((out / name).write, rows) for name, rows in tables])
     counts = {"numeric": len(NUMERIC_FEATURES), "flags": fitted.one_hot.n_flags}
     out.report("feature_count", {**counts, "total": sum(counts.values())})
     return stack_splits(train, test)

@@ -74,8 +74,9 @@ SELECT split, row_id,
             THEN len([edge FOR edge IN edges[2:] IF edge < list_price])::INT END AS price_bin
 FROM listings, (
   SELECT list_sort(list_distinct([
-           p[(k * (n - 1)) // 10 + 1] + (p[(k * (n - 1) + 9) // 10 + 1] - p[(k * (n - 1)) // 10 + 1])
-                                        * ((k * (n - 1)) % 10 / 10)
+           p[(k * (n - 1)) // 10 + 1]
+             + (p[(k * (n - 1) + 9) // 10 + 1] - p[(k * (n - 1)) // 10 + 1])
+               * ((k * (n - 1)) % 10 / 10)
            FOR k IN range(11)])) AS edges
   FROM (SELECT list(list_price ORDER BY list_price) AS p, count(*) AS n
         FROM listings WHERE list_price IS NOT NULL))"""

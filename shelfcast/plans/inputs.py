@@ -46,11 +46,13 @@ ALIGNED_TABLES = (
 )
 
 
-def read_csv_inputs(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+def read_csv_inputs(
+    spark: SparkSession, paths: Mapping[str, str], *, line_breaks: bool = True
+) -> dict[str, DataFrame]:
     """Read the 'train', 'test' and 'template' CSV inputs, each record with its `position`."""
     headers = {**schema.CSV_HEADERS, "template_row_id": "row_id"}
     reads = [
-        partial(read_csv, spark, paths[name], columns, headers)
+        partial(read_csv, spark, paths[name], columns, headers, line_breaks=line_breaks)
         for name, columns in CSV_INPUTS.items()
     ]
     return dict(zip(CSV_INPUTS, concurrently(spark, reads), strict=True))
@@ -68,12 +70,14 @@ def load_csv_inputs(
     return everything.select("input_name", "position", "template_row_id", *schema.LABELLED_LISTING)
 
 
-def import_csv_inputs(spark: SparkSession, paths: Mapping[str, str], data_dir: str) -> None:
+def import_csv_inputs(
+    spark: SparkSession, paths: Mapping[str, str], data_dir: str, *, line_breaks: bool = True
+) -> None:
     """Turn the three CSV inputs into the tables of a new data folder.
 
     A listing's place in its input becomes its `row_id`. Existing tables are never overwritten.
     """
-    inputs = read_csv_inputs(spark, paths)
+    inputs = read_csv_inputs(spark, paths, line_breaks=line_breaks)
     tables = {
         "train_rows": inputs["train"].withColumnRenamed("position", "row_id"),
         "test_rows": inputs["test"].withColumnRenamed("position", "row_id"),

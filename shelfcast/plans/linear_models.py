@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.sql import literal
 from shelfcast.models.ensemble import to_long
 from shelfcast.models.pseudo_labels import refine
 from shelfcast.models.ridge import Ridge
 from shelfcast.models.tuning import best_trial, score_folds
-from shelfcast.models.validation import cross_validate, cross_validate_by_fold
+from shelfcast.models.validation import cross_validate, cross_validate_by_fold, fit_folds
 from shelfcast.operators.scoring import regression_scores
 from shelfcast.operators.splits import tag
 from shelfcast.operators.step import apply_steps, load_steps, save_steps
 from shelfcast.plans.imported import manual_test_blend
 from shelfcast.plans.matrix import TUNING_FOLDS, ModelMatrix
-from shelfcast.plans.preparation import fit_preparation, read_listings
+from shelfcast.plans.preparation import FeatureSettings, fit_preparation, read_listings
 from shelfcast.schema import TEST
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import read_table, small_table
@@ -58,6 +60,21 @@ def ridge_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ridge_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline's out-of-fold errors with label statistics 'in_sample' and 'held_out'.
+
+    In-sample statistics hold a train row's own label, which no test row will have. The held-out
+    errors are therefore the better forecast of the errors on test rows.
+    """
+    listings, scores = read_listings(spark, data_dir), []
+    for name, hold_out in (("in_sample", False), ("held_out", True)):
+        preparation = fit_preparation(listings, FeatureSettings(hold_out_labels=hold_out))
+        data = ModelMatrix.of(preparation).checkpointed().in_folds()
+        errors = regression_scores(fit_folds(BASELINE, data).predict(data.labelled))
+        scores.append(errors.selectExpr(f"{literal(name)} AS label_statistics", "*"))
+    return reduce(DataFrame.union, scores)
+
+
 def search_ridge_penalty(
     spark: SparkSession, data_dir: str, penalties: Sequence[float] = SEARCHED_PENALTIES
 ) -> DataFrame:

@@ -227,7 +227,8 @@ def fit_preparation(
     def fit_encodings() -> tuple[Step, TargetTotals]:
         keying = Step.merge([CODES, fit_price_bins(listings, accuracy), folds.assignment()])
         keys = list(dict.fromkeys([*ENCODED_KEYS, *FLAG_COLUMNS]))
-        return keying, TargetTotals.fit(keying.apply(listings), keys, folds=folds, indexed=True)
+        keyed = apply_steps(listings, [FAT_LABELS, keying])
+        return keying, TargetTotals.fit(keyed, keys, folds=folds, indexed=True)
 
     weights, (keying, totals), ranks, (visibility, statistics), sizes, labels = concurrently(
         listings.sparkSession,

@@ -23,6 +23,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_BLOCK = ("_file", "_block")
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -31,16 +32,23 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str], headers: Mapping[str, str]
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    headers: Mapping[str, str],
+    *,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them in name order, with each record's `position` from 0.
 
     `columns` declares names and types, and `headers` gives the header of each column that is
     called otherwise in the file. Further columns are ignored. A missing column, files whose
-    headers differ and an unreadable number are errors. Fields may hold line breaks, so a file is
-    read by one task, and a large input should come as many files.
+    headers differ and an unreadable number are errors.
+
+    A file whose fields may hold `line_breaks` cannot be split, so it is read by one task. Turn
+    that off for very large files that have one record per line.
     """
-    options = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+    options = {**_DIALECT, "multiLine": line_breaks, "enforceSchema": False}
     header = spark.read.options(**options).csv(path).columns
     fields = {name: headers.get(name, name) for name in columns}
     require_columns(f"the header of {path}", header, fields.values())
@@ -49,18 +57,19 @@ def read_csv(
     records = spark.read.options(**options).schema(as_text).csv(path)
     texts = records.selectExpr(
         "_metadata.file_path AS _file",
+        "_metadata.file_block_start AS _block",
         "monotonically_increasing_id() AS _serial",
         *aliased({name: null_if_missing(quoted(field)) for name, field in fields.items()}),
     )
     typed = {name: _parse_or_fail(name, kind) for name, kind in columns.items()}
-    parsed = null_non_finite(texts.selectExpr("_file", "_serial", *aliased(typed)))
+    parsed = null_non_finite(texts.selectExpr(*_BLOCK, "_serial", *aliased(typed)))
     stored = checkpoint(parsed)
 
-    # Within a file the serial numbers are consecutive, so only the files need to be put in order.
-    files = aggregate(stored, ["_file"], {"_records": "count(*)", "_first": "min(_serial)"})
-    named = files.selectExpr("*", "url_decode(replace(_file, '+', '%2B')) AS _name")
-    starts = running_total(named, "_records", ["_name"])
-    shifts = Lookup.of(starts.selectExpr("_file", "weight_before - _first AS _shift"), ["_file"])
+    # Within a block the serial numbers are consecutive, so only the blocks need to be put in order.
+    blocks = aggregate(stored, _BLOCK, {"_records": "count(*)", "_first": "min(_serial)"})
+    named = blocks.selectExpr("*", "url_decode(replace(_file, '+', '%2B')) AS _name")
+    starts = running_total(named, "_records", ["_name", "_block"])
+    shifts = Lookup.of(starts.selectExpr(*_BLOCK, "weight_before - _first AS _shift"), _BLOCK)
     return shifts.attach(stored).selectExpr("_serial + _shift AS position", *columns)
 
 

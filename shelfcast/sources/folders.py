@@ -96,7 +96,7 @@ class Folder:
         (self / "reports" / name).write_record(findings)
 
     def report_table(self, name: str, summary: DataFrame) -> None:
-        """`report` for a table whose size does not depend on the data, such as one row per model."""
+        """`report` for a table that does not grow with the data, such as one row per model."""
         self.report(name, [row.asDict() for row in summary.collect()])
 
     def read_report(self, name: str) -> Any:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.sql import aliased
 from shelfcast.operators.grouping import aggregate
+from shelfcast.operators.lookup import Lookup
 from shelfcast.schema import LABELLED_LISTING
 from shelfcast.session import concurrently
 from shelfcast.sources.csv_lines import LINE_KEY, judge_lines, valid_headers
@@ -27,15 +28,17 @@ _LEDGER_CHANGES = {
 class DeliveryTables:
     """The good `records`, the `quarantine` and the per-file `ledger` of a stream of lines.
 
-    A line that comes before its file's header is quarantined with the reason 'header'. When a
-    valid header follows, it is judged again, and a null reason releases it.
+    All are keyed. A (file_name, line_no) becomes a record at most once, so merging records is a
+    plain append. A line that comes before its file's header is quarantined with the reason
+    'header'. When a valid header follows, it is judged again, and a null reason releases it.
     """
 
     def __init__(self, out: Folder) -> None:
         record = {**_LINE, "split": "string", **LABELLED_LISTING}
         verdict = {**_LINE, "reason": "string", "line_text": "string"}
-        entry = {"file_name": "string", "split": "string", **dict.fromkeys(_LEDGER_CHANGES, "bigint")}
-        self.records = BatchTable(out / "records", record, LINE_KEY)
+        counts = dict.fromkeys(_LEDGER_CHANGES, "bigint")
+        entry = {"file_name": "string", "split": "string", **counts}
+        self.records = BatchTable(out / "records", record)
         self.quarantine = BatchTable(out / "quarantine", verdict, LINE_KEY)
         self.ledger = BatchTable(out / "ledger", entry, ("file_name",))
 
@@ -45,18 +48,12 @@ class DeliveryTables:
     def update(self, arrivals: DataFrame, batch: int) -> None:
         """Take in one batch, reading the tables only as they were before it."""
         with cached(arrivals):
-            files = aggregate(arrivals.where("NOT is_new"), ["file_name"], {"n_resent": "count(*)"})
-            earlier = self.ledger.read(before=batch).join(files, "file_name", "semi")
+            sent = aggregate(arrivals.where("NOT is_new"), ["file_name"], {"n_resent": "count(*)"})
+            earlier = self.ledger.read(before=batch).join(sent, "file_name", "semi")
             new = arrivals.where("is_new").drop("is_new")
-            new_headers = valid_headers(new)
-            known_headers = earlier.where("split IS NOT NULL").select("file_name", "split")
-            waiting = self.quarantine.read(before=batch).where("reason = 'header'").drop("reason")
-            released = waiting.join(new_headers, "file_name", "semi")
-            lines = new.selectExpr("*", "false AS waited").union(released.selectExpr("*", "true"))
-
-            with cached(judge_lines(lines, new_headers.union(known_headers))) as judged:
+            with cached(self._judge(new, earlier, batch)) as judged:
                 changes = judged.selectExpr("file_name", "split", *aliased(_LEDGER_CHANGES))
-                entries = changes.union(earlier).unionByName(files, allowMissingColumns=True)
+                entries = changes.union(earlier).unionByName(sent, allowMissingColumns=True)
                 totals = {count: f"sum({count})" for count in _LEDGER_CHANGES}
                 ledger = aggregate(entries, ["file_name"], {"split": "max(split)", **totals})
                 verdicts = judged.where("reason IS NOT NULL OR waited")
@@ -67,6 +64,18 @@ class DeliveryTables:
                 ]
                 concurrently(arrivals.sparkSession, writes)
 
+    def _judge(self, new: DataFrame, earlier: DataFrame, batch: int) -> DataFrame:
+        """Verdicts on the new lines, and on those that `waited` for a header among them."""
+        new_headers = valid_headers(new)
+        lines = new.selectExpr("*", "false AS waited")
+        late = new_headers.join(earlier, "file_name", "semi")
+        late_files = Lookup.of(late.selectExpr("file_name", "true AS waited"), ["file_name"])
+        if late_files.n_keys:
+            waiting = self.quarantine.read(before=batch).drop("reason")
+            lines = lines.unionByName(late_files.attach(waiting).where("waited"))
+        known_headers = earlier.where("split IS NOT NULL").select("file_name", "split")
+        return judge_lines(lines, new_headers.union(known_headers))
+
 
 def stream_csv_deliveries(
     spark: SparkSession,

@@ -30,15 +30,15 @@ def features_of(rows):
 
 
 @cache
-def matrix_rows(data_dir):
+def matrix_rows(data_dir, statement=matrix_sql.MODEL_MATRIX):
     """The labelled train rows and the test rows of the model matrix, indexed by row_id."""
-    rows = run_sql(data_dir, matrix_sql.MODEL_MATRIX).to_pandas().set_index("row_id").sort_index()
+    rows = run_sql(data_dir, statement).to_pandas().set_index("row_id").sort_index()
     return rows[rows["target"].notna()], rows[rows["split"] == "test"]
 
 
-def ridge_predictions(data_dir, alpha=5.0, n_folds=10):
+def ridge_predictions(data_dir, alpha=5.0, n_folds=10, statement=matrix_sql.MODEL_MATRIX):
     """Cross-validated predictions, indexed by (split, row_id)."""
-    train, test = matrix_rows(data_dir)
+    train, test = matrix_rows(data_dir, statement)
     train = train.assign(fold=[fold_of(key, n_folds) for key in train.index], prediction=np.nan)
     on_test = []
     for fold in sorted(set(train["fold"])):
@@ -46,7 +46,8 @@ def ridge_predictions(data_dir, alpha=5.0, n_folds=10):
         fit = ridge(features_of(train[~held_out]), train["target"][~held_out], alpha)
         train.loc[held_out, "prediction"] = predict(fit, features_of(train[held_out]))
         on_test.append(predict(fit, features_of(test)))
-    return by_row(pd.concat([train, test.assign(prediction=np.mean(on_test, axis=0))]).reset_index())
+    test = test.assign(prediction=np.mean(on_test, axis=0))
+    return by_row(pd.concat([train, test]).reset_index())
 
 
 @cache
@@ -65,7 +66,8 @@ def stacked_rows(data_dir):
         scored.loc[held_out, "stack"] = predict(fit, scored[held_out][MODELS])
     test = complete("imported_test", MODELS)
     refit = ridge(scored[MODELS], scored["target"], 1.0)
-    return by_row(pd.concat([scored, test.assign(split="test", stack=predict(refit, test[MODELS]))]))
+    test = test.assign(split="test", stack=predict(refit, test[MODELS]))
+    return by_row(pd.concat([scored, test]))
 
 
 def least_blend_error(errors):

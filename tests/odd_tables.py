@@ -8,6 +8,11 @@ from shelfcast.schema import IMPORTED_MODELS
 TEST_HEADER = "X1,X2,X3,X4,X5,X6,X7,X8,X9,X10,X11"
 TRAIN_HEADER = f"{TEST_HEADER},Y"
 NOT_NUMBERS = [None, math.nan, math.inf, -math.inf]
+ODD_WEIGHTS = [0.0, *NOT_NUMBERS]
+ODD_PRICES = [0.0, -0.0, -1.0, -24.9, *NOT_NUMBERS]
+ODD_ITEM_TYPES = [None, "", "tea", "乾物", "ｚ", "🛒", "Air"]
+FAT_LABELS = ["Low Fat", "LF", "low fat", "Regular", "reg", "lf", "reg ", None]
+OUTLET_TYPES = ["Grocery Store", "Supermarket Type2"]
 
 # Deliberately corrupted lines of a labelled file, each with the verdict that it must get.
 JUDGED_LINES = [
@@ -63,22 +68,22 @@ def _listing(draw, row_id, outlets):
     # One product and one outlet each hold about a third of the rows.
     item = "HOT1" if draw.random() < 0.35 else f"{draw.choice(['GR', 'BV'])}{draw.randrange(60)}"
     outlet = "S0" if draw.random() < 0.35 else draw.choice(outlets)
-    item_type = mostly(draw.choice(["Tea", "Rice", 'a, "b"']), None, "", "tea", "乾物", "ｚ", "🛒", "Air")
+    item_type = mostly(draw.choice(["Tea", "Rice", 'a, "b"']), *ODD_ITEM_TYPES)
     unweighed = item_type == "Air"
     size = mostly(draw.choice(["Small", "Medium", "High", None]), "Tiny", "")
     return {
         "row_id": row_id,
         "item_id": f"AIR{row_id}" if unweighed else mostly(item, None, "", "x", " GR1", "Ø🛒9"),
-        "item_weight": None if unweighed else mostly(draw.randrange(40, 200) / 10, 0.0, *NOT_NUMBERS),
-        "fat_label": draw.choice(["Low Fat", "LF", "low fat", "Regular", "reg", "lf", "reg ", None]),
+        "item_weight": None if unweighed else mostly(draw.randrange(40, 200) / 10, *ODD_WEIGHTS),
+        "fat_label": draw.choice(FAT_LABELS),
         "visibility": mostly(draw.random() / 4, 0.0, 0.0, -0.0, *NOT_NUMBERS),
         "item_type": item_type,
-        "list_price": mostly(draw.randrange(25, 300, 3) + 0.1, 0.0, -0.0, -1.0, -24.9, *NOT_NUMBERS),
+        "list_price": mostly(draw.randrange(25, 300, 3) + 0.1, *ODD_PRICES),
         "outlet_id": mostly(outlet, None, "s1", f"ONLY{row_id % 7}"),
         "opened_year": mostly(draw.randrange(1985, 2020), None, 2031, 0),
         "outlet_size": None if outlet == "S3" else size,
         "outlet_tier": mostly(f"Tier {draw.randint(1, 3)}", None, "Tier 4"),
-        "outlet_type": mostly(draw.choice(["Grocery Store", "Supermarket Type2"]), None, "nan", "Kiosk"),
+        "outlet_type": mostly(draw.choice(OUTLET_TYPES), None, "nan", "Kiosk"),
     }
 
 

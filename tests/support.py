@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame
 from shelfcast.schema import TABLES
 from shelfcast.sources.tables import small_table
 
-ARROW_TYPES = {"string": pa.string(), "double": pa.float64(), "int": pa.int32(), "bigint": pa.int64()}
+ARROW_TYPES = {
+    "string": pa.string(),
+    "double": pa.float64(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+}
 
 
 def table(spark, columns, rows):

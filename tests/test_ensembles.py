@@ -157,4 +157,5 @@ def test_diagnostic_tables_match_their_manifest(spark, odd_dir, out):
         stored = (out / "figures" / row.table_name).read().toPandas()
         summed = diagnostics.FIGURE_TABLES[row.table_name][1]
         assert (row.n_rows, row.total) == (len(stored), pytest.approx(stored[summed].sum()))
-    assert_same_rows((out / "figures" / "target_box").read(), diagnostics.target_box(spark, odd_dir))
+    box = (out / "figures" / "target_box").read()
+    assert_same_rows(box, diagnostics.target_box(spark, odd_dir))

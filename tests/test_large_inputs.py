@@ -53,7 +53,8 @@ def test_narrowed_quantiles_are_exact(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_numbering_and_running_totals_span_partitions(spark):
     draw = random.Random(4)
-    entries = [(draw.choice("aaaabc"), x, draw.randrange(9)) for x in draw.sample(range(9_000), 600)]
+    distinct = draw.sample(range(9_000), 600)
+    entries = [(draw.choice("aaaabc"), x, draw.randrange(9)) for x in distinct]
     rows = table(spark, "key string, x int, weight int", entries)
     weights = defaultdict(list)
     for key, _, weight in sorted(entries):
@@ -88,7 +89,8 @@ def test_a_large_lookup_spreads_hot_and_null_keys(skewed):
 def test_equal_folds_are_a_shuffle_that_ignores_storage_order(spark, n_rows):
     rows = numbered(spark, "x int", [(0,)] * n_rows)
     folds = column(equal_folds(rows, "row_id", 10), "fold")
-    assert [folds.count(k) for k in range(10)] == [n_rows // 10 + (k < n_rows % 10) for k in range(10)]
+    sizes = [n_rows // 10 + (fold < n_rows % 10) for fold in range(10)]
+    assert [folds.count(fold) for fold in range(10)] == sizes
     assert column(equal_folds(rows.repartition(3), "row_id", 10), "fold") == folds
 
 

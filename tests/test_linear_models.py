@@ -11,7 +11,7 @@ from shelfcast.models.ridge import Ridge
 from shelfcast.models.training import Design, TrainingData
 from shelfcast.models.tuning import FoldScores, best_trial
 from shelfcast.models.validation import cross_validate
-from shelfcast.plans import ensembles_sql, linear_models
+from shelfcast.plans import encoding_sql, ensembles_sql, linear_models, matrix_sql
 from shelfcast.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import assert_close, by_row, features_of, mean_absolute_error
@@ -39,7 +39,8 @@ def test_features_far_from_zero_keep_their_precision(spark):
 
 
 def test_a_single_fold_leaves_nothing_to_fit_on(spark):
-    data = line_data(spark, [("train", 3, 1.0, 2.0), ("train", 3, 2.0, 3.0), ("test", None, 1.0, None)])
+    points = [("train", 3, 1.0, 2.0), ("train", 3, 2.0, 3.0), ("test", None, 1.0, None)]
+    data = line_data(spark, points)
     assert [row["p"] for row in cross_validate({"p": Ridge()}, data).collect()] == [None] * 3
 
 
@@ -84,6 +85,19 @@ def test_fold_scores(spark, odd_dir):
     np.testing.assert_allclose(scores["pooled_mae"], errors.sum().sum() / errors.size().sum())
 
 
+def test_leakage_report(spark, odd_dir):
+    in_sample = matrix_sql.MODEL_MATRIX
+    held_out = in_sample.replace(
+        encoding_sql.SELECT_LABEL_STATISTICS, encoding_sql.SELECT_HELD_OUT_LABEL_STATISTICS
+    )
+    expected = {
+        name: mean_absolute_error(brute_force.ridge_predictions(odd_dir, statement=statement))
+        for name, statement in (("in_sample", in_sample), ("held_out", held_out))
+    }
+    report = linear_models.ridge_leakage_report(spark, odd_dir).collect()
+    assert {row.label_statistics: row.mae for row in report} == pytest.approx(expected)
+
+
 def test_penalty_search(spark, data_dir):
     trials = linear_models.search_ridge_penalty(spark, data_dir).toPandas()
     expected = [fold_errors(data_dir, alpha).mean().mean() for alpha in trials["alpha"]]

@@ -26,8 +26,8 @@ def crowded_dir(tmp_path_factory):
         }
         for at, number in enumerate(draw.lognormal(size=120_000).tolist())
     ]
-    folder = tmp_path_factory.mktemp("crowded")
-    return write_tables(folder, train_rows=tables["train_rows"] + crowd, test_rows=tables["test_rows"])
+    tables["train_rows"] += crowd
+    return write_tables(tmp_path_factory.mktemp("crowded"), **tables)
 
 
 @pytest.fixture(scope="module")

@@ -48,8 +48,9 @@ def run_in_pieces(spark, tmp_path, out, monkeypatch):
 
 def test_lines_may_come_before_their_header_and_again_later(run_in_pieces, odd_dir, out):
     tables = odd_tables()
+    late_header = tables["csv_lines"][0]
     random.Random(0).shuffle(tables["csv_lines"])
-    tables["csv_lines"].sort(key=lambda line: (line["file_name"], line["line_no"]) == ("a/train.csv", 0))
+    tables["csv_lines"].sort(key=lambda line: line == late_header)
     ledger = run_in_pieces(deliveries.stream_csv_deliveries, "csv_lines", tables)
 
     assert_same_rows(ledger, run_sql(odd_dir, results_sql.DELIVERY_LEDGER))

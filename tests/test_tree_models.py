@@ -43,7 +43,8 @@ def small_data(spark, unit=1.0, n_levels=4):
         labelled = ("train", at % 3, target if at % 50 else None)
         rows.append((*(labelled if at < 300 else ("test", None, None)), x, 7.0, level))
     columns = "split string, fold int, target double, x double, constant double, level int"
-    return TrainingData(numbered(spark, columns, rows), Design(("x", "constant"), {"level": n_levels}))
+    design = Design(("x", "constant"), {"level": n_levels})
+    return TrainingData(numbered(spark, columns, rows), design)
 
 
 def assert_accurate(predictions, data_dir):
@@ -75,8 +76,11 @@ def test_presets_and_budget():
     assert presets.within(zoo, FULL_BUDGET) == zoo
     changes = presets.budget_changes(zoo, QUICK_BUDGET)
     assert changes["ridge_a5"] == {}
-    assert changes["forest"] == {"n_trees": {"default": 600, "used": 5}}
-    assert set(changes["hist"]) == {"max_rounds", "learning_rate"}
+    assert changes["forest"] == {
+        "n_trees": {"default": 600, "used": 5},
+        "max_bins": {"default": 255, "used": 32},
+    }
+    assert set(changes["hist"]) == {"max_rounds", "learning_rate", "max_bins"}
     assert [depth_for_leaves(leaves) for leaves in (31, 63, 100, 127, 255)] == [5, 6, 6, 7, 8]
 
 
