@@ -8,7 +8,7 @@ from itertools import combinations_with_replacement, pairwise
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.numeric import bin_number
-from shelfcast.functions.sql import aliased, all_present, array, as_rows, literal
+from shelfcast.functions.sql import aliased, all_present, array, as_rows, doubles, literal
 from shelfcast.operators.grouping import aggregate
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.quantiles import MEDIAN, QUARTILES, quantiles
@@ -122,17 +122,19 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     It is null where either column is constant on those rows. One scan serves all pairs of
     columns, and each is computed once and mirrored.
     """
-    doubles = [f"CAST({column} AS DOUBLE)" for column in columns]
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    entries = rows.selectExpr(
-        as_rows({"_i": str(i), "_j": str(j), "_x": doubles[i], "_y": doubles[j]} for i, j in pairs)
+    entries = (
+        rows.selectExpr(f"{doubles(columns)} AS _values")
+        .selectExpr("_values", "posexplode(_values) AS (_i, _x)")
+        .selectExpr("_i", "_x", "posexplode(_values) AS (_j, _y)")
+        .where("_i <= _j AND _x IS NOT NULL AND _y IS NOT NULL")
     )
+    pairs = combinations_with_replacement(range(len(columns)), 2)
     # An entry without values keeps a pair in the result even if no row has both columns.
     blanks = small_table(rows.sparkSession, pairs, {"_i": "int", "_j": "int"})
     pearson = "try_divide(covar_pop(_x, _y), stddev_pop(_x) * stddev_pop(_y))"
     both_vary = "min(_x) < max(_x) AND min(_y) < max(_y)"
     upper = aggregate(
-        entries.where(all_present(["_x", "_y"])).unionByName(blanks, allowMissingColumns=True),
+        entries.unionByName(blanks, allowMissingColumns=True),
         ["_i", "_j"],
         {"n_rows": "count(_x)", "_r": f"IF({both_vary}, {pearson}, NULL)"},
     )

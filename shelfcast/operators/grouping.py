@@ -1,4 +1,4 @@
-"""Shorthands for grouping by named SQL expressions."""
+"""Shorthands for grouping by named SQL expressions, and for shaping the work on the rows."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.sql import aliased, as_rows, literal
 
+_MORE_PARTITIONS_THAN_ANY_JOB = 2**24
+
 
 def aggregate(rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
     """One row per value of `by`, null included, with the named aggregate expressions."""
@@ -27,6 +29,15 @@ def stack_levels(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Repartition by a unique key if the input has too few splits to keep every core busy."""
+    """Repartition a scan by a key if it is too small to give half the cores a split each."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, *key)
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *key)
+
+
+def codegen_boundary(rows: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, with the code after them generated separately.
+
+    Spark fuses joins and projections into one method, and the JVM only interprets a method of
+    over 8,000 bytes, at less than half the speed. A coalesce that merges nothing ends the fusion.
+    """
+    return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.sql import aliased, all_present, is_one_of, literal
-from shelfcast.operators.grouping import aggregate
+from shelfcast.operators.grouping import aggregate, codegen_boundary
 from shelfcast.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from shelfcast.sources.scratch import checkpoint_measured
 
@@ -17,6 +18,8 @@ _MIN_HOT_SHARE = 1e-4
 # Salts land in partitions at random, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 4
 _MIN_SALTS = 1_024
+# More broadcast joins than this get generated code of their own.
+_MAX_FUSED_JOINS = 5
 
 
 @dataclass(frozen=True)
@@ -97,10 +100,14 @@ def attach_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
         n_salts = max(_MIN_SALTS, _SALTS_PER_PARTITION * n_parts)
         for lookup, hot in zip(large, _hot_key_hashes(rows, large, n_parts), strict=True):
             rows = _salted_join(rows, lookup, hot, n_salts)
-    for lookup in lookups:
-        if lookup.n_bytes <= limit:
-            rows = rows.join(lookup.table.hint("broadcast"), list(lookup.keys), "left")
-    return rows
+    small = [lookup for lookup in lookups if lookup.n_bytes <= limit]
+    if len(small) <= _MAX_FUSED_JOINS:
+        return reduce(_broadcast_join, small, rows)
+    return codegen_boundary(reduce(_broadcast_join, small, codegen_boundary(rows)))
+
+
+def _broadcast_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    return rows.join(lookup.table.hint("broadcast"), list(lookup.keys), "left")
 
 
 def _row_bytes(table: DataFrame) -> str:

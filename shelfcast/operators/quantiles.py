@@ -7,7 +7,7 @@ until only a few values around each wanted rank are left to sort.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -105,12 +105,13 @@ def _narrow_large_groups(
         return values
 
     span = [*group, "_below", "_above"]
+    is_wanted = " OR ".join(map(_is_next_to, fractions))
     values = large.attach(values)
     while True:
         celled = values.selectExpr(*span, "_value", "_count", f"{_cell_number()} AS _cell")
         in_cells = celled.where("_cell IS NOT NULL")
         histogram = aggregate(in_cells, [*span, "_cell"], {"_count": "sum(_count)", **_EXTENT})
-        wanted = _with_ranks(histogram, span, "_cell").where(_holds_a_wanted_rank(fractions))
+        wanted = _with_ranks(histogram, span, "_cell").where(is_wanted)
         new_spans = {
             "_now_below": "_rank",
             "_now_above": "_n - _rank - _count",
@@ -150,21 +151,13 @@ def _with_ranks(entries: DataFrame, span: list[str], order: str) -> DataFrame:
     )
 
 
-def _holds_neighbour(fraction: Fraction, *, upper: bool) -> str:
-    """True for the entry that holds the rank just below, or just above, the fraction's position."""
-    rounding = fraction.denominator - 1 if upper else 0
-    rank = f"({fraction.numerator} * (_n - 1) + {rounding}) DIV {fraction.denominator}"
-    return f"({rank} >= _rank AND {rank} < _rank + _count)"
-
-
-def _holds_a_wanted_rank(fractions: Iterable[Fraction]) -> str:
-    return " OR ".join(
-        _holds_neighbour(fraction, upper=upper) for fraction in fractions for upper in (False, True)
-    )
+def _is_next_to(fraction: Fraction) -> str:
+    """True for the one or two entries that hold a rank less than 1 from the fraction's position."""
+    position, unit = f"{fraction.numerator} * (_n - 1)", fraction.denominator
+    return f"({unit} * (_rank - 1) < {position} AND {position} < {unit} * (_rank + _count))"
 
 
 def _interpolated(fraction: Fraction) -> str:
-    lower = f"max(IF({_holds_neighbour(fraction, upper=False)}, _value, NULL))"
-    upper = f"max(IF({_holds_neighbour(fraction, upper=True)}, _value, NULL))"
+    lower, upper = (f"{end}(IF({_is_next_to(fraction)}, _value, NULL))" for end in ("min", "max"))
     steps = f"({fraction.numerator} * (max(_n) - 1)) % {fraction.denominator}"
     return f"{lower} + ({upper} - {lower}) * ({steps} / {fraction.denominator})"

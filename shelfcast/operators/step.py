@@ -9,11 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.sql import aliased
+from shelfcast.operators.grouping import codegen_boundary
 from shelfcast.operators.lookup import Lookup, attach_all
 from shelfcast.schema import ddl
 from shelfcast.session import concurrently
 from shelfcast.sources.folders import Folder
 
+# More expressions than this get generated code of their own.
+_MAX_FUSED_COLUMNS = 30
+
 
 @dataclass(frozen=True)
 class Step:
@@ -36,7 +40,8 @@ class Step:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         unchanged = {name: name for name in rows.columns}
-        return attach_all(rows, self.lookups).selectExpr(*aliased({**unchanged, **self.columns}))
+        result = attach_all(rows, self.lookups).selectExpr(*aliased({**unchanged, **self.columns}))
+        return codegen_boundary(result) if len(self.columns) > _MAX_FUSED_COLUMNS else result
 
 
 def apply_steps(rows: DataFrame, steps: Iterable[Step]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.sql import literal
 from shelfcast.operators import distributions
 from shelfcast.operators.group_features import fit_group_features
+from shelfcast.operators.grouping import spread
 from shelfcast.operators.one_hot import index_levels
 from shelfcast.operators.quantiles import DEFAULT_ACCURACY
 from shelfcast.operators.splits import IS_TRAIN
@@ -99,7 +100,8 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     derived = Step.merge([preparation.PRICE_INTERACTIONS, preparation.PRICE_TRANSFORMS])
-    features = apply_steps(train, [Step.merge([cleaning, means]), preparation.CODES, derived])
+    steps = [Step.merge([cleaning, means]), preparation.CODES, derived]
+    features = apply_steps(spread(train, "row_id"), steps)
     return distributions.correlations(features, CORRELATED_COLUMNS)
 
 

@@ -150,7 +150,7 @@ def tagged_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def _judged_deliveries(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
     """Each distinct line's verdict and `keep` columns, stored; only bad lines keep their text."""
     lines = read_table(spark, data_dir, "csv_lines")
-    judged = judge_lines(spread(lines.distinct(), *LINE_KEY), valid_headers(lines))
+    judged = judge_lines(spread(lines, *LINE_KEY).distinct(), valid_headers(lines))
     text = "IF(reason IS NULL, NULL, line_text) AS line_text"
     return checkpoint(judged.selectExpr(*LINE_KEY, "reason", text, *keep))
 

@@ -243,10 +243,10 @@ def fit_preparation(
     )
     one_hot = OneHot({column: totals.lookups[column] for column in FLAG_COLUMNS})
     encodings = totals.encoding(settings.smoothing, [*ENCODED_KEYS, CROSS_KEY])
-    learned = [ranks, statistics, labels, encodings, one_hot.step()]
     steps = (
         Step.merge([FAT_LABELS, weights, visibility, sizes]),
         keying,
-        Step.merge([PRICE_INTERACTIONS, PRICE_TRANSFORMS, *learned]),
+        Step.merge([ranks, statistics, labels, encodings, one_hot.step()]),
+        Step.merge([PRICE_INTERACTIONS, PRICE_TRANSFORMS]),
     )
     return Preparation(apply_steps(spread(listings, "row_id"), steps), steps, one_hot, totals.prior)

@@ -15,11 +15,12 @@ from shelfcast.operators.ordering import running_total
 from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import null_non_finite, require_columns
 
-# RFC 4180 quoting, with spaces and backslashes kept as data.
+# RFC 4180 quoting, with spaces, backslashes and NUL characters kept as data.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

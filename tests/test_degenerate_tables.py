@@ -2,7 +2,9 @@
 
 import pytest
 
+from shelfcast.plans import cleaning, diagnostics, encoding, ensembles, features, linear_models
 from shelfcast.schema import IMPORTED_MODELS, TABLES
+from shelfcast.streaming import predictions
 from tests.support import assert_same_rows, run_sql, write_tables
 from tests.test_jobs_against_sql import STATEMENTS, job_name
 
@@ -28,6 +30,27 @@ CASES = {
         "manual_weights": [{"model_name": "net_1", "weight": 0.0}],
     },
 }
+# The number of result rows in each case, for the jobs that SQL cannot state.
+ROW_COUNTS = {
+    cleaning.approx_weight_cascade: (0, 3, 8),
+    features.approx_price_deciles: (0, 0, 10),
+    features.approx_price_rank_in_outlet: (0, 3, 8),
+    encoding.equal_size_folds: (0, 2, 7),
+    diagnostics.approx_target_box_by_outlet: (0, 0, 1),
+    diagnostics.write_diagnostic_tables: (7, 7, 7),
+    linear_models.ridge_coefficients: (49, 49, 49),
+    linear_models.ridge_oof: (0, 1, 8),
+    linear_models.search_ridge_penalty: (8, 8, 8),
+    linear_models.resume_cross_validation: (0, 1, 8),
+    linear_models.saved_model_scoring: (0, 1, 1),
+    linear_models.pseudo_label_ridge: (0, 0, 0),
+    ensembles.stack_ridge: (0, 0, 8),
+    ensembles.simple_average: (0, 0, 8),
+    ensembles.leaderboard: (13, 13, 13),
+    ensembles.optimize_blend: (13, 13, 13),
+    ensembles.ensemble_and_submit: (0, 0, 8),
+    predictions.stream_stack_submission: (0, 1, 1),
+}
 
 
 @pytest.fixture(scope="module", params=CASES)
@@ -40,3 +63,10 @@ def degenerate_dir(request, tmp_path_factory):
 @pytest.mark.parametrize("job", STATEMENTS, ids=job_name)
 def test_against_sql(spark, degenerate_dir, job):
     assert_same_rows(job(spark, degenerate_dir), run_sql(degenerate_dir, STATEMENTS[job]))
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("job", ROW_COUNTS, ids=job_name)
+def test_fitted_jobs_finish(spark, degenerate_dir, job, request):
+    case = list(CASES).index(request.node.callspec.params["degenerate_dir"])
+    assert len(job(spark, degenerate_dir).collect()) == ROW_COUNTS[job][case]
