@@ -26,7 +26,7 @@ from shelfcast.plans import (
     tree_models,
 )
 from shelfcast.session import build_session
-from shelfcast.sources.folders import Folder
+from shelfcast.storage.folders import Folder
 from shelfcast.streaming import deliveries, predictions, preparation
 
 _JOB_MODULES = (

@@ -13,7 +13,7 @@ from shelfcast.models.blending import Blend, optimise_blend
 from shelfcast.models.ridge import LinearModel, Ridge
 from shelfcast.models.training import Design, TrainingData
 from shelfcast.models.validation import ROW_COLUMNS
-from shelfcast.operators.grouping import aggregate
+from shelfcast.operators.frames import aggregate
 from shelfcast.operators.step import Step
 
 STACK, AVERAGE, BLEND = "stack", "average", "blend"

@@ -14,9 +14,9 @@ from shelfcast.functions.folds import DEFAULT_SEED
 from shelfcast.models.training import Learner, TrainingData
 from shelfcast.models.trees import Booster, depth_for_leaves
 from shelfcast.models.validation import MODELS_IN_FLIGHT, fit_folds
-from shelfcast.operators.grouping import aggregate
+from shelfcast.operators.frames import aggregate
 from shelfcast.session import concurrently
-from shelfcast.sources.folders import Folder
+from shelfcast.storage.folders import Folder
 
 
 @dataclass(frozen=True)

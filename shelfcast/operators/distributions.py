@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 
 from shelfcast.functions.numeric import bin_number
 from shelfcast.functions.sql import aliased, all_present, array, as_rows, doubles, literal
-from shelfcast.operators.grouping import aggregate
+from shelfcast.operators.frames import aggregate, small_table
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.quantiles import MEDIAN, QUARTILES, quantiles
 from shelfcast.operators.step import Step
 from shelfcast.session import concurrently
-from shelfcast.sources.tables import small_table
 
 # Values more than 1.5 interquartile ranges outside the box are outliers.
 LOW_FENCE = "q1 - 1.5D * (q3 - q1)"

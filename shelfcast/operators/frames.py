@@ -1,17 +1,30 @@
-"""Shorthands for grouping by named SQL expressions, and for shaping the work on the rows."""
+"""Small DataFrame helpers that the other operators share."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfcast.functions.sql import aliased, as_rows, literal
+from shelfcast.schema import ddl
 
 _MORE_PARTITIONS_THAN_ANY_JOB = 2**24
 
 
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]
+) -> DataFrame:
+    """A DataFrame of a few computed values, such as coefficients, that needs no Python worker."""
+    schema = StructType.fromDDL(ddl(columns))
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def aggregate(rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
     """One row per value of `by`, null included, with the named aggregate expressions."""
     return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, aliased(aggregates)))

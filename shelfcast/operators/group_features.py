@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.functions.numeric import ratio
 from shelfcast.functions.sql import array, literal
-from shelfcast.operators.grouping import aggregate
+from shelfcast.operators.frames import aggregate
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.quantiles import MEDIAN, exact_quantiles
 from shelfcast.operators.splits import Folds

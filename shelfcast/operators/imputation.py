@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.sql import all_present, literal
-from shelfcast.operators.grouping import aggregate
+from shelfcast.operators.frames import aggregate
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.quantiles import MEDIAN, exact_quantiles, sketched_quantiles
 from shelfcast.operators.step import Step
-from shelfcast.sources.scratch import checkpoint_counted
+from shelfcast.session import SORT_ROWS
+from shelfcast.storage.scratch import checkpoint_counted
 
 
 def fit_median_cascade(
@@ -28,42 +30,49 @@ def fit_median_cascade(
     the fills of the levels before it. The optional `origin` column tells where a value came from:
     'given', a level's label or 'overall'. With an `accuracy`, the medians are sketched.
     """
-    is_missing = f"{column} IS NULL"
     keys = list(levels.values())
-    values = rows.selectExpr(*keys, column, "1L AS _repeats")
+    values = _Values(rows.selectExpr(*keys, column, "1L AS _repeats"), column, accuracy)
     sources, lookups = {"given": column}, []
     for place, (label, key) in enumerate(levels.items()):
-        median = f"_{column}_{key}_median"
-        values, medians = _medians(values, column, median, [key], keys[place:], accuracy)
-        lookup = Lookup.of(medians, [key], is_missing)
-        values = Step({column: f"coalesce({column}, {median})"}, (lookup,)).apply(values)
-        sources[label] = median
-        lookups.append(lookup)
-    _, medians = _medians(values, column, "median", [], [], accuracy)
-    overall = medians.first()
+        sources[label] = f"_{column}_{key}_median"
+        values = values.condensed(keys[place:])
+        lookups.append(Lookup.of(values.medians(sources[label], [key]), [key], f"{column} IS NULL"))
+        values = values.filled(sources[label], lookups[-1])
+    overall = values.condensed([]).medians("median", []).first()
     sources["overall"] = literal(overall["median"] if overall else None)
     return _first_available(column, sources, origin, lookups)
 
 
-def _medians(
-    values: DataFrame,
-    column: str,
-    name: str,
-    by: Sequence[str],
-    open_keys: Sequence[str],
-    accuracy: int | None,
-) -> tuple[DataFrame, DataFrame]:
-    """The values to carry on with, and their medians by one key.
-
-    Exact medians need only the count of each distinct value under the keys still to come, so the
-    table shrinks from level to level and the full rows are read just once.
-    """
-    if accuracy is not None:
-        return values, sketched_quantiles(values, column, {name: MEDIAN}, by, accuracy)
-    counts = aggregate(values, [*open_keys, column], {"_repeats": "sum(_repeats)"})
-    counts, size = checkpoint_counted(counts)
-    medians = exact_quantiles(counts, column, {name: MEDIAN}, by, repeats="_repeats", n_rows=size)
-    return counts, medians
+@dataclass(frozen=True)
+class _Values:
+    """A column on its way through the cascade. A row stands for `_repeats` equal ones."""
+
+    table: DataFrame
+    column: str
+    accuracy: int | None
+    n_rows: int | None = None
+
+    def condensed(self, keys: Sequence[str]) -> _Values:
+        """Exact medians need only the count of each distinct value under the keys still to come.
+
+        So the full rows are read once, and the table shrinks from level to level until it is small.
+        """
+        is_small = self.n_rows is not None and self.n_rows <= SORT_ROWS.of(self.table.sparkSession)
+        if is_small or self.accuracy is not None:
+            return self
+        counts = aggregate(self.table, [*keys, self.column], {"_repeats": "sum(_repeats)"})
+        table, n_rows = checkpoint_counted(counts)
+        return replace(self, table=table, n_rows=n_rows)
+
+    def medians(self, name: str, by: Sequence[str]) -> DataFrame:
+        wanted = self.table, self.column, {name: MEDIAN}, by
+        if self.accuracy is not None:
+            return sketched_quantiles(*wanted, self.accuracy)
+        return exact_quantiles(*wanted, repeats="_repeats", n_rows=self.n_rows)
+
+    def filled(self, median: str, lookup: Lookup) -> _Values:
+        fill = Step({self.column: f"coalesce({self.column}, {median})"}, (lookup,))
+        return replace(self, table=fill.apply(self.table))
 
 
 def fit_placeholder_mean(

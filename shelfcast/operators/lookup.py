@@ -9,9 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.sql import aliased, all_present, is_one_of, literal
-from shelfcast.operators.grouping import aggregate, codegen_boundary
+from shelfcast.operators.frames import aggregate, codegen_boundary
 from shelfcast.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS
-from shelfcast.sources.scratch import checkpoint_measured
+from shelfcast.storage.scratch import checkpoint_measured
 
 # The smallest share of the rows at which Spark's frequent-items sketch can report a key.
 _MIN_HOT_SHARE = 1e-4

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 
 from shelfcast.functions.categorical import dense_flags
 from shelfcast.functions.sql import array, literal
-from shelfcast.operators.grouping import stack_levels
+from shelfcast.operators.frames import stack_levels
 from shelfcast.operators.lookup import Lookup, lookups_by_column
 from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.step import Step
 from shelfcast.session import SORT_ROWS
-from shelfcast.sources.scratch import checkpoint_counted
+from shelfcast.storage.scratch import checkpoint_counted
 
 MAX_FLAG_COLUMNS = 10_000
 

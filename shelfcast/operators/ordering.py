@@ -10,9 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfcast.operators.grouping import aggregate
+from shelfcast.operators.frames import aggregate
 from shelfcast.operators.lookup import Lookup
-from shelfcast.sources.scratch import checkpoint
+from shelfcast.storage.scratch import checkpoint
 
 
 def number_rows(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from shelfcast.functions.sql import as_rows, is_one_of, literal
-from shelfcast.operators.grouping import aggregate
+from shelfcast.operators.frames import aggregate
 
 _NOT_COUNTED = "CAST(NULL AS BIGINT)"
 _ONE_SIDED = "in_left IS NULL OR in_right IS NULL"

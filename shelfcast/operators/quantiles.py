@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.sql import aliased, all_present, array, literal
-from shelfcast.operators.grouping import aggregate
+from shelfcast.operators.frames import aggregate
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.ordering import sum_before, sum_of_group
 from shelfcast.session import SORT_ROWS

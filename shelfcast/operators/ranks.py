@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.functions.numeric import bin_number
 from shelfcast.functions.sql import all_present, array, as_rows, literal
-from shelfcast.operators.grouping import aggregate
+from shelfcast.operators.frames import aggregate
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.ordering import running_total
 from shelfcast.operators.quantiles import DEFAULT_ACCURACY, quantiles

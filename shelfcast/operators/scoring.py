@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.functions.errors import error_metrics
 from shelfcast.functions.sql import as_rows, literal
-from shelfcast.operators.grouping import aggregate
+from shelfcast.operators.frames import aggregate
 
 # Errors are compared after rounding, so that summation order cannot decide between equal models.
 ROUNDED_MAE = "round(mae, 9)"

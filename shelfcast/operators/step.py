@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.sql import aliased
-from shelfcast.operators.grouping import codegen_boundary
+from shelfcast.operators.frames import codegen_boundary
 from shelfcast.operators.lookup import Lookup, attach_all
 from shelfcast.schema import ddl
 from shelfcast.session import concurrently
-from shelfcast.sources.folders import Folder
+from shelfcast.storage.folders import Folder
 
 # More expressions than this get generated code of their own.
 _MAX_FUSED_COLUMNS = 30

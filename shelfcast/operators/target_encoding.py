@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.sql import literal
-from shelfcast.operators.grouping import aggregate, stack_levels
+from shelfcast.operators.frames import aggregate, stack_levels
 from shelfcast.operators.lookup import Lookup, lookups_by_column
 from shelfcast.operators.one_hot import index_levels
 from shelfcast.operators.splits import Folds

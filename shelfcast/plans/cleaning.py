@@ -17,7 +17,7 @@ from shelfcast.plans.preparation import (
     read_listings,
 )
 from shelfcast.schema import ROW_KEY
-from shelfcast.sources.folders import Folder
+from shelfcast.storage.folders import Folder
 
 
 def clean_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.sql import literal
 from shelfcast.operators import distributions
+from shelfcast.operators.frames import spread
 from shelfcast.operators.group_features import fit_group_features
-from shelfcast.operators.grouping import spread
 from shelfcast.operators.one_hot import index_levels
 from shelfcast.operators.quantiles import DEFAULT_ACCURACY
 from shelfcast.operators.splits import IS_TRAIN
@@ -19,9 +19,9 @@ from shelfcast.plans import preparation
 from shelfcast.plans.ensembles import ensemble_comparison
 from shelfcast.plans.imported import manual_blend, scored_rows
 from shelfcast.session import concurrently
-from shelfcast.sources.folders import Folder
-from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import read_table
+from shelfcast.storage.folders import Folder
+from shelfcast.storage.scratch import checkpoint
 
 CORRELATED_COLUMNS = (
     "item_weight",

@@ -16,6 +16,7 @@ from shelfcast.models.blending import score_candidates
 from shelfcast.models.ensemble import AVERAGE, BLEND, STACK, Ensemble, fit_stack
 from shelfcast.models.pseudo_labels import with_pseudo_labels
 from shelfcast.models.validation import ROW_COLUMNS
+from shelfcast.operators.frames import small_table
 from shelfcast.operators.scoring import (
     best_per_family,
     model_scores,
@@ -31,9 +32,9 @@ from shelfcast.plans.imported import (
     with_test_rows,
 )
 from shelfcast.schema import IMPORTED_MODELS, ROW_KEY, TEST, TRAIN
-from shelfcast.sources.folders import Folder
 from shelfcast.sources.submissions import write_submissions
-from shelfcast.sources.tables import read_table, small_table
+from shelfcast.sources.tables import read_table, read_tables
+from shelfcast.storage.folders import Folder
 
 SUBMITTED_MODELS = ("linear_1", "spline_1", "net_1", "kernel_1")
 ENSEMBLES = (STACK, AVERAGE, BLEND)
@@ -77,7 +78,7 @@ def simple_average(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def weighted_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manual weights applied to all out-of-fold and test predictions."""
-    oof, test = (read_table(spark, data_dir, name) for name in ("imported_oof", "imported_test"))
+    oof, test = read_tables(spark, data_dir, "imported_oof", "imported_test")
     blend = f"{manual_blend(spark, data_dir)} AS prediction"
     return stack_splits(oof, test).selectExpr(*ROW_KEY, blend)
 
@@ -144,12 +145,9 @@ def write_submission(
     models: Sequence[str] = SUBMITTED_MODELS,
 ) -> DataFrame:
     """The template filled with each chosen model's predictions, and whether it was written."""
-    submissions = write_submissions(
-        read_table(spark, data_dir, "submission_template"),
-        read_table(spark, data_dir, "imported_test"),
-        models,
-        Folder.for_job(spark, out_dir, "write_submission"),
-    )
+    template, predictions = read_tables(spark, data_dir, "submission_template", "imported_test")
+    out = Folder.for_job(spark, out_dir, "write_submission")
+    submissions = write_submissions(template, predictions, models, out)
     entries = [
         {"model_name": literal(model), "y": model, "written": literal(model in submissions.written)}
         for model in models
@@ -160,10 +158,9 @@ def write_submission(
 
 def pseudo_label_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled train rows, and the test rows labelled with the manual blend."""
-    train = tag(read_table(spark, data_dir, "train_rows"), TRAIN)
-    test = tag(read_table(spark, data_dir, "test_rows"), TEST)
+    train, test = read_tables(spark, data_dir, "train_rows", "test_rows")
     predicted = test.join(manual_test_blend(spark, data_dir), "row_id")
-    return with_pseudo_labels(train, predicted, "base")
+    return with_pseudo_labels(tag(train, TRAIN), tag(predicted, TEST), "base")
 
 
 def rank_models(predictions: DataFrame, models: Sequence[str]) -> DataFrame:

@@ -7,8 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators.frames import aggregate, stack_levels
 from shelfcast.operators.group_features import GroupFeature, fit_group_features
-from shelfcast.operators.grouping import aggregate, stack_levels
 from shelfcast.operators.one_hot import OneHot, index_levels
 from shelfcast.operators.quantiles import DEFAULT_ACCURACY
 from shelfcast.operators.ranks import quantile_bin_counts
@@ -25,8 +25,8 @@ from shelfcast.plans.preparation import (
 )
 from shelfcast.schema import ROW_KEY
 from shelfcast.session import concurrently
-from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import read_table
+from shelfcast.storage.folders import Folder
 
 
 def build_feature_tables(

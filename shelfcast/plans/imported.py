@@ -8,8 +8,8 @@ from shelfcast.functions.sql import all_present
 from shelfcast.models.blending import given_blend
 from shelfcast.operators.splits import stack_splits
 from shelfcast.schema import IMPORTED_MODELS
-from shelfcast.sources.scratch import checkpoint
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_table, read_tables
+from shelfcast.storage.scratch import checkpoint
 
 IS_COMPLETE = all_present(IMPORTED_MODELS)
 
@@ -22,8 +22,8 @@ def with_targets(predictions: DataFrame, train: DataFrame, *carried: str) -> Dat
 
 def scored_rows(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
     """The out-of-fold rows that models can be scored on, with the `carried` train columns."""
-    predictions = read_table(spark, data_dir, "imported_oof")
-    return with_targets(predictions, read_table(spark, data_dir, "train_rows"), *carried)
+    predictions, train = read_tables(spark, data_dir, "imported_oof", "train_rows")
+    return with_targets(predictions, train, *carried)
 
 
 def stored_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import schema
 from shelfcast.functions.sql import literal
-from shelfcast.operators.grouping import spread
+from shelfcast.operators.frames import spread
 from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.profiling import key_alignment, profile_columns, table_shape
 from shelfcast.operators.splits import IS_TEST
@@ -23,9 +23,9 @@ from shelfcast.sources.csv_lines import (
     judge_lines,
     valid_headers,
 )
-from shelfcast.sources.folders import Folder
-from shelfcast.sources.scratch import checkpoint
-from shelfcast.sources.tables import read_table, table_path
+from shelfcast.sources.tables import read_table, read_tables, table_path
+from shelfcast.storage.folders import Folder
+from shelfcast.storage.scratch import checkpoint
 
 CSV_INPUTS = {
     "train": schema.LABELLED_LISTING,
@@ -120,17 +120,15 @@ def quarantine_csv_lines(
 
 def profile_input_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per input column: how many values are missing, zero or unknown to the fixed codes."""
-    profiles = {
-        name: profile_columns(read_table(spark, data_dir, name), KNOWN_LEVELS)
-        for name in INPUT_TABLES
-    }
+    tables = zip(INPUT_TABLES, read_tables(spark, data_dir, *INPUT_TABLES), strict=True)
+    profiles = {name: profile_columns(table, KNOWN_LEVELS) for name, table in tables}
     return _stack_named(profiles, "table_name")
 
 
 def check_row_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether template, rows and imported predictions cover the same `row_id`s, pair by pair."""
     names = {name for pair in ALIGNED_TABLES for name in pair}
-    tables = {name: read_table(spark, data_dir, name) for name in names}
+    tables = dict(zip(names, read_tables(spark, data_dir, *names), strict=True))
     findings = [
         key_alignment(tables[left], tables[right]).selectExpr(
             f"{literal(left)} AS left_table", f"{literal(right)} AS right_table", "*"

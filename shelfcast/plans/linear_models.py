@@ -13,6 +13,7 @@ from shelfcast.models.pseudo_labels import refine
 from shelfcast.models.ridge import Ridge
 from shelfcast.models.tuning import best_trial, score_folds
 from shelfcast.models.validation import cross_validate, cross_validate_by_fold, fit_folds
+from shelfcast.operators.frames import small_table
 from shelfcast.operators.scoring import regression_scores
 from shelfcast.operators.splits import tag
 from shelfcast.operators.step import apply_steps, load_steps, save_steps
@@ -20,8 +21,8 @@ from shelfcast.plans.imported import manual_test_blend
 from shelfcast.plans.matrix import TUNING_FOLDS, ModelMatrix
 from shelfcast.plans.preparation import FeatureSettings, fit_preparation, read_listings
 from shelfcast.schema import TEST
-from shelfcast.sources.folders import Folder
-from shelfcast.sources.tables import read_table, small_table
+from shelfcast.sources.tables import read_table
+from shelfcast.storage.folders import Folder
 
 BASELINE = Ridge(5.0)
 SEARCHED_PENALTIES = (0.1, 1.0, 5.0, 20.0, 100.0, 1_000.0, 10_000.0, 100_000.0)

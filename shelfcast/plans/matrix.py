@@ -10,6 +10,7 @@ from shelfcast.functions.categorical import dense_flags
 from shelfcast.functions.folds import DEFAULT_SEED
 from shelfcast.functions.sql import array
 from shelfcast.models.training import Design, TrainingData
+from shelfcast.operators.frames import small_table
 from shelfcast.operators.imputation import fill_constants
 from shelfcast.operators.splits import Folds
 from shelfcast.operators.step import Step, apply_steps
@@ -22,9 +23,8 @@ from shelfcast.plans.preparation import (
     read_listings,
 )
 from shelfcast.schema import ROW_KEY
-from shelfcast.sources.folders import Folder
-from shelfcast.sources.scratch import checkpoint
-from shelfcast.sources.tables import small_table
+from shelfcast.storage.folders import Folder
+from shelfcast.storage.scratch import checkpoint
 
 MODEL_FOLDS = 10
 TUNING_FOLDS = 5

@@ -14,6 +14,7 @@ from shelfcast import schema
 from shelfcast.functions import categorical, numeric
 from shelfcast.functions.folds import DEFAULT_SEED
 from shelfcast.operators import imputation
+from shelfcast.operators.frames import spread
 from shelfcast.operators.group_features import (
     dispersion,
     fit_group_features,
@@ -22,7 +23,6 @@ from shelfcast.operators.group_features import (
     mean_ratio,
     statistic,
 )
-from shelfcast.operators.grouping import spread
 from shelfcast.operators.one_hot import OneHot
 from shelfcast.operators.ranks import (
     fit_percentile_rank,
@@ -33,7 +33,7 @@ from shelfcast.operators.splits import IS_TEST, Folds, stack_splits
 from shelfcast.operators.step import Step, apply_steps
 from shelfcast.operators.target_encoding import DEFAULT_SMOOTHING, TargetTotals
 from shelfcast.session import concurrently
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_tables
 
 # The order of the source files: train before test, then by row_id.
 FILE_ORDER = (IS_TEST, "row_id")
@@ -159,8 +159,7 @@ class Preparation:
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test rows stacked under a `split` tag, after a check of their columns."""
-    train, test = (read_table(spark, data_dir, name) for name in ("train_rows", "test_rows"))
-    return stack_splits(train, test)
+    return stack_splits(*read_tables(spark, data_dir, "train_rows", "test_rows"))
 
 
 def keyed_output(step: Step, listings: DataFrame) -> DataFrame:

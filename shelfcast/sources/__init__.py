@@ -1 +1 @@
-"""Reading inputs, and writing results and intermediate tables to shared storage."""
+"""The formats that come in and go out: Parquet tables, CSV files and lines, and submissions."""

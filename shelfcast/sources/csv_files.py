@@ -9,11 +9,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.functions.parsing import null_if_missing
 from shelfcast.functions.sql import aliased, literal, quoted
-from shelfcast.operators.grouping import aggregate
+from shelfcast.operators.frames import aggregate
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.ordering import running_total
-from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import null_non_finite, require_columns
+from shelfcast.storage.scratch import checkpoint
 
 # RFC 4180 quoting, with spaces, backslashes and NUL characters kept as data.
 _DIALECT = {

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from shelfcast.operators.profiling import ALIGNMENT, match_keys
 from shelfcast.session import concurrently
 from shelfcast.sources.csv_files import csv_writer
-from shelfcast.sources.folders import Folder
-from shelfcast.sources.scratch import checkpoint_measured
+from shelfcast.storage.folders import Folder
+from shelfcast.storage.scratch import checkpoint_measured
 
 log = logging.getLogger(__name__)
 

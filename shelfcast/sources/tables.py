@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from shelfcast.functions.numeric import finite
 from shelfcast.functions.sql import aliased
-from shelfcast.schema import TABLES, ddl
+from shelfcast.schema import TABLES
+from shelfcast.session import concurrently
 
 
 class MissingColumnsError(ValueError):
@@ -47,16 +46,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return null_non_finite(read_raw_table(spark, data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """`read_table` for several tables, whose files are listed and checked side by side."""
+    return concurrently(spark, [partial(read_table, spark, data_dir, name) for name in names])
+
+
 def null_non_finite(table: DataFrame) -> DataFrame:
     """Turn NaN and infinities into null, which aggregates skip instead of spreading."""
     columns = {name: finite(name) if kind == "double" else name for name, kind in table.dtypes}
     return table.selectExpr(*aliased(columns))
-
-
-def small_table(
-    spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]
-) -> DataFrame:
-    """A DataFrame of a few computed values, such as coefficients, that needs no Python worker."""
-    schema = StructType.fromDDL(ddl(columns))
-    records = [dict(zip(columns, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

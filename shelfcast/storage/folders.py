@@ -11,8 +11,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from shelfcast.sources import filesystem
-from shelfcast.sources.scratch import fresh_path
+from shelfcast.storage import filesystem
+from shelfcast.storage.scratch import fresh_path
 
 log = logging.getLogger(__name__)
 

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.sql import aliased
-from shelfcast.operators.grouping import aggregate
+from shelfcast.operators.frames import aggregate, small_table
 from shelfcast.schema import ddl
-from shelfcast.sources.folders import Folder
-from shelfcast.sources.tables import conform, null_non_finite, small_table, table_path
+from shelfcast.sources.tables import conform, null_non_finite, table_path
+from shelfcast.storage.folders import Folder
 
 # The batch number of the rows that a table holds before the stream starts.
 INITIAL_BATCH = -1

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.sql import aliased
-from shelfcast.operators.grouping import aggregate
+from shelfcast.operators.frames import aggregate
 from shelfcast.operators.lookup import Lookup
 from shelfcast.schema import LABELLED_LISTING
 from shelfcast.session import concurrently
 from shelfcast.sources.csv_lines import LINE_KEY, judge_lines, valid_headers
-from shelfcast.sources.folders import Folder
-from shelfcast.sources.scratch import cached
+from shelfcast.storage.folders import Folder
+from shelfcast.storage.scratch import cached
 from shelfcast.streaming.batches import BatchTable, process_available, stream_table
 
 _LINE = {"file_name": "string", "line_no": "bigint"}

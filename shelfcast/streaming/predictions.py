@@ -9,13 +9,13 @@ from shelfcast.functions.sql import as_rows, literal
 from shelfcast.models.ensemble import STACK_ALPHA
 from shelfcast.models.ridge import Ridge
 from shelfcast.models.training import Design, TrainingData
-from shelfcast.operators.grouping import aggregate
+from shelfcast.operators.frames import aggregate
 from shelfcast.operators.step import apply_steps, load_steps, save_steps
 from shelfcast.plans.imported import IS_COMPLETE, scored_rows, with_targets
 from shelfcast.schema import IMPORTED_MODELS
-from shelfcast.sources.folders import Folder
-from shelfcast.sources.scratch import cached
 from shelfcast.sources.tables import read_raw_table, read_table
+from shelfcast.storage.folders import Folder
+from shelfcast.storage.scratch import cached
 from shelfcast.streaming.batches import INITIAL_BATCH, BatchTable, process_available, stream_table
 
 SUBMISSION = {"row_id": "bigint", "y": "double", "is_filled": "boolean"}

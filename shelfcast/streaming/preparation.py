@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.sql import literal
-from shelfcast.operators.grouping import aggregate, stack_levels
+from shelfcast.operators.frames import aggregate, stack_levels
 from shelfcast.operators.splits import tag
 from shelfcast.operators.step import apply_steps, load_steps, save_steps
 from shelfcast.operators.target_encoding import DEFAULT_SMOOTHING, TargetTotals, smoothed_mean
@@ -13,8 +13,8 @@ from shelfcast.plans.encoding import COARSE_TO_FINE_KEYS
 from shelfcast.plans.preparation import fit_cleaning
 from shelfcast.schema import TRAIN
 from shelfcast.session import concurrently
-from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import read_table
+from shelfcast.storage.folders import Folder
 from shelfcast.streaming.batches import BatchTable, process_available, stream_table
 
 LEVEL_STATISTICS = {

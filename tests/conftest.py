@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelfcast.session import BROADCAST_BYTES, SORT_ROWS
-from shelfcast.sources.folders import Folder
+from shelfcast.storage.folders import Folder
 from tests.odd_tables import odd_tables
 from tests.support import session_settings, write_tables
 
+QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +19,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
+        # Thousands of tiny jobs spend their time compiling, so compile little and keep it.
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILATION)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

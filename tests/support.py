@@ -10,8 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from shelfcast.operators.frames import small_table
 from shelfcast.schema import TABLES
-from shelfcast.sources.tables import small_table
 
 ARROW_TYPES = {
     "string": pa.string(),

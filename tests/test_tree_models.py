@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -180,6 +181,27 @@ def test_pseudo_labelling(spark, data_dir):
         assert rank_correlation(fitted, refined[labels]) >= 0.8
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        tree_models.random_forest_oof,
+        tree_models.subsampled_boosting_oof,
+        tree_models.leaf_budget_boosting_oof,
+        tree_models.depth_sweep_boosting_oof,
+        pytest.param(partial(tree_models.tune_and_train_booster, n_trials=3), id="tuned"),
+        pytest.param(tree_models.train_model_zoo, marks=pytest.mark.slow),
+    ],
+)
+def test_a_single_tree_learns_from_odd_rows(spark, odd_dir, job):
+    predictions = job(spark, odd_dir, budget=replace(QUICK_BUDGET, max_trees=1)).toPandas()
+    setting = predictions.columns[0]
+    models = [(None, predictions)] if setting == "split" else predictions.groupby(setting)
+    for model in (by_row(rows) for _, rows in models):
+        assert list(model.index) == list(brute_force.ridge_predictions(odd_dir).index)
+        assert np.isfinite(model["prediction"]).all()
+        assert mean_absolute_error(model) < 0.8 * median_error(model)
+
+
 @pytest.mark.slow
 def test_forest(spark, data_dir):
     predictions = tree_models.random_forest_oof(spark, data_dir).toPandas()
