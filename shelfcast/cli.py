@@ -85,6 +85,9 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument(
         "--hold-out-labels", action="store_true", help="take label statistics from other folds"
     )
+    training.add_argument(
+        "--sketch-accuracy", type=int, help="sketch medians, deciles and ranks, e.g. with 10000"
+    )
 
     running = commands.add_parser("run", help="run one job and store its result")
     running.set_defaults(command=_run_job)
@@ -130,6 +133,7 @@ def _train(options: argparse.Namespace) -> None:
         tune=options.tune,
         n_trials=options.trials,
         hold_out_labels=options.hold_out_labels,
+        sketch_accuracy=options.sketch_accuracy,
         budget=_budget(options),
     )
     findings = Folder(spark, options.out).read_report("submissions")

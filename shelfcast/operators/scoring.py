@@ -44,8 +44,10 @@ def rank_by_error(
     scores: DataFrame, tie_break: str = "model_order", by: Sequence[str] = ()
 ) -> DataFrame:
     """Add `place`, from 1 by ascending `mae`, and `is_best` to a table of one row per model."""
-    groups = f"PARTITION BY {', '.join(by)}" if by else ""
-    place = f"row_number() OVER ({groups} ORDER BY {ROUNDED_MAE} NULLS LAST, {tie_break})"
+    # One group of scores is small; a key that is always false spares Spark's warning about it.
+    groups = ", ".join(by) or "isnan(mae)"
+    order = f"{ROUNDED_MAE} NULLS LAST, {tie_break}"
+    place = f"row_number() OVER (PARTITION BY {groups} ORDER BY {order})"
     return scores.selectExpr("*", f"{place} AS place").selectExpr("*", "place = 1 AS is_best")
 
 

@@ -19,7 +19,12 @@ from shelfcast.operators.splits import tag
 from shelfcast.operators.step import apply_steps, load_steps, save_steps
 from shelfcast.plans.imported import manual_test_blend
 from shelfcast.plans.matrix import TUNING_FOLDS, ModelMatrix
-from shelfcast.plans.preparation import FeatureSettings, fit_preparation, read_listings
+from shelfcast.plans.preparation import (
+    DEFAULT_FEATURES,
+    FeatureSettings,
+    fit_preparation,
+    read_listings,
+)
 from shelfcast.schema import TEST
 from shelfcast.sources.tables import read_table
 from shelfcast.storage.folders import Folder
@@ -136,9 +141,11 @@ def resume_cross_validation(
     return continue_ridge_validation(out, data_dir).drop("target")
 
 
-def save_ridge_model(listings: DataFrame, folder: Folder) -> None:
+def save_ridge_model(
+    listings: DataFrame, folder: Folder, settings: FeatureSettings = DEFAULT_FEATURES
+) -> None:
     """Fit the preparation and the baseline, and save all that scoring raw rows needs."""
-    preparation = fit_preparation(listings)
+    preparation = fit_preparation(listings, settings)
     matrix = ModelMatrix.of(preparation).checkpointed()
     model = BASELINE.fit(matrix.in_folds())
     save_steps([*preparation.steps, matrix.gap_filling(), *model.steps()], folder)

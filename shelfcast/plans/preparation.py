@@ -170,16 +170,19 @@ def keyed_output(step: Step, listings: DataFrame) -> DataFrame:
 def fit_weights(
     listings: DataFrame, origin: str | None = None, accuracy: int | None = None
 ) -> Step:
+    """A missing weight takes its product's median, else its type's, else the overall one."""
     return imputation.fit_median_cascade(
         listings, "item_weight", WEIGHT_LEVELS, origin=origin, accuracy=accuracy
     )
 
 
 def fit_visibility(listings: DataFrame, flag: str | None = None) -> Step:
+    """A listed product takes some shelf space, so 0 means unknown and takes its type's mean."""
     return imputation.fit_placeholder_mean(listings, "visibility", "item_type", flag=flag)
 
 
 def fit_outlet_size(listings: DataFrame, origin: str | None = None) -> Step:
+    """A missing size takes the outlet's first stated one, else the default."""
     known = imputation.first_known(listings, "outlet_size", "outlet_id", FILE_ORDER)
     default = schema.DEFAULT_OUTLET_SIZE
     return imputation.fit_lookup_fill(known, "outlet_size", "outlet_id", default, origin=origin)
@@ -196,10 +199,12 @@ def fit_cleaning(listings: DataFrame) -> Step:
 
 
 def fit_price_bins(listings: DataFrame, accuracy: int | None = None) -> Step:
+    """`price_bin`: the decile of the list price."""
     return fit_quantile_bins(listings, "list_price", "price_bin", 10, accuracy)
 
 
 def fit_price_rank(listings: DataFrame, accuracy: int | None = None) -> Step:
+    """`price_pct_in_outlet`: how dear a listing is for its outlet, from above 0 to 1."""
     ranking = listings, "list_price", ["outlet_id"], "price_pct_in_outlet"
     if accuracy is None:
         return fit_percentile_rank(*ranking)
@@ -216,8 +221,9 @@ def fit_preparation(
     """
     folds, accuracy = settings.encoding_folds, settings.sketch_accuracy
     in_sample = MEAN_DEVIATIONS | MEAN_RATIOS | FREQUENCIES | PRICE_SPREAD | ITEM_PRICE_STATISTICS
-    held_out = {}
-    (held_out if settings.hold_out_labels else in_sample).update(LABEL_STATISTICS)
+    held_out = LABEL_STATISTICS if settings.hold_out_labels else {}
+    if not held_out:
+        in_sample |= LABEL_STATISTICS
 
     def fit_statistics() -> tuple[Step, Step]:
         visibility = fit_visibility(listings)

@@ -25,6 +25,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _BLOCK = ("_file", "_block")
+_ZERO_FRACTION = r"^ *([+-]?[0-9]+)\.0* *$"
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -79,4 +80,6 @@ def _parse_or_fail(name: str, kind: str) -> str:
         return name
     complaint = f"concat({literal(f'unreadable {name} ')}, {name}, ' in ', _file)"
     failure = f"IF({name} IS NULL, NULL, raise_error({complaint}))"
-    return f"coalesce(try_cast({name} AS {kind}), {failure})"
+    # Tools that hold whole numbers with gaps as floats write them as "2003.0".
+    whole = f"regexp_replace({name}, {literal(_ZERO_FRACTION)}, '$1')"
+    return f"coalesce(try_cast({name} AS {kind}), try_cast({whole} AS {kind}), {failure})"

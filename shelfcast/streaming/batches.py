@@ -22,7 +22,9 @@ def stream_table(
 ) -> DataFrame:
     """`read_table` as a stream of the table's files."""
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    schema = spark.read.parquet(path).schema
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder; a pattern also matches a single file.

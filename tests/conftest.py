@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         # Thousands of tiny jobs spend their time compiling, so compile little and keep it.
         .config("spark.driver.extraJavaOptions", QUICK_COMPILATION)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -4,7 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shelfcast.operators.step import Step, apply_steps
 from shelfcast.plans import cleaning, diagnostics, features, inputs_sql
+from shelfcast.plans.preparation import FeatureSettings, fit_preparation, read_listings
 from tests.brute_force import by_row
 from tests.odd_tables import odd_tables
 from tests.support import run_sql, write_tables
@@ -89,3 +91,12 @@ def test_weight_cascade(spark, crowded_dir, listings):
             [median] = set(fills)
             assert_near_quantile(median, known[keys == key], 0.5)
         known = known.mask(fillable, filled["item_weight"])
+
+
+def test_sketched_features_rank_a_price_that_was_never_seen(spark, odd_dir):
+    listings = read_listings(spark, odd_dir)
+    fitted = fit_preparation(listings, FeatureSettings(sketch_accuracy=10_000))
+    at_outlet = listings.where("outlet_id = 'S0' AND list_price IS NOT NULL")
+    share_below = np.mean([row.list_price < 123.456 for row in at_outlet.collect()])
+    repriced = apply_steps(at_outlet, [Step({"list_price": "123.456D"}), *fitted.steps])
+    assert repriced.first().price_pct_in_outlet == pytest.approx(share_below, abs=0.01)

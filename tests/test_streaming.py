@@ -1,5 +1,6 @@
 """Streams give the batch result however their rows are cut, ordered and replayed."""
 
+import os
 import random
 from pathlib import Path
 
@@ -17,7 +18,10 @@ from tests.support import arrow_table, assert_same_rows, run_sql, table, write_t
 
 @pytest.fixture
 def run_in_pieces(spark, tmp_path, out, monkeypatch):
-    """Run a job while one table arrives in three files, with a crash just after a batch's write."""
+    """Run a job while one table arrives in three files, the last of them dated years ago.
+
+    The job crashes just after writing the second batch.
+    """
 
     def run(job, streamed, tables):
         records = tables.pop(streamed)
@@ -28,7 +32,9 @@ def run_in_pieces(spark, tmp_path, out, monkeypatch):
 
         def deliver(number):
             piece = records[number * size : (number + 1) * size]
-            pq.write_table(arrow_table(streamed, piece), arrivals / f"piece_{number}.parquet")
+            path = arrivals / f"piece_{number}.parquet"
+            pq.write_table(arrow_table(streamed, piece), path)
+            return path
 
         def write_then_crash(self, rows, batch, write=BatchTable.write):
             write(self, rows, batch)
@@ -40,7 +46,7 @@ def run_in_pieces(spark, tmp_path, out, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(BatchTable, "write", write_then_crash)
             job(spark, data_dir, out.path, files_per_batch=1)
-        deliver(2)
+        os.utime(deliver(2), (1e9, 1e9))
         return job(spark, data_dir, out.path, files_per_batch=1)
 
     return run
