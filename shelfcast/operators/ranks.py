@@ -12,8 +12,9 @@ from shelfcast.functions.sql import all_present, array, as_rows, literal
 from shelfcast.operators.frames import aggregate
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.ordering import running_total
-from shelfcast.operators.quantiles import DEFAULT_ACCURACY, quantiles
+from shelfcast.operators.quantiles import DEFAULT_ACCURACY, exact_quantiles, sketched_quantiles
 from shelfcast.operators.step import Step
+from shelfcast.storage.scratch import checkpoint_counted
 
 # Seven halvings search a grid of 127 quantiles, which places a value to within 0.004 of its rank.
 _GRID_HALVINGS = 7
@@ -24,7 +25,12 @@ def quantile_edges(
 ) -> list[float]:
     """The `n_bins` + 1 edges from the minimum to the maximum; none if there are no values."""
     fractions = {f"edge_{k}": Fraction(k, n_bins) for k in range(n_bins + 1)}
-    return list(quantiles(rows, column, fractions, accuracy=accuracy).first() or ())
+    if accuracy is not None:
+        return list(sketched_quantiles(rows, column, fractions, accuracy=accuracy).first() or ())
+    # Prices and the like repeat a lot, so counting them first leaves a single scan of the rows.
+    counts, n_rows = checkpoint_counted(aggregate(rows, [column], {"_repeats": "count(*)"}))
+    edges = exact_quantiles(counts, column, fractions, repeats="_repeats", n_rows=n_rows)
+    return list(edges.first() or ())
 
 
 def fit_quantile_bins(

@@ -47,17 +47,18 @@ class TargetTotals:
         *,
         indexed: bool = False,
     ) -> TargetTotals:
-        """Total the non-null targets for all keys and folds in one aggregate.
+        """Total the non-null targets for all keys and folds in one scan.
 
         If `indexed`, the lookups also number the levels, so that `OneHot` can share their scan
         and their joins.
         """
+        level, fold = ["column_name", "level"], [folds.column] if folds else []
+        counted = rows if indexed else rows.where(f"{target} IS NOT NULL")
         calls = {"total": f"sum({target})", "count": f"count({target})"}
-        carried = [target]
+        totals = aggregate(stack_levels(counted, keys, [target, *fold]), [*level, *fold], calls)
         if folds:
-            calls = {name: folds.views_of(call) for name, call in calls.items()}
-            carried.append(folds.column)
-        totals = aggregate(stack_levels(rows, keys, carried), ["column_name", "level"], calls)
+            views = {name: folds.views_of(f"sum({name})") for name in calls}
+            totals = aggregate(totals, level, views)
         key_types = dict(rows.selectExpr(*keys).dtypes)
         lookups, prior = concurrently(
             rows.sparkSession,
@@ -69,7 +70,7 @@ class TargetTotals:
         return cls(lookups, prior, folds)
 
     def count(self, key: str, *, in_sample: bool = False) -> str:
-        """An expression for the number of labelled rows that the row sees in its level."""
+        """An expression for the number of labelled rows that the row sees in its level, if any."""
         return self._visible(f"_{key}_count", in_sample)
 
     def mean(self, key: str, smoothing: float, *, in_sample: bool = False) -> str:

@@ -32,17 +32,18 @@ SORT_ROWS = Setting("spark.shelfcast.sortRows", 50_000)
 CONCURRENT_JOBS = Setting("spark.shelfcast.concurrentJobs", 10)
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
+# The jobs run under any session. These settings suit their many small queries and checkpoints.
+RECOMMENDED_CONFIG = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(app_name: str = "shelfcast") -> SparkSession:
     """Return a session for the command line; master and sizing come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_CONFIG).getOrCreate()
 
 
 def concurrently(
