@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from shelfcast.functions.sql import aliased, all_present, is_one_of, literal
 from shelfcast.operators.frames import aggregate, codegen_boundary
@@ -112,13 +113,22 @@ def _broadcast_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
 
 def _row_bytes(table: DataFrame) -> str:
     """An expression for the bytes that one row takes in a join's hash table."""
-    terms = [f"{8 * (len(table.columns) + 4)}L"]
-    for name, kind in table.dtypes:
-        if kind == "string":
-            terms.append(f"2 * coalesce(octet_length({name}), 0)")
-        elif kind.startswith("array"):
-            terms.append(f"8 * (2 + coalesce(array_size({name}), 0))")
-    return " + ".join(terms)
+    extras = (_extra_bytes(field.name, field.dataType) for field in table.schema)
+    return " + ".join([f"{8 * (len(table.columns) + 4)}L", *filter(None, extras)])
+
+
+def _extra_bytes(value: str, kind: DataType) -> str | None:
+    """An expression for the bytes that a value takes beyond its slot of eight, if any."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"2 * coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        extras = (_extra_bytes(f"{value}.{field.name}", field.dataType) for field in kind)
+        return " + ".join([f"{8 * (len(kind) + 1)}", *filter(None, extras)])
+    if isinstance(kind, ArrayType):
+        if each := _extra_bytes("item", kind.elementType):
+            return f"coalesce(aggregate({value}, 16L, (total, item) -> total + 8 + {each}), 0)"
+        return f"8 * (2 + coalesce(array_size({value}), 0))"
+    return None
 
 
 def _key_hash(lookup: Lookup) -> str:
