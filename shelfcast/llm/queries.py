@@ -4,18 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.functions.sql import is_one_of
+from shelfcast.functions.sql import is_one_of, literal
 from shelfcast.llm import quality_rules, secret_scan
-from shelfcast.llm.corpus import read_documents
+from shelfcast.llm.corpus import read_corpus_table, read_documents
+from shelfcast.llm.labelled import HELD_OUT, score_documents
 from shelfcast.llm.mixing import Mix, SizedCorpus, plan_mix
 from shelfcast.llm.packing import Limits, pack_pieces, tokenize_examples
+from shelfcast.llm.quality_classifier import QualityLearner
 from shelfcast.llm.simhash import find_near_duplicates
+from shelfcast.llm.substring_dedup import remove_repeats
 from shelfcast.llm.tokens import tokenizer_file
+from shelfcast.llm.top_k import quantize, top_inner_products
+from shelfcast.llm.toxicity import ToxicityLearner
 
 BASE_SECRET_KINDS = ("assign", "access", "hex")
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 1
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
 
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +80,33 @@ def packed_documents(
     return packing_layout(read_documents(spark, data_dir), tokenizer_dir)
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 100, the ten others with the best inner product."""
+    vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"))
+    return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated 400-byte strings, and a hash of what is left."""
+    return remove_repeats(read_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "CAST(size(removed) AS BIGINT) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, by a network over its bytes."""
+    return _classify(spark, data_dir, QualityLearner(), "quality", QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a sparse linear model over its words."""
+    return _classify(spark, data_dir, ToxicityLearner(), "toxic", TOXICITY_THRESHOLD)
+
+
 def scan_by_source(docs: DataFrame) -> secret_scan.SecretScan:
     """Scan a corpus without repositories: each document is one, and its source is the owner."""
     return secret_scan.scan_secrets(docs, repository="doc_id", owner="source")
@@ -91,3 +125,18 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     packed = pack_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), limits)
     leading = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     return packed.select(*leading, "loss_tokens")
+
+
+def _classify(
+    spark: SparkSession,
+    data_dir: str,
+    learner: QualityLearner | ToxicityLearner,
+    label: str,
+    threshold: float,
+) -> DataFrame:
+    """Learn one column of `labels` outside the held-out fifth, and score every document."""
+    labels = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", f"{label} AS label")
+    docs = read_documents(spark, data_dir)
+    scored = score_documents(docs, learner.fit(docs, labels.where(f"NOT ({HELD_OUT})")))
+    predicted = f"CAST(score >= {literal(threshold)} AS INT) AS predicted"
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", predicted)
