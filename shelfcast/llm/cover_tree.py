@@ -104,7 +104,9 @@ class DualTreeSearch:
             opened = _ranges(self.data.children[frontier[wide]])
             frontier = np.concatenate([frontier[is_open & ~wide], opened])
         ranked = np.flatnonzero(is_open)[np.argsort(-bounds[:, is_open].max(axis=0))]
-        n_now = np.searchsorted(self.data.sizes(frontier[ranked]).cumsum(), n_points) + 1
+        n_fitting = np.searchsorted(self.data.sizes(frontier[ranked]).cumsum(), n_points, "right")
+        # A leaf of equal points may exceed any batch, and cannot be opened.
+        n_now = max(n_fitting, self.data.is_leaf(frontier[ranked[:1]]).sum())
         rows = _ranges(self.queries.members[groups[needed[:, ranked[:n_now]].any(axis=1)]])
         columns = _ranges(self.data.members[frontier[ranked[:n_now]]])
         step = max(1, _SCORES_AT_ONCE // max(1, len(columns)))
