@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.folds import DEFAULT_SEED
-from shelfcast.llm.corpus import DOC_ID, TEXT, enclose, share
+from shelfcast.llm.corpus import DOC_ID, TEXT_BYTES, enclose, share
 from shelfcast.llm.tokens import ID_BYTES, Encoder, packed_ids
 from shelfcast.operators.frames import aggregate
 from shelfcast.storage.scratch import checkpoint_counted
 
 _PIECE_NUMBERS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens")
 _PIECE_SCHEMA = pa.schema([*((name, pa.int64()) for name in _PIECE_NUMBERS), ("ids", pa.binary())])
-_EXAMPLES_PER_BATCH = 256
+_EXAMPLES_PER_BATCH = 1_024
 _SEQUENCE_BITS = 24
 
 
@@ -53,26 +53,27 @@ def tokenize_examples(
     """
     encoder = share(docs.sparkSession, Encoder(tokenizer_path))
 
-    def pieces_of(example: dict) -> Iterator[tuple]:
-        given = encoder.value.encode(example["prompt"])
-        ids = given + encoder.value.encode(example["text"]) + packed_ids([end_id])
+    def pieces_of(doc_id: int | None, given: bytes, learned: bytes) -> Iterator[tuple]:
+        ids = given + learned + packed_ids([end_id])
         n_given, n_ids = len(given) // ID_BYTES, len(ids) // ID_BYTES
         start = 0
         while start < n_ids:
             first_loss = max(start, n_given)
             end = min(n_ids, start + limits.tokens, first_loss + limits.loss_tokens)
             own = ids[start * ID_BYTES : end * ID_BYTES]
-            yield example["doc_id"], start, end - start, max(0, end - first_loss), n_ids, own
+            yield doc_id, start, end - start, max(0, end - first_loss), n_ids, own
             start = end
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), _EXAMPLES_PER_BATCH):
-                examples = batch.slice(first, _EXAMPLES_PER_BATCH).to_pylist()
-                pieces = [piece for example in examples for piece in pieces_of(example)]
+                doc_ids, *parts = batch.slice(first, _EXAMPLES_PER_BATCH).to_pydict().values()
+                examples = zip(doc_ids, *map(encoder.value.encode, parts), strict=True)
+                pieces = [piece for example in examples for piece in pieces_of(*example)]
                 yield pa.record_batch(list(zip(*pieces, strict=True)), _PIECE_SCHEMA)
 
-    examples = docs.selectExpr(DOC_ID, f"coalesce({prompt}, '') AS prompt", f"{TEXT} AS text")
+    prompt_bytes = f"CAST(coalesce({prompt}, '') AS BINARY) AS prompt"
+    examples = docs.selectExpr(DOC_ID, prompt_bytes, f"{TEXT_BYTES} AS text")
     numbers = ", ".join(f"{name} bigint" for name in _PIECE_NUMBERS)
     return examples.mapInArrow(tokenize, f"{numbers}, ids binary")
 

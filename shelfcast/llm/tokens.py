@@ -1,20 +1,24 @@
-"""Token ids from a `tokenizers` file, with the ids of frequent words remembered."""
+"""Token ids from a `tokenizers` file, with the ids of known words remembered."""
 
 from __future__ import annotations
 
 import json
 import os
-import re
-import struct
+from collections.abc import Sequence
+from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-_MAX_REMEMBERED_WORDS = 500_000
-_MAX_REMEMBERED_LENGTH = 40
-# Up to a space that follows something other than white space: no byte-level token spans that.
-_WORD = re.compile(r"\s*\S+(?:[^\S ]\s*\S*)*|\s+")
+_MAX_REMEMBERED_BYTES = 96 << 20
+_ENTRY_OVERHEAD_BYTES = 120
+_WORDS_PER_CALL = 2_048
+# The byte before the last in the UTF-8 form of every white space character beyond ASCII.
+_WHITE_SPACE_MARKS = (0x80, 0x81, 0x9A, 0xC2)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,43 +29,95 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def packed_ids(ids: list[int]) -> bytes:
+def packed_ids(ids: Sequence[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.asarray(ids, "<u4").tobytes()
 
 
 class Encoder:
     """Encodes texts exactly as the tokenizer does without adding special tokens.
 
-    A plain byte-level tokenizer treats each word by itself, so a word is encoded only the first
-    time that a worker meets it, which is several times faster. Others get whole texts.
+    No token of a plain byte-level tokenizer spans the place where a space follows a visible
+    character. Its texts are cut there into words, and a worker encodes only the words that it has
+    not met, which is several times faster. Other tokenizers get whole texts.
     """
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = _treats_words_apart(json.loads(self._definition))
-        self._known: _KnownWords | None = None
-
-    def encode(self, text: str) -> bytes:
-        if self._known is None:
-            self._known = _KnownWords(self._definition)
-        parts = _WORD.findall(text) if self._by_word else [text]
-        return b"".join(map(self._known.__getitem__, parts))
-
-
-class _KnownWords(dict):
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = packed_ids(self._tokenizer.encode(word, add_special_tokens=False).ids)
-        if len(self) >= _MAX_REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _MAX_REMEMBERED_LENGTH:
-            self[word] = ids
-        return ids
+        self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
+
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The `packed_ids` of each UTF-8 text."""
+        joined = b"".join(texts)
+        if not (self._by_word and joined):
+            return [packed_ids(self._ids(text)) for text in texts]
+        bounds = np.cumsum([0, *map(len, texts)])
+        edges = _word_edges(joined, bounds)
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(joined)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
+        distinct = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
+        _, offsets, ids = distinct.take(words.indices).buffers()
+        return _cut(ids.to_pybytes(), np.frombuffer(offsets, np.int64)[edges.searchsorted(bounds)])
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        if self._known_bytes > _MAX_REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        found = list(map(self._known.get, words))
+        new = self._encode_words([word for word, ids in zip(words, found) if ids is None])
+        self._known.update(new)
+        self._known_bytes += sum(map(len, [*new, *new.values()])) + _ENTRY_OVERHEAD_BYTES * len(new)
+        return [new[word] if ids is None else ids for word, ids in zip(words, found)]
+
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """A call costs far more than a word, so words that stay apart when joined share one."""
+        encoded, joinable = {}, []
+        for word in words:
+            if word.startswith(b" ") and not word.decode()[-1].isspace():
+                joinable.append(word)
+            else:
+                encoded[word] = packed_ids(self._ids(word))
+        for first in range(0, len(joinable), _WORDS_PER_CALL):
+            some = joinable[first : first + _WORDS_PER_CALL]
+            ids = np.array(self._ids(b"".join(some)))
+            counts = self._widths[ids].cumsum().searchsorted(np.cumsum([0, *map(len, some)]), "right")
+            encoded.update(zip(some, _cut(packed_ids(ids), ID_BYTES * counts), strict=True))
+        return encoded
+
+    def _ids(self, text: bytes) -> list[int]:
+        if not text:
+            return []
+        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _widths(self) -> np.ndarray:
+        """The bytes of text that each id stands for: one per character of its token."""
+        vocabulary = self._tokenizer.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
+
+
+def _word_edges(joined: bytes, bounds: np.ndarray) -> np.ndarray:
+    """The texts' own bounds, and each space after a character that is surely not white space."""
+    data = np.frombuffer(joined, np.uint8)
+    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
+    last, before = data[spaces - 1], data[spaces - 2]
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[spaces] = np.where(last < 0x80, last > ord(" "), ~np.isin(before, _WHITE_SPACE_MARKS))
+    is_edge[bounds] = True
+    return np.flatnonzero(is_edge)
+
+
+def _cut(data: bytes, edges: np.ndarray) -> list[bytes]:
+    return [data[start:end] for start, end in pairwise(edges.tolist())]
 
 
 def _treats_words_apart(definition: dict) -> bool:
@@ -71,9 +127,13 @@ def _treats_words_apart(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not definition["model"].get("dropout")
         and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
+            definition["model"].get(option)
+            for option in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
+        )
+        and all(
+            token["content"].isascii()
+            and not (" " in token["content"] or token["lstrip"] or token["rstrip"])
             for token in definition.get("added_tokens", [])
         )
     )
