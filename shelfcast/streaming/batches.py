@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,12 @@ from shelfcast.storage.folders import Folder
 
 # The batch number of the rows that a table holds before the stream starts.
 INITIAL_BATCH = -1
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def stream_table(
@@ -37,15 +44,17 @@ def process_available(
 ) -> None:
     """Hand all batches that have arrived to `handle`, continuing from the checkpoint in `out`.
 
-    After a stop, the last batch may be handed over again under the same number.
+    After a stop, the last batch may be handed over again under the same number. State is kept in
+    RocksDB, on the executors' disks and not their heaps, unless the session names another store.
     """
-    query = (
+    writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", (out / "checkpoint").path)
         .foreachBatch(handle)
         .trigger(availableNow=True)
-        .start()
     )
+    with _session_defaults(out.spark, _STATE_STORE):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -101,3 +110,16 @@ class BatchTable:
     def _latest(self, versions: DataFrame) -> DataFrame:
         newest = f"max_by(struct({', '.join(versions.columns)}), _batch)"
         return aggregate(versions, self.keys, {"_row": newest}).select("_row.*")
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session has not chosen."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -85,9 +85,8 @@ def stream_csv_deliveries(
 ) -> DataFrame:
     """Load arriving CSV lines and return the ledger: per file, how its lines were dealt with.
 
-    A resent line is dropped however late it comes, so the stream's state keeps every line's key;
-    use the RocksDB state store for large deliveries. All arrivals are counted beside the new
-    lines, and the difference is the number resent.
+    A resent line is dropped however late it comes, so the stream's state keeps every line's key, in
+    RocksDB. All arrivals are counted beside the new lines, and the difference is the number resent.
     """
     out = Folder.for_job(spark, out_dir, "stream_csv_deliveries")
     lines = stream_table(spark, data_dir, "csv_lines", files_per_batch)

@@ -17,6 +17,7 @@ from shelfcast.sources.tables import read_raw_table, read_table
 from shelfcast.storage.folders import Folder
 from shelfcast.storage.scratch import cached
 from shelfcast.streaming.batches import INITIAL_BATCH, BatchTable, process_available, stream_table
+from shelfcast.streaming.ranged import RangedTable
 
 SUBMISSION = {"row_id": "bigint", "y": "double", "is_filled": "boolean"}
 MODEL_SCORES = {
@@ -28,6 +29,15 @@ MODEL_SCORES = {
     "r2": "double",
     "fold_mean_mae": "double",
 }
+_FOLD_TOTALS = {
+    "n": "count(*)",
+    "mean": "avg(target)",
+    "variance": "var_pop(target)",
+    "lowest": "min(target)",
+    "highest": "max(target)",
+    **{f"mae_{model}": mae("target", model) for model in IMPORTED_MODELS},
+    **{f"mse_{model}": mse("target", model) for model in IMPORTED_MODELS},
+}
 
 
 def stream_stack_submission(
@@ -50,12 +60,14 @@ def stream_stack_submission(
 
     submission = BatchTable(out / "submission", SUBMISSION, ("row_id",))
     unmatched = BatchTable(out / "unmatched", {"row_id": "bigint"})
+    template = RangedTable.read_or_write(
+        out / "template", lambda: read_raw_table(spark, data_dir, "submission_template")
+    )
     if not submission.has(INITIAL_BATCH):
-        template = read_raw_table(spark, data_dir, "submission_template")
-        submission.write(template.selectExpr("*", "false AS is_filled"), INITIAL_BATCH)
-    wanted = submission.read(before=0).selectExpr("row_id", "true AS is_filled")
+        submission.write(template.table.selectExpr("*", "false AS is_filled"), INITIAL_BATCH)
 
     def upsert(predictions: DataFrame, batch: int) -> None:
+        wanted = template.matching(predictions).selectExpr("row_id", "true AS is_filled")
         stacked = apply_steps(predictions, stack).selectExpr(
             "row_id", "y", f"{IS_COMPLETE} AS is_complete"
         )
@@ -81,27 +93,35 @@ def stream_model_scores(
 ) -> DataFrame:
     """Each imported model's errors over the out-of-fold predictions that have arrived.
 
-    The stream's state is one row per fold, from which every batch updates `model_scores`.
+    The first run stores the `targets`. A batch looks up its own, adds its sums to one row per fold
+    in `fold_totals`, and updates `model_scores` from those.
     """
     out = Folder.for_job(spark, out_dir, "stream_model_scores")
-    predictions = stream_table(spark, data_dir, "imported_oof", files_per_batch)
-    scored = with_targets(predictions, read_table(spark, data_dir, "train_rows"))
-    state = {
-        "n": "count(*)",
-        "mean": "avg(target)",
-        "variance": "var_pop(target)",
-        "lowest": "min(target)",
-        "highest": "max(target)",
-        **{f"mae_{model}": mae("target", model) for model in IMPORTED_MODELS},
-        **{f"mse_{model}": mse("target", model) for model in IMPORTED_MODELS},
-    }
-    table = BatchTable(out / "model_scores", MODEL_SCORES, ("model_name",))
-
-    def update(folds: DataFrame, batch: int) -> None:
-        table.write(_pool_folds(folds), batch)
-
-    process_available(aggregate(scored, ["fold"], state), out, update, "complete")
-    return table.read()
+    targets = RangedTable.read_or_write(
+        out / "targets",
+        lambda: read_table(spark, data_dir, "train_rows").select("row_id", "target"),
+    )
+    columns = {"fold": "int", **dict.fromkeys(_FOLD_TOTALS, "double")}
+    totals = BatchTable(out / "fold_totals", columns, ("fold",))
+    scores = BatchTable(out / "model_scores", MODEL_SCORES, ("model_name",))
+
+    def update(predictions: DataFrame, batch: int) -> None:
+        scored = with_targets(predictions, targets.matching(predictions))
+        parts = aggregate(scored, ["fold"], _FOLD_TOTALS).union(totals.read(before=batch))
+        with cached(_merge_parts(parts)) as folds:
+            totals.write(folds, batch)
+            scores.write(_pool_folds(folds), batch)
+
+    process_available(stream_table(spark, data_dir, "imported_oof", files_per_batch), out, update)
+    return scores.read()
+
+
+def _merge_parts(parts: DataFrame) -> DataFrame:
+    """Per fold, the totals over its one or two parts: the earlier rows and the new ones."""
+    merged = {name: f"sum(n * {name}) / sum(n)" for name in _FOLD_TOTALS}
+    merged["variance"] += " + min(n) * max(n) * pow((max(mean) - min(mean)) / sum(n), 2)"
+    exact = {"n": "sum(n)", "lowest": "min(lowest)", "highest": "max(highest)"}
+    return aggregate(parts, ["fold"], merged | exact)
 
 
 def _pool_folds(folds: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from shelfcast.plans import inputs_sql
 from shelfcast.streaming import deliveries, predictions, preparation, results_sql
 from shelfcast.streaming.batches import BatchTable
+from shelfcast.streaming.ranged import RangedTable
 from tests import brute_force
 from tests.odd_tables import odd_tables
-from tests.support import arrow_table, assert_same_rows, run_sql, table, write_tables
+from tests.support import arrow_table, assert_same_rows, physical_plan, run_sql, table, write_tables
 
 
 @pytest.fixture
@@ -64,6 +65,7 @@ def test_lines_may_come_before_their_header_and_again_later(run_in_pieces, odd_d
     records = run_sql(odd_dir, inputs_sql.DELIVERED_RECORDS).drop_columns("position")
     assert_same_rows(stored.records.read(), records)
     assert_same_rows(stored.bad_lines(), run_sql(odd_dir, inputs_sql.QUARANTINED_LINES))
+    assert "RocksDBStateStoreProvider" in Path(out.path, "checkpoint", "offsets", "0").read_text()
 
 
 @pytest.mark.parametrize(
@@ -104,3 +106,13 @@ def test_snapshots_bound_what_a_reader_merges(spark, out):
     assert dict(stored.read().collect()) == {-1: 3, 0: 0, 1: 1, 2: 2, 3: 3}
     assert dict(stored.read(before=2).collect()) == {-1: 1, 0: 0, 1: 1}
     assert {path.split("/")[-3] for path in stored.read().inputFiles()} == {"batch_2", "batch_3"}
+
+
+def test_a_batch_reads_only_its_ranges_of_a_static_table_and_shuffles_none_of_it(spark, out):
+    static = RangedTable.read_or_write(out, lambda: spark.range(-50, 9_000).toDF("row_id"))
+    matched = static.matching(table(spark, "row_id bigint", zip([-7, 3, 5, 8_000, 9_999])))
+    plan = physical_plan(matched)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert "PushedFilters: [Or(" in plan
+    assert sorted(matched.collect()) == [(-7,), (3,), (5,), (8_000,)]
+    assert static.matching(table(spark, "row_id bigint", [])).collect() == []
