@@ -8,8 +8,8 @@ from itertools import combinations_with_replacement, pairwise
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.numeric import bin_number
-from shelfcast.functions.sql import aliased, all_present, array, as_rows, doubles, literal
-from shelfcast.operators.frames import aggregate, small_table
+from shelfcast.functions.sql import aliased, all_present, as_rows, literal
+from shelfcast.operators.frames import aggregate
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.quantiles import MEDIAN, QUARTILES, quantiles
 from shelfcast.operators.step import Step
@@ -118,29 +118,18 @@ def residuals(rows: DataFrame, prediction: str = "prediction", target: str = "ta
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation for every ordered pair of columns, over the rows that have both.
 
-    It is null where either column is constant on those rows. One scan serves all pairs of
+    It is null where either column is constant on those rows. One aggregate serves all pairs of
     columns, and each is computed once and mirrored.
     """
-    entries = (
-        rows.selectExpr(f"{doubles(columns)} AS _values")
-        .selectExpr("_values", "posexplode(_values) AS (_i, _x)")
-        .selectExpr("_i", "_x", "posexplode(_values) AS (_j, _y)")
-        .where("_i <= _j AND _x IS NOT NULL AND _y IS NOT NULL")
-    )
-    pairs = combinations_with_replacement(range(len(columns)), 2)
-    # An entry without values keeps a pair in the result even if no row has both columns.
-    blanks = small_table(rows.sparkSession, pairs, {"_i": "int", "_j": "int"})
-    pearson = "try_divide(covar_pop(_x, _y), stddev_pop(_x) * stddev_pop(_y))"
-    both_vary = "min(_x) < max(_x) AND min(_y) < max(_y)"
-    upper = aggregate(
-        entries.unionByName(blanks, allowMissingColumns=True),
-        ["_i", "_j"],
-        {"n_rows": "count(_x)", "_r": f"IF({both_vary}, {pearson}, NULL)"},
-    )
-    names = array(map(literal, columns))
-    return upper.selectExpr("*", "explode(array_distinct(array(_i, _j))) AS _first").selectExpr(
-        f"{names}[_first] AS feature_a",
-        f"{names}[_i + _j - _first] AS feature_b",
-        "n_rows",
-        "IF(abs(_r) > 1, sign(_r), _r) AS correlation",
-    )
+    totals, entries = {}, []
+    for place, (x, y) in enumerate(combinations_with_replacement(columns, 2)):
+        both = f"FILTER (WHERE {all_present([x, y])})"
+        vary = " AND ".join(f"min({own}) {both} < max({own}) {both}" for own in (x, y))
+        spreads = f"sqrt(regr_sxx({y}, {x})) * sqrt(regr_syy({y}, {x}))"
+        pearson = "1D" if x == y else f"try_divide(regr_sxy({y}, {x}), {spreads})"
+        count, value = f"_n_{place}", f"_r_{place}"
+        totals |= {count: f"regr_count({y}, {x})", value: f"IF({vary}, {pearson}, NULL)"}
+        found = {"n_rows": count, "correlation": f"IF(abs({value}) > 1, sign({value}), {value})"}
+        for first, second in dict.fromkeys([(x, y), (y, x)]):
+            entries.append({"feature_a": literal(first), "feature_b": literal(second), **found})
+    return aggregate(rows, [], totals).selectExpr(as_rows(entries))

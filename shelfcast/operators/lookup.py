@@ -90,7 +90,8 @@ def attach_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Left-join several lookups to the rows, keeping every row exactly once.
 
     A lookup within the broadcast limit is broadcast. A larger one is joined by a shuffle in which
-    hot keys are salted; these joins come first, while the rows are still narrow.
+    hot keys are salted; these joins come first, while the rows are still narrow. Lookups whose
+    keys extend another's take its salts, so that under `RECOMMENDED_CONFIG` they share its shuffle.
     """
     if not lookups:
         return rows
@@ -99,14 +100,30 @@ def attach_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     if large:
         n_parts = SHUFFLE_PARTITIONS.of(rows.sparkSession)
         n_salts = max(_MIN_SALTS, _SALTS_PER_PARTITION * n_parts)
-        for lookup, hot in zip(large, _hot_key_hashes(rows, large, n_parts), strict=True):
-            rows = _salted_join(rows, lookup, hot, n_salts)
+        families = _families(large)
+        hot_keys = _hot_key_hashes(rows, [family[0] for family in families], n_parts)
+        for family, hot in zip(families, hot_keys, strict=True):
+            rows = _salted_join(rows, family, hot, n_salts)
     small = [lookup for lookup in lookups if lookup.n_bytes <= limit]
     if len(small) <= _MAX_FUSED_JOINS:
         return reduce(_broadcast_join, small, rows)
     return codegen_boundary(reduce(_broadcast_join, small, codegen_boundary(rows)))
 
 
+def _families(lookups: Sequence[Lookup]) -> list[list[Lookup]]:
+    """Group the lookups that serve the same rows and have all keys of the group's first."""
+    families: list[list[Lookup]] = []
+    for lookup in sorted(lookups, key=lambda own: len(own.keys)):
+        for family in families:
+            first = family[0]
+            if first.needed_where == lookup.needed_where and {*first.keys} <= {*lookup.keys}:
+                family.append(lookup)
+                break
+        else:
+            families.append([lookup])
+    return families
+
+
 def _broadcast_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
     return rows.join(lookup.table.hint("broadcast"), list(lookup.keys), "left")
 
@@ -148,16 +165,20 @@ def _hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup], n_parts: int) ->
     return list(keys.freqItems(list(hashes), share).first())
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, hot: list[int], n_salts: int) -> DataFrame:
-    """Spread each hot key's rows over `n_salts` partitions, each with a copy of its entry."""
+def _salted_join(rows: DataFrame, family: list[Lookup], hot: list[int], n_salts: int) -> DataFrame:
+    """Spread each hot key's rows over `n_salts` partitions, each with a copy of its entries."""
+    lookup = family[0]
     is_hot = is_one_of(_key_hash(lookup), sorted(hot))
     identity = "row_id" if "row_id" in rows.columns else "*"
     salt = f"IF({is_hot}, CAST(pmod(xxhash64({identity}), {n_salts}) AS INT), 0) AS _salt"
     copies = f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0))) AS _salt"
 
     def join(part: DataFrame) -> DataFrame:
-        table = lookup.table.selectExpr("*", copies).hint("merge")
-        return part.selectExpr("*", salt).join(table, [*lookup.keys, "_salt"], "left").drop("_salt")
+        part = part.selectExpr("*", salt)
+        for member in family:
+            table = member.table.selectExpr("*", copies).hint("merge")
+            part = part.join(table, [*member.keys, "_salt"], "left")
+        return part.drop("_salt")
 
     if lookup.needed_where is None:
         return join(rows)

@@ -27,6 +27,7 @@ from shelfcast.schema import ROW_KEY
 from shelfcast.session import concurrently
 from shelfcast.sources.tables import read_table
 from shelfcast.storage.folders import Folder
+from shelfcast.storage.scratch import checkpoint
 
 
 def build_feature_tables(
@@ -41,7 +42,7 @@ def build_feature_tables(
     """
     fitted = preparation.fit_preparation(read_listings(spark, data_dir), settings)
     flags = f"{fitted.one_hot.set_flag_names()} AS flags"
-    features = fitted.rows.selectExpr(*ROW_KEY, "target", *NUMERIC_FEATURES, flags)
+    features = checkpoint(fitted.rows.selectExpr(*ROW_KEY, "target", *NUMERIC_FEATURES, flags))
     out = Folder.for_job(spark, out_dir, "build_feature_tables")
     tables = zip(("train_features", "test_features"), unstack_splits(features), strict=True)
     train, test = concurrently(spark, [partial((out / name).write, rows) for name, rows in tables])

@@ -8,12 +8,13 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pytest
 
-from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.lookup import Lookup, attach_all
 from shelfcast.operators.ordering import number_rows, running_total
 from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.operators.splits import equal_folds
 from shelfcast.plans import encoding, features, matrix
-from tests.support import column, numbered, physical_plan, table
+from shelfcast.session import RECOMMENDED_CONFIG
+from tests.support import column, numbered, physical_plan, session_settings, table
 
 FRACTIONS = {f"q{k}": Fraction(k, 10) for k in (0, 1, 5, 7, 10)}
 
@@ -84,6 +85,20 @@ def test_a_large_lookup_spreads_hot_and_null_keys(skewed):
     assert max(Counter(row.part for row in rows).values()) < 1.2 * len(rows) / 8
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_lookups_by_a_key_and_by_a_pair_share_one_shuffle(spark, skewed):
+    rows = skewed.selectExpr("*", "row_id % 2 AS shop")
+    lookups = [
+        Lookup.of_groups(rows, ["key", "shop"], {"in_shop": "count(*)"}),
+        Lookup.of_groups(rows, ["key"], {"size": "count(*)"}),
+    ]
+    setting = "spark.sql.requireAllClusterKeysForCoPartition"
+    with session_settings(spark, {setting: RECOMMENDED_CONFIG[setting]}):
+        joined = attach_all(rows, lookups)
+        assert physical_plan(joined).count("Exchange") == 1 + len(lookups)
+        assert column(joined, "in_shop") == [1_000, 1, None] * 2_000
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("n_rows", [3, 1_207])
 def test_equal_folds_are_a_shuffle_that_ignores_storage_order(spark, n_rows):
