@@ -70,9 +70,15 @@ def error_products(errors: np.ndarray) -> dict[int, np.ndarray]:
     return {0: np.append(len(errors), errors.T @ errors)}
 
 
-def absolute_errors(candidates: np.ndarray, errors: np.ndarray) -> dict[int, np.ndarray]:
-    """The number of rows, then the summed absolute error of each candidate's blend."""
-    return {0: np.append(len(errors), np.abs(candidates @ errors.T).sum(axis=1))}
+def absolute_errors(candidates: pa.Table, rows: pa.Table) -> pa.Table:
+    """Per candidate's `weights`: the number of rows, and its blend's summed absolute `errors`."""
+    ids, totals = candidates["candidate_id"], []
+    if candidates and rows:
+        errors = as_matrix(rows["errors"].combine_chunks())
+        vectors = as_matrix(candidates["weights"].combine_chunks())
+        totals = [np.abs(errors @ weights).sum() for weights in vectors]
+    columns = [ids[: len(totals)], np.full(len(totals), len(rows)), np.array(totals, float)]
+    return pa.table(columns, ["candidate_id", "n_rows", "total"])
 
 
 def smoothed_errors(

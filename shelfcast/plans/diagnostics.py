@@ -92,15 +92,16 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, feature in preparation.LABEL_STATISTICS.items()
         if name in CORRELATED_COLUMNS
     }
-    cleaning, means = concurrently(
+    fitted = concurrently(
         spark,
         [
-            lambda: preparation.fit_cleaning(listings),
+            lambda: preparation.fit_weights(listings),
+            lambda: preparation.fit_visibility(listings),
             lambda: fit_group_features(train, label_means),
         ],
     )
     derived = Step.merge([preparation.PRICE_INTERACTIONS, preparation.PRICE_TRANSFORMS])
-    steps = [Step.merge([cleaning, means]), preparation.CODES, derived]
+    steps = [Step.merge(fitted), preparation.CODES, derived]
     features = apply_steps(spread(train, "row_id"), steps)
     return distributions.correlations(features, CORRELATED_COLUMNS)
 
@@ -121,7 +122,7 @@ def blend_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_figure_tables(
     data_dir: str, folder: Folder, replacements: Mapping[str, Callable[[], DataFrame]]
 ) -> DataFrame:
-    """Store the seven diagnostic tables side by side and return a manifest, as read back.
+    """Store the seven diagnostic tables as one version and return a manifest, as read back.
 
     `replacements` supplies tables that are not to be built by the job of the same name.
     """
@@ -137,9 +138,11 @@ def write_figure_tables(
     )
     builders = {job.__name__: partial(job, spark, data_dir) for job in jobs} | dict(replacements)
 
-    def write(name: str) -> DataFrame:
+    def write(name: str, run: Folder) -> DataFrame:
         figure, summed = FIGURE_TABLES[name]
-        stored = (folder / name).write(builders[name]())
+        table, path = builders[name](), (run / name).path
+        table.write.parquet(path)
+        stored = spark.read.schema(table.schema).parquet(path)
         return stored.selectExpr(
             f"{literal(name)} AS table_name",
             f"{figure} AS figure",
@@ -147,7 +150,9 @@ def write_figure_tables(
             f"CAST(sum({summed}) AS DOUBLE) AS total",
         )
 
-    return reduce(DataFrame.union, concurrently(spark, [partial(write, name) for name in builders]))
+    with folder.new_version() as run:
+        entries = concurrently(spark, [partial(write, name, run) for name in builders])
+    return reduce(DataFrame.union, entries)
 
 
 def write_diagnostic_tables(

@@ -17,7 +17,9 @@ from shelfcast.models.ensemble import AVERAGE, BLEND, STACK, Ensemble, fit_stack
 from shelfcast.models.pseudo_labels import with_pseudo_labels
 from shelfcast.models.validation import ROW_COLUMNS
 from shelfcast.operators.frames import small_table
+from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.scoring import (
+    ROUNDED_MAE,
     best_per_family,
     model_scores,
     rank_by_error,
@@ -35,6 +37,7 @@ from shelfcast.schema import IMPORTED_MODELS, ROW_KEY, TEST, TRAIN
 from shelfcast.sources.submissions import write_submissions
 from shelfcast.sources.tables import read_table, read_tables
 from shelfcast.storage.folders import Folder
+from shelfcast.storage.scratch import checkpoint
 
 SUBMITTED_MODELS = ("linear_1", "spline_1", "net_1", "kernel_1")
 ENSEMBLES = (STACK, AVERAGE, BLEND)
@@ -86,9 +89,12 @@ def weighted_blend(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_blend_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The proposed weight vectors with their out-of-fold errors, ranked."""
     candidates = read_table(spark, data_dir, "blend_candidates")
-    scores = score_candidates(scored_rows(spark, data_dir), IMPORTED_MODELS, candidates)
-    ranked = rank_by_error(scores, "candidate_id")
-    return ranked.selectExpr(*scores.columns, "IF(mae IS NULL, NULL, place) AS place")
+    scored = stored_scored_rows(spark, data_dir)
+    scores = checkpoint(score_candidates(scored, IMPORTED_MODELS, candidates))
+    keyed = scores.selectExpr("*", "mae IS NULL AS unscored", f"{ROUNDED_MAE} AS rounded")
+    ranked = number_rows(keyed, ["unscored", "rounded", "candidate_id"])
+    place = "CAST(IF(unscored, NULL, position + 1) AS INT) AS place"
+    return ranked.selectExpr(*scores.columns, place)
 
 
 def optimize_blend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,22 +29,23 @@ class Submissions:
 def write_submissions(
     template: DataFrame, predictions: DataFrame, models: Sequence[str], out: Folder
 ) -> Submissions:
-    """Write `submissions/<model>` as CSV with the header row_id,Y, for each model that passes.
+    """Write a new version of `submissions`: per model that passes, CSV with the header row_id,Y.
 
     A model passes if template and predictions have exactly the same `row_id`s and none of its
     predictions is null. Rows ascend by `row_id` across files in name order. One join and one sort
-    serve the check and all the files, and the findings are reported as `submissions`.
+    serve the check and all the files, and the findings are reported as `submissions`. The version
+    supersedes the whole earlier run, so a model that fails now has no current submission.
     """
     matched = match_keys(template.select("row_id"), predictions.select("row_id", *models))
     gaps = {f"n_missing_{model}": f"count_if({model} IS NULL)" for model in models}
     merged, findings = checkpoint_measured(matched.orderBy("row_id"), ALIGNMENT | gaps)
     written = [name for name in models if findings["aligned"] and not findings[f"n_missing_{name}"]]
 
-    def write(model: str) -> None:
-        rows = merged.selectExpr("row_id", f"{model} AS Y")
-        (out / "submissions" / model).publish(csv_writer(rows))
+    def write(model: str, run: Folder) -> None:
+        csv_writer(merged.selectExpr("row_id", f"{model} AS Y")).save((run / model).path)
 
-    concurrently(out.spark, [partial(write, model) for model in written])
+    with (out / "submissions").new_version() as run:
+        concurrently(out.spark, [partial(write, model, run) for model in written])
     out.report("submissions", {**findings, "written": written})
     if withheld := [model for model in models if model not in written]:
         log.warning("no submission was written for %s: %s", ", ".join(withheld), findings)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import logging
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -56,6 +57,17 @@ class Folder:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return versions[-1]
 
+    def latest(self) -> Folder:
+        """The newest finished version, as the parent of what `new_version` put there."""
+        return Folder(self.spark, self.current())
+
+    @contextmanager
+    def new_version(self) -> Iterator[Folder]:
+        """A place for several outputs that become current together, if the block ends well."""
+        version = Folder(self.spark, self._next_version())
+        yield version
+        filesystem.create_text(self.spark, f"{version.path}/{_DONE_MARKER}", "")
+
     def publish(self, writer: DataFrameWriter) -> str:
         """Run a configured writer into a new version and return that version's path."""
         path = self._next_version()
@@ -77,9 +89,9 @@ class Folder:
 
     def write_record(self, record: Any) -> None:
         """Store a small JSON document, such as settings, scores or coefficients."""
-        path = self._next_version()
-        filesystem.create_text(self.spark, f"{path}/{_RECORD_FILE}", json.dumps(record, indent=1))
-        filesystem.create_text(self.spark, f"{path}/{_DONE_MARKER}", "")
+        with self.new_version() as version:
+            path = (version / _RECORD_FILE).path
+            filesystem.create_text(self.spark, path, json.dumps(record, indent=1))
 
     def read_record(self) -> Any:
         return json.loads(filesystem.read_text(self.spark, f"{self.current()}/{_RECORD_FILE}"))

@@ -10,9 +10,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from shelfcast.models.trees import Budget
 from shelfcast.operators.frames import small_table
 from shelfcast.schema import TABLES
 
+FIVE_TREES = Budget(max_trees=5, rate_factor=6.0)
 ARROW_TYPES = {
     "string": pa.string(),
     "double": pa.float64(),
@@ -95,10 +97,10 @@ def files_under(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
-def read_submission(folder):
-    """The (row_id, Y) pairs of a stored submission, in the order of its files and lines."""
-    pairs = []
-    for path in sorted(Path(folder.current().removeprefix("file:")).glob("part-*.csv")):
+def read_submission(out, model):
+    """The (row_id, Y) pairs of a current submission, in the order of its files and lines."""
+    pairs, run = [], (out / "submissions").current().removeprefix("file:")
+    for path in sorted(Path(run, model).glob("part-*.csv")):
         header, *lines = path.read_text().splitlines()
         assert header == "row_id,Y"
         pairs += [(int(key), float(y)) for key, y in (line.split(",") for line in lines)]

@@ -1,5 +1,8 @@
 """Stacking, blending and submissions against brute-force versions."""
 
+from functools import partial
+from pathlib import Path
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -81,6 +84,8 @@ def test_blend_is_not_led_astray_by_outliers(spark):
     least = brute_force.least_blend_error(errors)
     assert blend.least_possible_mae <= least + 1e-12
     assert least - 1e-12 <= blend.mae <= least * 1.0001
+    with pytest.raises(ArithmeticError, match="may be possible"):
+        blending.optimise_blend(rows, ["a", "b", "c"], max_passes=1)
 
 
 @given(st.integers(0, 10_000), st.integers(1, 8), st.integers(1, 12))
@@ -94,8 +99,11 @@ def test_quadratic_minimum_has_no_better_direction(seed, size, rank):
     assert slope @ weights <= slope.min() + 1e-5
 
 
-def test_candidates_beyond_one_pass_are_all_scored(spark):
-    rows = table(spark, "target double, a double, b double", [(0.0, 1.0, -3.0)])
+def test_candidates_and_rows_beyond_one_block_are_all_scored(spark, monkeypatch):
+    monkeypatch.setattr(blending, "_BLOCK_CANDIDATES", 500)
+    monkeypatch.setattr(blending, "_BLOCK_ROWS", 2)
+    scaled = [(0.0, size, -3 * size) for size in (0.0, 0.5, 1.0, 1.5, 2.0)]
+    rows = table(spark, "target double, a double, b double", scaled)
     proposals = [(at, name, own) for at in range(1200) for name, own in (("a", at), ("b", 400))]
     candidates = table(spark, "candidate_id bigint, model_name string, weight double", proposals)
     scores = blending.score_candidates(rows, ["a", "b"], candidates).collect()
@@ -121,14 +129,14 @@ def test_blend_and_stack_are_submitted(spark, data_dir, out):
     assert_close(result["averaged"], expected[MEMBERS].mean(axis=1))
     assert mean_absolute_error(result, "blended") <= 1.0001 * least_error(data_dir)
     for name, column in (("blend", "blended"), ("stack", "stacked")):
-        assert read_submission(out / "submissions" / name) == list(result[column]["test"].items())
+        assert read_submission(out, name) == list(result[column]["test"].items())
     assert min(out.read_report("blend_weights").values()) > 0.01
 
 
 def test_nothing_is_submitted_while_a_prediction_is_missing(spark, odd_dir, out):
     ensembles.ensemble_and_submit(spark, odd_dir, out.path)
     assert out.read_report("submissions")["n_left_only"] > 0
-    assert not (out / "submissions" / "*").is_written()
+    assert not list(Path(out.path).rglob("*.csv"))
 
 
 @pytest.mark.parametrize("predicted", [[1, 2], [1, 2, 3, 4], [1, 2, 4]])
@@ -147,15 +155,44 @@ def test_a_second_submission_replaces_the_first_in_row_order(spark, out):
     for scale in (1.0, 1e-7 / 3):
         pairs = [(key, key * scale) for key in keys]
         write_submissions(template, table(spark, "row_id bigint, m double", pairs), ["m"], out)
-        assert read_submission(out / "submissions" / "m") == sorted(pairs)
+        assert read_submission(out, "m") == sorted(pairs)
+
+
+def test_a_model_that_fails_a_rerun_has_no_current_submission(spark, out):
+    template = table(spark, "row_id bigint, y double", [(1, 0.0)])
+    for row in [(1, 1.0, 2.0), (1, 3.0, None)]:
+        predictions = table(spark, "row_id bigint, sound double, failing double", [row])
+        write_submissions(template, predictions, ["sound", "failing"], out)
+    assert read_submission(out, "sound") == [(1, 3.0)]
+    assert read_submission(out, "failing") == []
 
 
 def test_diagnostic_tables_match_their_manifest(spark, odd_dir, out):
     manifest = diagnostics.write_diagnostic_tables(spark, odd_dir, out.path).collect()
     assert sorted(row.figure for row in manifest) == [1, 1, 2, 3, 4, 5, 6]
+    current = (out / "figures").latest()
     for row in manifest:
-        stored = (out / "figures" / row.table_name).read().toPandas()
+        stored = spark.read.parquet((current / row.table_name).path).toPandas()
         summed = diagnostics.FIGURE_TABLES[row.table_name][1]
         assert (row.n_rows, row.total) == (len(stored), pytest.approx(stored[summed].sum()))
-    box = (out / "figures" / "target_box").read()
+    box = spark.read.parquet((current / "target_box").path)
     assert_same_rows(box, diagnostics.target_box(spark, odd_dir))
+
+
+def test_a_stopped_diagnostics_run_never_shows_a_mix_of_two_runs(spark, odd_dir, out):
+    def tables_of(run):
+        return {
+            name: partial(table, spark, f"{summed} int", [(run,)])
+            for name, (_, summed) in diagnostics.FIGURE_TABLES.items()
+        }
+
+    def current_runs():
+        paths = ((out.latest() / name).path for name in diagnostics.FIGURE_TABLES)
+        return {spark.read.parquet(path).first()[0] for path in paths}
+
+    diagnostics.write_figure_tables(odd_dir, out, tables_of(1))
+    with pytest.raises(ZeroDivisionError):
+        diagnostics.write_figure_tables(odd_dir, out, tables_of(2) | {"target_box": lambda: 1 / 0})
+    assert current_runs() == {1}
+    diagnostics.write_figure_tables(odd_dir, out, tables_of(3))
+    assert current_runs() == {3}
