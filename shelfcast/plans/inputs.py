@@ -20,12 +20,11 @@ from shelfcast.sources.csv_lines import (
     LINE_KEY,
     QUARANTINE_COLUMNS,
     RECORD_COLUMNS,
-    judge_lines,
-    valid_headers,
+    judge_deliveries,
 )
+from shelfcast.sources.csv_types import infer_types, split_by_header, typed_records
 from shelfcast.sources.tables import read_table, read_tables, table_path
 from shelfcast.storage.folders import Folder
-from shelfcast.storage.scratch import checkpoint
 
 CSV_INPUTS = {
     "train": schema.LABELLED_LISTING,
@@ -47,7 +46,7 @@ ALIGNED_TABLES = (
 
 
 def read_csv_inputs(
-    spark: SparkSession, paths: Mapping[str, str], *, line_breaks: bool = True
+    spark: SparkSession, paths: Mapping[str, str], *, line_breaks: bool | None = None
 ) -> dict[str, DataFrame]:
     """Read the 'train', 'test' and 'template' CSV inputs, each record with its `position`."""
     headers = {**schema.CSV_HEADERS, "template_row_id": "row_id"}
@@ -59,10 +58,14 @@ def read_csv_inputs(
 
 
 def load_csv_inputs(
-    spark: SparkSession, paths: Mapping[str, str], out_dir: str | None = None
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    out_dir: str | None = None,
+    *,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """All records of the three CSV inputs under an `input_name`; their shapes are reported."""
-    inputs = read_csv_inputs(spark, paths)
+    inputs = read_csv_inputs(spark, paths, line_breaks=line_breaks)
     counts = [partial(table_shape, records.drop("position")) for records in inputs.values()]
     shapes = dict(zip(inputs, concurrently(spark, counts), strict=True))
     Folder.for_job(spark, out_dir, "load_csv_inputs").report("input_shapes", shapes)
@@ -71,7 +74,7 @@ def load_csv_inputs(
 
 
 def import_csv_inputs(
-    spark: SparkSession, paths: Mapping[str, str], data_dir: str, *, line_breaks: bool = True
+    spark: SparkSession, paths: Mapping[str, str], data_dir: str, *, line_breaks: bool | None = None
 ) -> None:
     """Turn the three CSV inputs into the tables of a new data folder.
 
@@ -98,7 +101,8 @@ def ingest_csv_deliveries(
     delivered so far, so running the job again adds nothing.
     """
     out = Folder.for_job(spark, out_dir, "ingest_csv_deliveries")
-    judged = _judged_deliveries(spark, data_dir, ["is_record", "split", *schema.LABELLED_LISTING])
+    lines = read_table(spark, data_dir, "csv_lines")
+    judged = judge_deliveries(lines, ["split", *schema.LABELLED_LISTING])
 
     def write_records() -> DataFrame:
         good = judged.where("is_record").selectExpr(*RECORD_COLUMNS)
@@ -115,7 +119,24 @@ def quarantine_csv_lines(
 ) -> DataFrame:
     """The delivered lines that cannot be loaded, each with its reason, stored as `quarantine`."""
     out = Folder.for_job(spark, out_dir, "quarantine_csv_lines")
-    return _write_quarantine(_judged_deliveries(spark, data_dir, []), out)
+    return _write_quarantine(judge_deliveries(read_table(spark, data_dir, "csv_lines")), out)
+
+
+def infer_csv_types(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each delivered file's columns, named by its header and typed by all its records.
+
+    The split `fields` and the `types` are stored, so that `read_inferred` can give any file as a
+    typed table.
+    """
+    out = Folder.for_job(spark, out_dir, "infer_csv_types")
+    lines = spread(read_table(spark, data_dir, "csv_lines"), *LINE_KEY).distinct()
+    fields = (out / "fields").write(split_by_header(lines).sortWithinPartitions(*LINE_KEY))
+    return (out / "types").write(infer_types(fields))
+
+
+def read_inferred(out: Folder, file_name: str) -> DataFrame:
+    """One delivered file's records, with the types that `infer_csv_types` stored in `out`."""
+    return typed_records((out / "fields").read(), (out / "types").read(), file_name)
 
 
 def profile_input_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,14 +166,6 @@ def tagged_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.selectExpr(*schema.ROW_KEY, "position", *schema.LABELLED_LISTING)
 
 
-def _judged_deliveries(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
-    """Each distinct line's verdict and `keep` columns, stored; only bad lines keep their text."""
-    lines = read_table(spark, data_dir, "csv_lines")
-    judged = judge_lines(spread(lines, *LINE_KEY).distinct(), valid_headers(lines))
-    text = "IF(reason IS NULL, NULL, line_text) AS line_text"
-    return checkpoint(judged.selectExpr(*LINE_KEY, "reason", text, *keep))
-
-
 def _write_quarantine(judged: DataFrame, out: Folder) -> DataFrame:
     bad = judged.where("reason IS NOT NULL").selectExpr(*QUARANTINE_COLUMNS)
     return (out / "quarantine").write(bad)

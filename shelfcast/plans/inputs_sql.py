@@ -125,3 +125,28 @@ QUARANTINED_LINES = f"""
 SELECT file_name, line_no, verdict AS reason, line_text
 FROM judged WHERE verdict NOT IN ('record', 'empty', 'valid_header')
 """
+
+INFERRED_COLUMN_TYPES = rf"""
+{WITH_JUDGED_LINES}, sound AS (
+  SELECT * FROM fielded WHERE line_text != '' AND array_to_string(pieces, ',') = line_text
+), header_fields AS (
+  SELECT file_name, line_text AS header, len(u) AS width, unnest(u) AS column_name,
+         generate_subscripts(u, 1) AS place
+  FROM sound WHERE line_no = 0
+), cells AS (
+  SELECT h.file_name, place, column_name, line_no, f[place] AS t,
+         CASE WHEN regexp_full_match(t, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+               AND isfinite(try_cast(t AS DOUBLE)) THEN try_cast(t AS DOUBLE) END AS number,
+         regexp_full_match(t, ' *[+-]?\d+ *') AND try_cast(t AS BIGINT) IS NOT NULL AS is_whole
+  FROM header_fields h LEFT JOIN sound r
+    ON r.file_name = h.file_name AND line_text != header AND len(f) <= width
+)
+SELECT file_name, (place - 1)::INT AS column_index, column_name,
+       CASE WHEN count(t) > count(number) OR count(line_no) = 0 THEN 'string'
+            WHEN bool_and(is_whole) THEN 'bigint' ELSE 'double' END AS inferred_type,
+       count(line_no) AS n_records, count(line_no) - count(t) AS n_missing,
+       count(t) - count(number) AS n_text,
+       CASE WHEN inferred_type != 'string' THEN min(number) END AS min_value,
+       CASE WHEN inferred_type != 'string' THEN max(number) END AS max_value
+FROM cells GROUP BY file_name, place, column_name
+"""

@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shelfcast.functions.parsing import null_if_missing
-from shelfcast.functions.sql import aliased, literal, quoted
+from shelfcast.functions.parsing import is_record, null_if_missing
+from shelfcast.functions.sql import aliased, is_one_of, literal, quoted
 from shelfcast.operators.frames import aggregate
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.ordering import running_total
@@ -24,6 +24,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_FILE = "_metadata.file_path"
 _BLOCK = ("_file", "_block")
 _ZERO_FRACTION = r"^ *([+-]?[0-9]+)\.0* *$"
 
@@ -39,7 +40,7 @@ def read_csv(
     columns: Mapping[str, str],
     headers: Mapping[str, str],
     *,
-    line_breaks: bool = True,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them in name order, with each record's `position` from 0.
 
@@ -47,22 +48,30 @@ def read_csv(
     called otherwise in the file. Further columns are ignored. A missing column, files whose
     headers differ and an unreadable number are errors.
 
-    A file whose fields may hold `line_breaks` cannot be split, so it is read by one task. Turn
-    that off for very large files that have one record per line.
+    Files are split among many tasks, except those with a line break inside a field, where no task
+    could tell where a record begins. A first pass finds them, unless `line_breaks` says for all.
+    Where a file's records end in CR LF, Spark reads a CR LF inside a field as LF.
     """
-    options = {**_DIALECT, "multiLine": line_breaks, "enforceSchema": False}
-    header = spark.read.options(**options).csv(path).columns
+    options = {**_DIALECT, "enforceSchema": False}
+    header = spark.read.options(**options, multiLine=True).csv(path).columns
     fields = {name: headers.get(name, name) for name in columns}
     require_columns(f"the header of {path}", header, fields.values())
-
     as_text = StructType([StructField(name, StringType()) for name in header])
-    records = spark.read.options(**options).schema(as_text).csv(path)
-    texts = records.selectExpr(
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _block",
-        "monotonically_increasing_id() AS _serial",
-        *aliased({name: null_if_missing(quoted(field)) for name, field in fields.items()}),
-    )
+
+    def read(multi_line: bool, files: str = "true") -> DataFrame:
+        records = spark.read.options(**options, multiLine=multi_line).schema(as_text).csv(path)
+        return records.where(files).selectExpr(
+            f"{_FILE} AS _file",
+            "_metadata.file_block_start AS _block",
+            "monotonically_increasing_id() AS _serial",
+            *aliased({name: null_if_missing(quoted(field)) for name, field in fields.items()}),
+        )
+
+    if line_breaks is None and (whole_files := _files_with_line_breaks(spark, path)):
+        is_whole = is_one_of(_FILE, whole_files)
+        texts = read(True, is_whole).union(read(False, f"NOT {is_whole}"))
+    else:
+        texts = read(bool(line_breaks))
     typed = {name: _parse_or_fail(name, kind) for name, kind in columns.items()}
     parsed = null_non_finite(texts.selectExpr(*_BLOCK, "_serial", *aliased(typed)))
     stored = checkpoint(parsed)
@@ -75,6 +84,12 @@ def read_csv(
     return shifts.attach(stored).selectExpr("_serial + _shift AS position", *columns)
 
 
+def _files_with_line_breaks(spark: SparkSession, path: str) -> list[str]:
+    """The files in which some line is not a whole record. Only their names are collected."""
+    broken = spark.read.text(path).where(f"""contains(value, '"') AND NOT {is_record("value")}""")
+    return [file for (file,) in broken.selectExpr(_FILE).distinct().collect()]
+
+
 def _parse_or_fail(name: str, kind: str) -> str:
     if kind == "string":
         return name

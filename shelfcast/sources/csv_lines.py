@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.categorical import translate
 from shelfcast.functions.parsing import is_record, null_if_missing, parse_field, split_record
 from shelfcast.functions.sql import aliased, is_one_of
+from shelfcast.operators.frames import spread
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.splits import IS_TRAIN
 from shelfcast.schema import CSV_HEADERS, LABELLED_LISTING, LISTING, TEST, TRAIN
+from shelfcast.storage.scratch import checkpoint
 
 LINE_KEY = ("file_name", "line_no")
 RECORD_COLUMNS = (*LINE_KEY, "split", *LABELLED_LISTING)
@@ -28,6 +32,13 @@ def valid_headers(lines: DataFrame) -> DataFrame:
     return headers.selectExpr("file_name", f"{split} AS split").distinct()
 
 
+def judge_deliveries(lines: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Each distinct line's verdict and `keep` columns, stored; only bad lines keep their text."""
+    judged = judge_lines(spread(lines, *LINE_KEY).distinct(), valid_headers(lines))
+    text = "IF(reason IS NULL, NULL, line_text) AS line_text"
+    return checkpoint(judged.selectExpr(*LINE_KEY, "is_record", "reason", text, *keep))
+
+
 def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Add to each line its file's `split`, `is_record`, the typed fields and a `reason` if bad.
 

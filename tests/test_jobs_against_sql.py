@@ -24,6 +24,7 @@ from tests.support import assert_same_rows, run_sql
 STATEMENTS = {
     inputs.ingest_csv_deliveries: inputs_sql.DELIVERED_RECORDS,
     inputs.quarantine_csv_lines: inputs_sql.QUARANTINED_LINES,
+    inputs.infer_csv_types: inputs_sql.INFERRED_COLUMN_TYPES,
     inputs.profile_input_columns: inputs_sql.INPUT_COLUMN_PROFILE,
     inputs.check_row_alignment: inputs_sql.ROW_ALIGNMENT,
     inputs.tagged_union: inputs_sql.TAGGED_UNION,
