@@ -11,7 +11,7 @@ from shelfcast.functions.numeric import bin_number
 from shelfcast.functions.sql import all_present, array, as_rows, literal
 from shelfcast.operators.frames import aggregate
 from shelfcast.operators.lookup import Lookup
-from shelfcast.operators.ordering import running_total
+from shelfcast.operators.ordering import number_rows, running_total
 from shelfcast.operators.quantiles import DEFAULT_ACCURACY, exact_quantiles, sketched_quantiles
 from shelfcast.operators.step import Step
 from shelfcast.storage.scratch import checkpoint_counted
@@ -78,6 +78,38 @@ def fit_percentile_rank(rows: DataFrame, column: str, by: Sequence[str], name: s
     return Step({name: f"_{name}"}, (Lookup.of(ranks, keys),))
 
 
+def fit_indexed_percentile_rank(
+    rows: DataFrame, column: str, by: Sequence[str], name: str, fanout: int = 256
+) -> list[Step]:
+    """`fit_percentile_rank` for any value: a new one ranks half a place above those below it.
+
+    Each group's distinct values form a search tree with one lookup per level. No entry holds more
+    than `fanout` values, however large the group. Ranks stop at 1.
+    """
+    keys, node = [*by, column], [*by, "_node"]
+    ties = aggregate(rows.where(all_present(keys)), keys, {"_ties": "count(*)"})
+    placed = number_rows(running_total(ties, "_ties", [column], by), [column], by, "_node")
+
+    def level_above(children: DataFrame, entry: str) -> Lookup:
+        parents = children.selectExpr(*by, f"_node DIV {fanout} AS _node", f"{entry} AS _entry")
+        return Lookup.of_groups(parents, node, {"_entries": "sort_array(collect_list(_entry))"})
+
+    levels = [level_above(placed, f"struct({column} AS low, weight_before, _ties, weight_total)")]
+    while not levels[0].table.where("_node > 0").isEmpty():
+        levels.insert(0, level_above(levels[0].table, "struct(_entries[0].low AS low)"))
+
+    strides = array(str(2**power) for power in reversed(range((fanout - 1).bit_length())))
+    place = f"aggregate({strides}, 0, (n, s) -> IF(get(_entries, n + s).low <= {column}, n + s, n))"
+    below = f"own.weight_before + own._ties * (1 + sign({column} - own.low)) / 2"
+    rank = f"transform(array(_entries[{place}]), own -> ({below} + 0.5D) / own.weight_total)[0]"
+    is_known = all_present([column, "_entries"])
+    return [
+        Step({"_node": "0L"}),
+        *(Step({"_node": f"_node * {fanout} + {place}"}, (level,)) for level in levels[:-1]),
+        Step({name: f"IF({is_known}, least({rank}, 1D), NULL)"}, (levels[-1],)),
+    ]
+
+
 def fit_sketched_percentile_rank(
     rows: DataFrame, column: str, by: Sequence[str], name: str, accuracy: int = DEFAULT_ACCURACY
 ) -> Step:

@@ -25,6 +25,7 @@ from shelfcast.operators.group_features import (
 )
 from shelfcast.operators.one_hot import OneHot
 from shelfcast.operators.ranks import (
+    fit_indexed_percentile_rank,
     fit_percentile_rank,
     fit_quantile_bins,
     fit_sketched_percentile_rank,
@@ -84,6 +85,7 @@ FREQUENCIES = {
     "item_outlet_freq": frequency("list_price", "item_id", "outlet_id"),
 }
 PRICE_SPREAD = {"outlet_price_diversity": dispersion("list_price", "outlet_id")}
+PRICE_RANK = ("list_price", ["outlet_id"], "price_pct_in_outlet")
 ITEM_PRICE_STATISTICS = {
     "item_price_mean": statistic("avg", "list_price", "item_id"),
     "item_price_std": statistic("stddev", "list_price", "item_id"),
@@ -205,19 +207,19 @@ def fit_price_bins(listings: DataFrame, accuracy: int | None = None) -> Step:
 
 def fit_price_rank(listings: DataFrame, accuracy: int | None = None) -> Step:
     """`price_pct_in_outlet`: how dear a listing is for its outlet, from above 0 to 1."""
-    ranking = listings, "list_price", ["outlet_id"], "price_pct_in_outlet"
     if accuracy is None:
-        return fit_percentile_rank(*ranking)
-    return fit_sketched_percentile_rank(*ranking, accuracy)
+        return fit_percentile_rank(listings, *PRICE_RANK)
+    return fit_sketched_percentile_rank(listings, *PRICE_RANK, accuracy)
 
 
 def fit_preparation(
-    listings: DataFrame, settings: FeatureSettings = DEFAULT_FEATURES
+    listings: DataFrame, settings: FeatureSettings = DEFAULT_FEATURES, for_new_rows: bool = False
 ) -> Preparation:
     """Learn all repairs and statistics side by side, each from a scan of just its columns.
 
     Of the repaired columns, only visibility and the fat label feed other statistics. So nothing
     waits for the weight medians, and no cleaned copy of the listings has to be stored.
+    `for_new_rows` also builds the index that ranks prices which the listings do not have.
     """
     folds, accuracy = settings.encoding_folds, settings.sketch_accuracy
     in_sample = MEAN_DEVIATIONS | MEAN_RATIOS | FREQUENCIES | PRICE_SPREAD | ITEM_PRICE_STATISTICS
@@ -235,12 +237,17 @@ def fit_preparation(
         keyed = apply_steps(listings, [FAT_LABELS, keying])
         return keying, TargetTotals.fit(keyed, keys, folds=folds, indexed=True)
 
+    def fit_ranks() -> list[Step]:
+        if for_new_rows and accuracy is None:
+            return fit_indexed_percentile_rank(listings, *PRICE_RANK)
+        return [fit_price_rank(listings, accuracy)]
+
     weights, (keying, totals), ranks, (visibility, statistics), sizes, labels = concurrently(
         listings.sparkSession,
         [
             lambda: fit_weights(listings, accuracy=accuracy),
             fit_encodings,
-            lambda: fit_price_rank(listings, accuracy),
+            fit_ranks,
             fit_statistics,
             lambda: fit_outlet_size(listings),
             lambda: fit_group_features(folds.assignment().apply(listings), held_out, folds),
@@ -251,7 +258,8 @@ def fit_preparation(
     steps = (
         Step.merge([FAT_LABELS, weights, visibility, sizes]),
         keying,
-        Step.merge([ranks, statistics, labels, encodings, one_hot.step()]),
+        *ranks[:-1],
+        Step.merge([ranks[-1], statistics, labels, encodings, one_hot.step()]),
         Step.merge([PRICE_INTERACTIONS, PRICE_TRANSFORMS]),
     )
     return Preparation(apply_steps(spread(listings, "row_id"), steps), steps, one_hot, totals.prior)

@@ -100,6 +100,23 @@ def test_tied_values_share_their_mean_rank(spark):
     assert column(ranked, "y") == [0.25, 0.625, 0.625, 1, None]
 
 
+@pytest.mark.parametrize("fanout", [3, 256])
+def test_a_new_value_is_ranked_between_its_neighbours(spark, fanout):
+    known = {"long": [float(at // 2 * 3 + at % 7 // 6) for at in range(70)], "one": [5.0]}
+    fitted = numbered(spark, "key string, x double", [(k, x) for k in known for x in known[k]])
+    asked = [(key, x) for key in (*known, "new", None) for x in (None, -1e9, *range(110), 1e9)]
+    steps = ranks.fit_indexed_percentile_rank(fitted, "x", ["key"], "y", fanout)
+
+    def rank(key, x):
+        if key not in known or x is None:
+            return None
+        below, ties = sum(own < x for own in known[key]), known[key].count(x)
+        return min(1, (below + (ties + 1) / 2) / len(known[key]))
+
+    ranked = apply_steps(numbered(spark, "key string, x double", asked), steps)
+    assert column(ranked, "y") == [rank(*pair) for pair in asked]
+
+
 @pytest.mark.parametrize(
     ("numbers", "n_bins", "expected"),
     [
