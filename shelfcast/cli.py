@@ -6,12 +6,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.folds import DEFAULT_SEED
-from shelfcast.models.trees import FULL_BUDGET, QUICK_BUDGET, Budget
+from shelfcast.models.trees import Budget
 from shelfcast.operators.target_encoding import DEFAULT_SMOOTHING
 from shelfcast.plans import (
     cleaning,
@@ -23,6 +22,7 @@ from shelfcast.plans import (
     inputs,
     linear_models,
     matrix,
+    new_listings,
     tree_models,
 )
 from shelfcast.session import build_session
@@ -31,7 +31,7 @@ from shelfcast.streaming import deliveries, predictions, preparation
 
 _JOB_MODULES = (
     *(inputs, cleaning, features, encoding, matrix),
-    *(linear_models, tree_models, ensembles, diagnostics, end_to_end),
+    *(linear_models, tree_models, ensembles, diagnostics, end_to_end, new_listings),
     *(deliveries, preparation, predictions),
 )
 
@@ -68,10 +68,9 @@ def _parser() -> argparse.ArgumentParser:
         importing.add_argument(f"--{name}", required=True, help="a CSV file or a folder of them")
     importing.add_argument("--data", required=True, help="the new data folder")
     importing.add_argument(
-        "--no-line-breaks",
-        dest="line_breaks",
-        action="store_false",
-        help="no field holds a line break, so large files can be read in parallel",
+        "--line-breaks",
+        action=argparse.BooleanOptionalAction,
+        help="whether fields hold line breaks; by default one more pass finds out, file by file",
     )
 
     training = commands.add_parser("train", help="go from a data folder to four submissions")
@@ -99,16 +98,12 @@ def _parser() -> argparse.ArgumentParser:
 def _add_common_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="the folder of the input tables")
     parser.add_argument("--out", required=True, help="the output folder; reuse it to continue")
-    parser.add_argument("--full-size", action="store_true", help="train every preset in full")
-    parser.add_argument("--max-trees", type=int, help="cap the trees per model")
-    parser.add_argument("--max-bins", type=int, help="cap the bins per feature")
-    parser.add_argument("--rate-factor", type=float, help="multiply all learning rates")
+    parser.add_argument("--max-trees", type=int, help="rehearse with this many trees per model")
+    parser.add_argument("--rate-factor", type=float, default=1.0, help="multiply learning rates")
 
 
-def _budget(options: argparse.Namespace, default: Budget = QUICK_BUDGET) -> Budget:
-    asked = {field.name: getattr(options, field.name) for field in fields(Budget)}
-    changes = {name: value for name, value in asked.items() if value is not None}
-    return replace(FULL_BUDGET if options.full_size else default, **changes)
+def _budget(options: argparse.Namespace) -> Budget:
+    return Budget(options.max_trees, options.rate_factor)
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
@@ -147,5 +142,5 @@ def _run_job(options: argparse.Namespace) -> None:
     if "out_dir" in parameters:
         arguments["out_dir"] = options.out
     if "budget" in parameters:
-        arguments["budget"] = _budget(options, parameters["budget"].default)
+        arguments["budget"] = _budget(options)
     (Folder(spark, options.out) / "result").write(job(spark, options.data, **arguments)).show()

@@ -40,8 +40,7 @@ def fit_stack(scored: DataFrame, models: Sequence[str], alpha: float = STACK_ALP
     It predicts a row with a fold from the other folds, and any other row from one fit on all.
     """
     data, ridge = TrainingData(scored, Design(tuple(models))), Ridge(alpha)
-    by_fold = {fold: ridge.fit(data, fold).coefficients for fold in ridge.folds(data)}
-    return replace(ridge.fit(data), by_fold=by_fold)
+    return replace(ridge.fit(data), by_fold=ridge.fit_folds(data).by_fold)
 
 
 @dataclass(frozen=True)

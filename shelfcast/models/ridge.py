@@ -90,11 +90,12 @@ class Ridge:
     def fit(self, data: TrainingData, held_out: int | None = None) -> LinearModel:
         return LinearModel(data.design, data.derived(_fold_products).solve(self.alpha, held_out))
 
-    def combine(self, design: Design, models: Mapping[int, LinearModel]) -> LinearModel:
-        by_fold = {fold: model.coefficients for fold, model in models.items()}
+    def fit_folds(self, data: TrainingData) -> LinearModel:
+        """Predicts a row by the fit that left its fold out, or without a fold by their mean."""
+        by_fold = {fold: self.fit(data, fold).coefficients for fold in self.folds(data)}
         fitted = [coefficients for coefficients in by_fold.values() if coefficients]
         mean = tuple(np.mean(fitted, axis=0).tolist()) if fitted else None
-        return LinearModel(design, mean, by_fold)
+        return LinearModel(data.design, mean, by_fold)
 
     def folds(self, data: TrainingData) -> list[int]:
         return sorted(data.derived(_fold_products).by_fold)

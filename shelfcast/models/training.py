@@ -9,6 +9,8 @@ from typing import Any, Protocol, TypeVar
 
 from pyspark.sql import DataFrame
 
+from shelfcast.functions.categorical import dense_flags
+from shelfcast.functions.sql import doubles, literal
 from shelfcast.operators.splits import IS_TEST
 
 T = TypeVar("T")
@@ -33,6 +35,11 @@ class Design:
     def n_features(self) -> int:
         return len(self.numeric) + sum(max(count - 1, 0) for count in self.categorical.values())
 
+    @property
+    def dense_features(self) -> str:
+        """The expression for all features as one array of doubles."""
+        return f"concat({doubles(self.numeric)}, {dense_flags(self.categorical, 'DOUBLE')})"
+
 
 class TrainingData:
     """Rows with `split`, `row_id`, `fold`, `target` and the non-null features of a design.
@@ -72,6 +79,17 @@ class Model(Protocol):
         """What is worth reporting about the fit, as JSON values."""
 
 
+@dataclass(frozen=True)
+class Unfitted:
+    """The model of a fit that had no labelled rows. It predicts null."""
+
+    def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
+        return rows.selectExpr("*", f"{literal(None)} AS {name}")
+
+    def summary(self) -> dict[str, Any]:
+        return {}
+
+
 class Learner(Protocol):
     def folds(self, data: TrainingData) -> list[int]:
         """The folds that have labelled rows, as found while preparing the data for this learner."""
@@ -79,8 +97,5 @@ class Learner(Protocol):
     def fit(self, data: TrainingData, held_out: int | None = None) -> Model:
         """Fit on the labelled rows outside the `held_out` fold."""
 
-    def combine(self, design: Design, models: Mapping[int, Model]) -> Model:
-        """A model that predicts a row by its fold's model, or without a fold by the mean of all."""
-
     def settings(self) -> dict[str, Any]:
         """The learner's settings, as JSON values."""

@@ -9,12 +9,16 @@ from dataclasses import dataclass
 from functools import partial
 from statistics import fmean
 
+from pyspark.sql import Row
+
 from shelfcast.functions.errors import mae
 from shelfcast.functions.folds import DEFAULT_SEED
+from shelfcast.models.ridge import Ridge
 from shelfcast.models.training import Learner, TrainingData
 from shelfcast.models.trees import Booster, depth_for_leaves
-from shelfcast.models.validation import MODELS_IN_FLIGHT, fit_folds
+from shelfcast.models.validation import MODELS_IN_FLIGHT
 from shelfcast.operators.frames import aggregate
+from shelfcast.operators.scoring import regression_scores
 from shelfcast.session import concurrently
 from shelfcast.storage.folders import Folder
 
@@ -41,17 +45,29 @@ class FoldScores:
         return bool(self.maes) and None not in self.maes
 
 
-def score_folds(learners: Sequence[Learner], data: TrainingData) -> list[FoldScores]:
-    """Cross-validate the learners and score them all in one aggregate."""
+def score_folds(learners: Sequence[Ridge], data: TrainingData) -> list[FoldScores]:
+    """Cross-validate the ridges and score them all in one aggregate."""
     rows, errors = data.labelled, {}
     for place, learner in enumerate(learners):
-        rows = fit_folds(learner, data).predict(rows, f"prediction_{place}")
+        rows = learner.fit_folds(data).predict(rows, f"prediction_{place}")
         errors[f"mae_{place}"] = mae("target", f"prediction_{place}")
     found = sorted(aggregate(rows, ["fold"], {"n_rows": "count(*)", **errors}).collect())
     folds, sizes = [row["fold"] for row in found], [row["n_rows"] for row in found]
     return [FoldScores(folds, sizes, [row[error] for row in found]) for error in errors]
 
 
+def score_fold_by_fold(learner: Learner, data: TrainingData) -> FoldScores:
+    """Cross-validate any learner, dropping each fold's model once it is scored."""
+
+    def score(fold: int) -> Row:
+        held_out = data.labelled.where(f"fold = {fold}")
+        return regression_scores(learner.fit(data, fold).predict(held_out)).first()
+
+    folds = learner.folds(data)
+    found = concurrently(data.spark, [partial(score, fold) for fold in folds])
+    return FoldScores(folds, [row["n_rows"] for row in found], [row["mae"] for row in found])
+
+
 def run_trials(learners: Sequence[Learner], data: TrainingData, folder: Folder) -> list[FoldScores]:
     """Score costly learners one by one, keeping each score so that a stopped search continues."""
 
@@ -59,7 +75,7 @@ def run_trials(learners: Sequence[Learner], data: TrainingData, folder: Folder)
         place = folder / f"trial_{number:03d}"
         place.pin_settings(learner.settings())
         scores = (place / "scores").read_or_write_record(
-            lambda: vars(score_folds([learner], data)[0])
+            lambda: vars(score_fold_by_fold(learner, data))
         )
         return FoldScores(**scores)
 

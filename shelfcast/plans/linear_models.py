@@ -12,7 +12,7 @@ from shelfcast.models.ensemble import to_long
 from shelfcast.models.pseudo_labels import refine
 from shelfcast.models.ridge import Ridge
 from shelfcast.models.tuning import best_trial, score_folds
-from shelfcast.models.validation import cross_validate, cross_validate_by_fold, fit_folds
+from shelfcast.models.validation import cross_validate, cross_validate_by_fold
 from shelfcast.operators.frames import small_table
 from shelfcast.operators.scoring import regression_scores
 from shelfcast.operators.splits import tag
@@ -76,7 +76,7 @@ def ridge_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, hold_out in (("in_sample", False), ("held_out", True)):
         preparation = fit_preparation(listings, FeatureSettings(hold_out_labels=hold_out))
         data = ModelMatrix.of(preparation).checkpointed().in_folds()
-        errors = regression_scores(fit_folds(BASELINE, data).predict(data.labelled))
+        errors = regression_scores(BASELINE.fit_folds(data).predict(data.labelled))
         scores.append(errors.selectExpr(f"{literal(name)} AS label_statistics", "*"))
     return reduce(DataFrame.union, scores)
 
@@ -145,7 +145,7 @@ def save_ridge_model(
     listings: DataFrame, folder: Folder, settings: FeatureSettings = DEFAULT_FEATURES
 ) -> None:
     """Fit the preparation and the baseline, and save all that scoring raw rows needs."""
-    preparation = fit_preparation(listings, settings)
+    preparation = fit_preparation(listings, settings, for_new_rows=True)
     matrix = ModelMatrix.of(preparation).checkpointed()
     model = BASELINE.fit(matrix.in_folds())
     save_steps([*preparation.steps, matrix.gap_filling(), *model.steps()], folder)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.functions.categorical import dense_flags
 from shelfcast.functions.folds import DEFAULT_SEED
-from shelfcast.functions.sql import array
 from shelfcast.models.training import Design, TrainingData
 from shelfcast.operators.frames import small_table
 from shelfcast.operators.imputation import fill_constants
@@ -57,9 +56,15 @@ class ModelMatrix:
         cls, folder: Folder, data_dir: str, settings: FeatureSettings = DEFAULT_FEATURES
     ) -> ModelMatrix:
         """The matrix kept in `folder`; the data is read only if no earlier run has finished it."""
+        return cls.read_or_fit(
+            folder, lambda: fit_preparation(read_listings(folder.spark, data_dir), settings)
+        )
+
+    @classmethod
+    def read_or_fit(cls, folder: Folder, prepare: Callable[[], Preparation]) -> ModelMatrix:
         table, layout = folder / "features", folder / "layout"
         if not layout.is_written():
-            built = cls.of(fit_preparation(read_listings(folder.spark, data_dir), settings))
+            built = cls.of(prepare())
             stored = replace(built, features=table.write(built.features))
             layout.write_record({"levels": built.design.categorical, "mean": built.mean_target})
             return stored
@@ -77,8 +82,7 @@ class ModelMatrix:
 
     def dense(self) -> DataFrame:
         """The rows with one `features` array: the numeric features, then one entry per flag."""
-        flags = dense_flags(self.design.categorical, "DOUBLE")
-        features = f"concat({array(self.design.numeric)}, {flags}) AS features"
+        features = f"{self.design.dense_features} AS features"
         return self.gap_filling().apply(self.features).selectExpr(*ROW_KEY, "target", features)
 
     def in_folds(self, n_folds: int = MODEL_FOLDS, seed: int = DEFAULT_SEED) -> TrainingData:

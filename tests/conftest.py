@@ -1,12 +1,14 @@
+import itertools
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from shelfcast.session import BROADCAST_BYTES, SORT_ROWS
 from shelfcast.storage.folders import Folder
 from tests.odd_tables import odd_tables
-from tests.support import session_settings, write_tables
+from tests.support import fold_of, session_settings, write_tables
 
 QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
@@ -34,9 +36,27 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The supplied tables; TEST_SCALE picks another of their folders than the smallest."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def two_fold_dir(data_dir, tmp_path_factory):
+    """The supplied listings under row_ids that fall in two of the ten folds, to save on fits."""
+    names = ("train_rows", "test_rows", "submission_template", "csv_lines")
+    tables = {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in names}
+    keys = (key for key in itertools.count() if fold_of(key, 10) < 2)
+    tables["train_rows"] = [{**row, "row_id": next(keys)} for row in tables["train_rows"]]
+    return write_tables(tmp_path_factory.mktemp("two_folds"), **tables)
+
+
+@pytest.fixture(params=["two_fold_dir", pytest.param("data_dir", marks=pytest.mark.slow)])
+def folds_dir(request):
+    """Listings for the jobs that train many models: in two folds, and if asked for in all ten."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())

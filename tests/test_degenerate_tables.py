@@ -2,7 +2,16 @@
 
 import pytest
 
-from shelfcast.plans import cleaning, diagnostics, encoding, ensembles, features, linear_models
+from shelfcast.plans import (
+    cleaning,
+    diagnostics,
+    encoding,
+    ensembles,
+    features,
+    linear_models,
+    new_listings,
+    tree_models,
+)
 from shelfcast.schema import IMPORTED_MODELS, TABLES
 from shelfcast.streaming import predictions
 from tests.support import assert_same_rows, run_sql, write_tables
@@ -44,6 +53,7 @@ ROW_COUNTS = {
     linear_models.resume_cross_validation: (0, 1, 8),
     linear_models.saved_model_scoring: (0, 1, 1),
     linear_models.pseudo_label_ridge: (0, 0, 0),
+    new_listings.new_listing_features: (0, 0, 0),
     ensembles.stack_ridge: (0, 0, 8),
     ensembles.simple_average: (0, 0, 8),
     ensembles.leaderboard: (13, 13, 13),
@@ -70,3 +80,17 @@ def test_against_sql(spark, degenerate_dir, job):
 def test_fitted_jobs_finish(spark, degenerate_dir, job, request):
     case = list(CASES).index(request.node.callspec.params["degenerate_dir"])
     assert len(job(spark, degenerate_dir).collect()) == ROW_COUNTS[job][case]
+
+
+@pytest.mark.parametrize(
+    ("job", "case", "n_rows"),
+    [
+        (tree_models.histogram_boosting_oof, "no_rows", 0),
+        (tree_models.early_stopping_curve, "no_rows", 0),
+        (tree_models.tune_and_train_booster, "only_nulls", 1),
+        (tree_models.train_full_size_booster, "only_nulls", 1),
+    ],
+)
+def test_trees_without_labels_predict_null(spark, tmp_path, job, case, n_rows):
+    data_dir = write_tables(tmp_path, **{name: CASES[case].get(name, []) for name in TABLES})
+    assert [row.prediction for row in job(spark, data_dir).collect()] == [None] * n_rows

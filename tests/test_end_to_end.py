@@ -1,17 +1,25 @@
 """The whole job, its restart and the command line."""
 
+import inspect
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast import cli
 from shelfcast.models.ridge import Ridge
-from shelfcast.models.trees import Budget
-from shelfcast.plans.end_to_end import train_and_submit
+from shelfcast.models.trees import FULL_BUDGET, Budget
+from shelfcast.plans.end_to_end import backtest_submissions, train_and_submit
 from tests import brute_force
-from tests.brute_force import by_row, mean_absolute_error, rank_correlation
-from tests.support import files_under, read_submission
+from tests.brute_force import (
+    assert_close,
+    by_row,
+    mean_absolute_error,
+    median_error,
+    rank_correlation,
+)
+from tests.support import FIVE_TREES, files_under, fold_of, read_submission, write_tables
 
 SUBMITTED = {
     "blend": "blended",
@@ -31,7 +39,7 @@ def assert_submitted(result, out):
     for name, column in SUBMITTED.items():
         predictions = result[column]["test"]
         assert np.isfinite(predictions).all()
-        assert read_submission(out / "submissions" / name) == list(predictions.items())
+        assert read_submission(out, name) == list(predictions.items())
     assert result.loc["train"][["pseudo_r1", "pseudo_r2"]].isna().all(axis=None)
     assert mean_absolute_error(result, "blended") <= 1.0001 * mean_absolute_error(result, "stacked")
 
@@ -65,16 +73,42 @@ def test_a_stopped_run_keeps_its_finished_stages(spark, odd_dir, out):
         run(Ridge(500.0), seed=6)
 
 
-@pytest.mark.slow
-def test_the_standard_run_beats_the_ridge_baseline(spark, data_dir, out):
-    cli.main(["train", "--data", data_dir, "--out", out.path])
-    result = by_row(train_and_submit(spark, data_dir, out.path))
+def test_the_standard_models_beat_the_ridge_baseline(spark, folds_dir, out):
+    cli.main(["train", "--data", folds_dir, "--out", out.path, "--max-trees=5", "--rate-factor=6"])
+    result = by_row(train_and_submit(spark, folds_dir, out.path, budget=FIVE_TREES))
     assert_submitted(result, out)
-    baseline = brute_force.ridge_predictions(data_dir)
+    baseline = brute_force.ridge_predictions(folds_dir)
     assert list(result.index) == list(baseline.index)
     assert mean_absolute_error(result, "blended") <= 1.0001 * mean_absolute_error(baseline)
     for column in SUBMITTED.values():
         assert rank_correlation(result[column]["test"], baseline["prediction"]["test"]) >= 0.85
+    assert out.read_report("changed_pseudo_label_settings")["pseudo_s42"]["max_rounds"]["used"] == 5
+
+
+def test_a_backtest_chooses_by_labels_that_the_job_never_saw(spark, two_fold_dir, tmp_path, out):
+    rows = pq.read_table(f"{two_fold_dir}/train_rows.parquet").to_pylist()
+    hidden = {row["row_id"]: row for row in rows if fold_of(row["row_id"], 5, seed=123) == 0}
+    shown = [row for row in rows if row["row_id"] not in hidden]
+    blind_dir = write_tables(tmp_path / "blind", train_rows=shown, test_rows=list(hidden.values()))
+
+    result = by_row(backtest_submissions(spark, two_fold_dir, out.path, FIVE_TREES))
+    assert_close(result["ridge_a5"], brute_force.ridge_predictions(blind_dir)["prediction"]["test"])
+    targets = np.array([hidden[key]["target"] for key in result.index], float)
+    np.testing.assert_array_equal(result["target"], targets)
+    errors = {name: mean_absolute_error(result, name) for name in SUBMITTED.values()}
+    assert out.read_report("hidden_errors") == pytest.approx(errors)
+    assert set(result["chosen"]) == {min(errors, key=errors.get)}
+    np.testing.assert_allclose(result["chosen_mae"], min(errors.values()))
+    for name, error in errors.items():
+        assert error <= 0.8 * median_error(result)
+        assert rank_correlation(result[name], result["ridge_a5"]) >= 0.85
+
+
+def test_jobs_train_the_presets_unless_told_otherwise():
+    signatures = [inspect.signature(job).parameters for job in cli.jobs().values()]
+    assert {own["budget"].default for own in signatures if "budget" in own} == {FULL_BUDGET}
+    options = cli._parser().parse_args(["train", "--data", "in", "--out", "out"])
+    assert cli._budget(options) == FULL_BUDGET
 
 
 def test_command_line_lists_and_runs_jobs(spark, odd_dir, out, capsys):

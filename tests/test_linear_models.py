@@ -10,7 +10,7 @@ from shelfcast.models.mllib import Regressor
 from shelfcast.models.ridge import Ridge
 from shelfcast.models.training import Design, TrainingData
 from shelfcast.models.tuning import FoldScores, best_trial
-from shelfcast.models.validation import cross_validate
+from shelfcast.models.validation import cross_validate, cross_validate_by_fold
 from shelfcast.plans import encoding_sql, ensembles_sql, linear_models, matrix_sql
 from shelfcast.sources.tables import read_table
 from tests import brute_force
@@ -44,12 +44,12 @@ def test_a_single_fold_leaves_nothing_to_fit_on(spark):
     assert [row["p"] for row in cross_validate({"p": Ridge()}, data).collect()] == [None] * 3
 
 
-def test_any_mllib_regressor_can_be_cross_validated(spark):
+def test_any_mllib_regressor_can_be_cross_validated(spark, out):
     points = [("train", x % 3, float(x), x * 0.5 + x % 2) for x in range(30)]
-    learners = {"ours": Ridge(0.0), "mllib": Regressor(LinearRegression(solver="normal"))}
     data = line_data(spark, [*points, ("test", None, 4.5, None)])
-    predictions = by_row(cross_validate(learners, data))
-    assert_close(predictions["mllib"], predictions["ours"])
+    mllib = cross_validate_by_fold(Regressor(LinearRegression(solver="normal")), data, out)
+    ours = cross_validate({"prediction": Ridge(0.0)}, data)
+    assert_close(by_row(mllib)["prediction"], by_row(ours)["prediction"])
 
 
 def test_trials_are_compared_by_the_unweighted_fold_mean():

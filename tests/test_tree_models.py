@@ -2,25 +2,26 @@
 
 import random
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
-from shelfcast.models import presets
+from shelfcast.models import mllib, presets
 from shelfcast.models.ridge import Ridge
 from shelfcast.models.training import Design, TrainingData
 from shelfcast.models.trees import (
     FULL_BUDGET,
-    QUICK_BUDGET,
     Booster,
+    Budget,
     Forest,
     depth_for_leaves,
     stopping_rounds,
 )
 from shelfcast.models.tuning import draw_booster_trials, run_trials
-from shelfcast.models.validation import cross_validate, cross_validate_stored
+from shelfcast.models.validation import cross_validate_by_fold, cross_validate_stored
 from shelfcast.plans import tree_models
+from shelfcast.plans.matrix import ModelMatrix
 from tests import brute_force
 from tests.brute_force import (
     assert_close,
@@ -29,7 +30,7 @@ from tests.brute_force import (
     median_error,
     rank_correlation,
 )
-from tests.support import files_under, numbered
+from tests.support import FIVE_TREES, files_under, numbered, session_settings
 
 SMALL_BOOSTER = Booster(max_rounds=3, learning_rate=0.3, max_depth=3, row_share=0.8)
 SMALL_FOREST = Forest(n_trees=3, max_depth=4, feature_share=0.7)
@@ -75,14 +76,13 @@ def test_presets_and_budget():
     zoo = presets.model_zoo()
     assert len(zoo) == 24
     assert presets.within(zoo, FULL_BUDGET) == zoo
-    changes = presets.budget_changes(zoo, QUICK_BUDGET)
+    changes = presets.budget_changes(zoo, FIVE_TREES)
     assert changes["ridge_a5"] == {}
-    assert changes["forest"] == {
-        "n_trees": {"default": 600, "used": 5},
-        "max_bins": {"default": 255, "used": 32},
-    }
-    assert set(changes["hist"]) == {"max_rounds", "learning_rate", "max_bins"}
-    assert [depth_for_leaves(leaves) for leaves in (31, 63, 100, 127, 255)] == [5, 6, 6, 7, 8]
+    assert changes["forest"] == {"n_trees": {"default": 600, "used": 5}}
+    assert set(changes["hist"]) == {"max_rounds", "learning_rate"}
+    assert [depth_for_leaves(leaves) for leaves in (31, 63, 100, 127, 255)] == [5, 6, 7, 7, 8]
+    with pytest.raises(ValueError, match="learning rate"):
+        presets.within(zoo, Budget(rate_factor=40.0))
 
 
 def test_trials_are_repeatable_distinct_and_in_range():
@@ -96,9 +96,9 @@ def test_trials_are_repeatable_distinct_and_in_range():
 
 
 @pytest.mark.parametrize("learner", [SMALL_BOOSTER, SMALL_FOREST], ids=["booster", "forest"])
-def test_rows_get_their_own_fold_fit_and_test_rows_the_mean(spark, learner):
+def test_rows_get_their_own_fold_fit_and_test_rows_the_mean(spark, learner, out):
     data = small_data(spark)
-    combined = by_row(cross_validate({"prediction": learner}, data))
+    combined = by_row(cross_validate_by_fold(learner, data, out))
     fits = [by_row(learner.fit(data, fold).predict(data.to_predict)) for fold in range(3)]
     expected = sum(fit["prediction"] for fit in fits) / 3
     for fold, fit in enumerate(fits):
@@ -116,6 +116,30 @@ def test_a_fit_never_sees_its_held_out_labels(spark):
     assert_close(same["prediction"], honest["prediction"])
 
 
+def test_a_sampling_fit_is_the_same_on_any_number_of_cores(spark, monkeypatch):
+    monkeypatch.setattr(mllib, "_MIN_PARTITION_ROWS", 60)
+    results = []
+    for cores in (1, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": cores}):
+            data = small_data(spark)
+            results.append(by_row(SMALL_BOOSTER.fit(data).predict(data.rows))["prediction"])
+            assert data.derived(mllib.LabelledVectors.of).table.rdd.getNumPartitions() == 5
+    assert_close(*results, 1e-12)
+
+
+def test_trees_get_the_whole_model_matrix_and_all_bins(spark, odd_dir):
+    data = ModelMatrix.build(spark, odd_dir).in_folds()
+    train, _ = brute_force.matrix_rows(odd_dir)
+    stored = data.derived(mllib.LabelledVectors.of).outside(None).collect()
+    np.testing.assert_allclose(
+        [vector.toArray() for vector, _ in stored], brute_force.features_of(train), atol=1e-9
+    )
+    for preset in (presets.forest(), presets.histogram_booster()):
+        fitted = preset.within(FIVE_TREES).fit(data).transformer
+        assert (fitted.numFeatures, fitted.getMaxBins()) == (len(train["features"].iloc[0]), 255)
+
+
 def test_boosting_does_not_depend_on_the_unit_of_the_target(spark):
     results = []
     for unit in (1.0, 1024.0):
@@ -133,9 +157,9 @@ def test_a_column_with_very_many_levels_is_used_through_its_flags(spark):
 def test_early_stop_keeps_the_best_round_and_spares_the_rest(spark):
     booster = replace(SMALL_BOOSTER, max_rounds=3000, learning_rate=1.0, max_depth=2, patience=2)
     data = small_data(spark)
-    fit = booster.fit_with_early_stop(data, held_out=0)
-    kept = by_row(fit.model.predict(data.labelled.where("fold = 0")))
-    assert len(fit.errors) == fit.model.n_trees + 2
+    fit = booster.fit(data, held_out=0)
+    kept = by_row(fit.predict(data.labelled.where("fold = 0")))
+    assert len(fit.errors) == fit.n_trees + 2
     assert mean_absolute_error(kept) == pytest.approx(min(fit.errors))
 
 
@@ -155,25 +179,27 @@ def test_stored_models_and_trials_are_not_trained_again(spark, out):
 
 
 def test_histogram_boosting(spark, data_dir, out):
-    assert_accurate(tree_models.histogram_boosting_oof(spark, data_dir, out.path), data_dir)
+    predictions = tree_models.histogram_boosting_oof(spark, data_dir, out.path, FIVE_TREES)
+    assert_accurate(predictions, data_dir)
     [scores] = (out / "model_scores").read().collect()
     assert scores.rounds_used == [5] * 10
     assert out.read_report("changed_settings")["hist"]["max_rounds"] == {"default": 1000, "used": 5}
 
 
 def test_early_stopping_curve(spark, data_dir):
-    curve = tree_models.early_stopping_curve(spark, data_dir).toPandas()
+    curve = tree_models.early_stopping_curve(spark, data_dir, Budget(20, 4.0), 3).toPandas()
     [best] = curve[curve["is_best"]].itertuples()
     assert list(curve["round_no"]) == list(range(1, len(curve) + 1))
     assert best.Index == curve["valid_mae"].idxmin()
     assert len(curve) == min(best.max_rounds, best.round_no + best.patience)
     assert best.kept_mae == pytest.approx(best.valid_mae, rel=1e-12)
+    assert curve["valid_mae"][::4].is_monotonic_decreasing and best.round_no > 15
     rows = brute_force.ridge_predictions(data_dir)
     assert best.kept_mae <= 0.8 * median_error(rows[rows["fold"] == 0])
 
 
 def test_pseudo_labelling(spark, data_dir):
-    refined = by_row(tree_models.pseudo_label_boosted(spark, data_dir))
+    refined = by_row(tree_models.pseudo_label_boosted(spark, data_dir, budget=FIVE_TREES))
     for labels, number in (("base", 1), ("pseudo_r1", 2)):
         fitted = refined[f"model_r{number}"]
         assert_close(refined[f"pseudo_r{number}"], 0.9 * refined[labels] + 0.1 * fitted, 1e-12)
@@ -181,36 +207,21 @@ def test_pseudo_labelling(spark, data_dir):
         assert rank_correlation(fitted, refined[labels]) >= 0.8
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        tree_models.random_forest_oof,
-        tree_models.subsampled_boosting_oof,
-        tree_models.leaf_budget_boosting_oof,
-        tree_models.depth_sweep_boosting_oof,
-        pytest.param(partial(tree_models.tune_and_train_booster, n_trials=3), id="tuned"),
-        pytest.param(tree_models.train_model_zoo, marks=pytest.mark.slow),
-    ],
-)
-def test_a_single_tree_learns_from_odd_rows(spark, odd_dir, job):
-    predictions = job(spark, odd_dir, budget=replace(QUICK_BUDGET, max_trees=1)).toPandas()
-    setting = predictions.columns[0]
-    models = [(None, predictions)] if setting == "split" else predictions.groupby(setting)
-    for model in (by_row(rows) for _, rows in models):
-        assert list(model.index) == list(brute_force.ridge_predictions(odd_dir).index)
-        assert np.isfinite(model["prediction"]).all()
-        assert mean_absolute_error(model) < 0.8 * median_error(model)
-
-
-@pytest.mark.slow
-def test_forest(spark, data_dir):
-    predictions = tree_models.random_forest_oof(spark, data_dir).toPandas()
-    assert_accurate(predictions, data_dir)
+def test_trees_learn_from_odd_rows(spark, odd_dir):
+    model = by_row(tree_models.random_forest_oof(spark, odd_dir, budget=FIVE_TREES))
+    assert list(model.index) == list(brute_force.ridge_predictions(odd_dir).index)
+    assert model["prediction"].between(model["target"].min(), model["target"].max()).all()
+    assert mean_absolute_error(model) < 0.7 * median_error(model)
+
+
+def test_forest(spark, folds_dir):
+    predictions = tree_models.random_forest_oof(spark, folds_dir, budget=FIVE_TREES).toPandas()
+    assert_accurate(predictions, folds_dir)
     targets = predictions["target"]
     assert predictions["prediction"].between(targets.min(), targets.max()).all()
+    assert set(predictions["n_trees"]) == {5}
 
 
-@pytest.mark.slow
 @pytest.mark.parametrize(
     ("job", "setting", "values"),
     [
@@ -219,22 +230,42 @@ def test_forest(spark, data_dir):
         (tree_models.depth_sweep_boosting_oof, "max_depth", {4, 5, 6, 7}),
         (tree_models.train_model_zoo, "model_name", set(presets.model_zoo())),
     ],
+    ids=["seeds", "leaves", "depths", "zoo"],
 )
-def test_every_configuration_is_accurate(spark, data_dir, job, setting, values):
-    predictions = job(spark, data_dir).toPandas()
+def test_every_configuration_is_accurate(spark, folds_dir, job, setting, values):
+    predictions = job(spark, folds_dir, budget=FIVE_TREES).toPandas()
     assert set(predictions[setting]) == values
     for _, of_one_model in predictions.groupby(setting):
-        assert_accurate(of_one_model, data_dir)
+        assert_accurate(of_one_model, folds_dir)
 
 
-@pytest.mark.slow
-def test_tuning(spark, data_dir, out):
-    predictions = tree_models.tune_and_train_booster(spark, data_dir, out.path).toPandas()
-    trials = tree_models.search_booster_settings(spark, data_dir, out.path).toPandas()
-    assert sorted(trials["trial"]) == list(range(40))
+def test_tuning(spark, folds_dir, out):
+    arguments = spark, folds_dir, out.path, FIVE_TREES
+    predictions = tree_models.tune_and_train_booster(*arguments).toPandas()
+    trials = tree_models.search_booster_settings(*arguments).toPandas()
+    assert sorted(trials["trial"]) == list(range(40)) and trials.columns[-1] == "is_best"
     np.testing.assert_allclose(trials["cv_mae"], np.stack(trials["fold_maes"]).mean(axis=1))
     [best] = trials[trials["is_best"]].itertuples()
     assert best.cv_mae == trials["cv_mae"].min()
     assert set(zip(predictions["trial"], predictions["cv_mae"])) == {(best.trial, best.cv_mae)}
-    assert_accurate(predictions, data_dir)
+    assert_accurate(predictions, folds_dir)
     assert mean_absolute_error(predictions) == pytest.approx(best.cv_mae, rel=0.1)
+
+    changes = out.read_report("changed_trial_settings")
+    for trial in (out / "trials").read().collect():
+        assert trial.trained_depth == trial.max_depth or 2**trial.trained_depth >= trial.max_leaves
+        rates = {"default": trial.learning_rate, "used": trial.learning_rate * 6}
+        assert changes[f"trial_{trial.trial}"]["learning_rate"] == rates
+
+
+def test_the_main_booster_traces_its_rounds(spark, two_fold_dir, out):
+    result = tree_models.train_full_size_booster(spark, two_fold_dir, out.path, Budget(25, 3.0))
+    assert_accurate(result, two_fold_dir)
+    rows, curves = by_row(result), (out / "error_curves").read().toPandas()
+    assert mean_absolute_error(rows) <= 0.99 * mean_absolute_error(rows, "first_prediction")
+    assert rows.loc["test"].drop(columns="prediction").isna().all(axis=None)
+    for fold, own in rows.groupby("fold"):
+        curve = curves[curves["fold"] == fold].set_index("round_no")["valid_mae"]
+        assert set(zip(own["best_round"], own["rounds_run"])) == {(curve.idxmin(), 25)}
+        assert mean_absolute_error(own) == pytest.approx(curve.min())
+        assert mean_absolute_error(own, "first_prediction") == pytest.approx(curve[1])
