@@ -26,7 +26,7 @@ _ROUNDING_SLACK = 1e-9
 
 @dataclass(frozen=True)
 class CoverTree:
-    """Points in tree order. Per node: its range of points, its range of children, centre, radius."""
+    """Points in tree order. Per node: its ranges of points and children, centre and radius."""
 
     ids: np.ndarray
     points: np.ndarray
@@ -117,7 +117,8 @@ class DualTreeSearch:
     def _bounds(self, groups: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         own, other = self.queries.centres[groups], self.data.centres[nodes]
         own_norms, other_norms = np.linalg.norm(own, axis=1), np.linalg.norm(other, axis=1)
-        most = np.outer(own_norms + self.queries.radii[groups], other_norms + self.data.radii[nodes])
+        own_radii, other_radii = self.queries.radii[groups], self.data.radii[nodes]
+        most = np.outer(own_norms + own_radii, other_norms + other_radii)
         return own @ other.T + most * (1 + _ROUNDING_SLACK) - np.outer(own_norms, other_norms)
 
     def _score(self, rows: np.ndarray, columns: np.ndarray) -> None:

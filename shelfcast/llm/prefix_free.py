@@ -55,9 +55,9 @@ def corpus_order(texts: Sequence[bytes], min_length: int = 1) -> np.ndarray:
     """
     joined, left = b"".join(texts), _left_in_sequence([len(text) for text in texts])
     hashes = rolling_hashes(np.frombuffer(joined, np.uint8), _TRIGGER_BYTES)
-    is_trigger = (hashes < _HASH_RANGE // _MEAN_PHRASE_BYTES) & (left[: len(hashes)] >= _TRIGGER_BYTES)
+    in_one_text = left[: len(hashes)] >= _TRIGGER_BYTES
     opens_phrase = np.diff(left, prepend=0) >= 0
-    opens_phrase[: len(hashes)] |= is_trigger
+    opens_phrase[: len(hashes)] |= in_one_text & (hashes < _HASH_RANGE // _MEAN_PHRASE_BYTES)
     starts = np.flatnonzero(opens_phrase)
     steps = np.diff(starts, append=len(joined))
     closes_text = steps == left[starts]
@@ -79,7 +79,7 @@ def corpus_order(texts: Sequence[bytes], min_length: int = 1) -> np.ndarray:
 
 
 def unique_starts(texts: Sequence[bytes], length: int) -> np.ndarray:
-    """Per place in the joined texts, whether a string of `length` bytes starts there and only there.
+    """Per place in the joined texts, whether a string of `length` bytes starts there alone.
 
     Equal strings are neighbours in corpus order, where they are compared byte by byte.
     """

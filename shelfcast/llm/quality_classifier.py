@@ -110,7 +110,7 @@ class ByteNetwork:
 
 @dataclass(frozen=True)
 class QualityLearner:
-    """Trains the network with Adam on a sample of at most `max_rows` texts and `max_bytes` bytes."""
+    """Trains with Adam on a sample of at most `max_rows` texts and `max_bytes` bytes."""
 
     architecture: Architecture = Architecture()
     steps: int = 400
@@ -124,7 +124,8 @@ class QualityLearner:
         """Learn from `training_sample`. Without any labelled text, every score is 0.5."""
         sample = checkpoint(training_sample(docs, labels, self.max_rows, self.seed))
         sizes = sample.selectExpr("doc_id", "draw", "octet_length(text) AS size")
-        in_order = running_total(sizes.where(f"size <= {self.max_bytes}"), "size", ["draw", "doc_id"])
+        possible = sizes.where(f"size <= {self.max_bytes}")
+        in_order = running_total(possible, "size", ["draw", "doc_id"])
         fitting = in_order.where(f"weight_before + size <= {self.max_bytes}").select("doc_id")
         rows = sample.join(fitting.hint("broadcast"), "doc_id").toArrow().sort_by("doc_id")
         return self.learn(rows["text"].to_pylist(), rows["label"].to_pylist())

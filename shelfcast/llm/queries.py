@@ -54,7 +54,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"array_join({spans}, ',')"
 
     def counted(field: str, value: str) -> str:
-        return f"CAST(size(filter(findings, own -> own.{field} = '{value}')) AS BIGINT) AS n_{value}"
+        matching = f"filter(findings, own -> own.{field} = {literal(value)})"
+        return f"CAST(size({matching}) AS BIGINT) AS n_{value}"
 
     base = f"filter(findings, found -> {is_one_of('found.kind', BASE_SECRET_KINDS)})"
     verdicts = (secret_scan.LIVE, secret_scan.WEAK, secret_scan.SHARED, secret_scan.EXAMPLE)

@@ -74,9 +74,8 @@ class NearDuplicates:
     def keep_one_per_group(self) -> DataFrame:
         """The row with the least id of each group, unchanged; just one, if several rows tie."""
         leads = "doc_id <=> component_id"
-        by_id = aggregate(
-            self._labelled(self.prints), ["doc_id"], {"n_rows": "count(*)", "leads": f"any({leads})"}
-        )
+        totals = {"n_rows": "count(*)", "leads": f"any({leads})"}
+        by_id = aggregate(self._labelled(self.prints), ["doc_id"], totals)
         # Most ids belong to one row that stays. Only the others are looked up.
         exceptions = checkpoint(by_id.where("doc_id IS NULL OR n_rows > 1 OR NOT leads"))
         rows = enclose(self.docs, {"doc_id": "CAST(doc_id AS BIGINT)"})
@@ -102,17 +101,15 @@ def find_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Near
     """Group the documents that are linked, directly or through others.
 
     Words are lower-cased in A-Z and shingled with repeats; a text shorter than a shingle is one.
-    A null or wordless text has fingerprint 0 and links like any other. An empty table has no groups.
+    A null or wordless text has fingerprint 0 and links like any other. No rows give no groups.
     """
     prints = checkpoint(docs.select(F.expr(DOC_ID), settings.fingerprint(TEXT_BYTES)))
     points, n_points = checkpoint_counted(
         aggregate(prints, ["fingerprint"], {"first_id": "min(doc_id)", "n_rows": "count(*)"})
     )
     roots = connected_components(_links(points, n_points, settings, spanning=True))
-    members = checkpoint(
-        points.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .withColumn("root", F.coalesce("root", "fingerprint"))
-    )
+    rooted = points.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    members = checkpoint(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     totals = {"component_id": "min(first_id)", "group_rows": "sum(n_rows)"}
     groups = Lookup.of(aggregate(members, ["root"], totals).where("group_rows > 1"), ["root"])
     shared = groups.attach(members).where("group_rows > 1")

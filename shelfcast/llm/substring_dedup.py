@@ -41,7 +41,7 @@ _PIECES_PER_BATCH = 256
 
 @dataclass(frozen=True)
 class Repeats:
-    """Strings of `length` bytes count as repeats. One task sorts about `shard_phrases` at a time."""
+    """Strings of `length` bytes count as repeats. A task sorts about `shard_phrases` at once."""
 
     length: int = 400
     shard_phrases: int = 1_000

@@ -94,8 +94,8 @@ class Ftrl:
         rng = np.random.default_rng(self.seed)
         for _ in range(self.epochs):
             for row in rng.permutation(len(examples)):
-                buckets = examples[row]
-                values, own_sums, own_roots = self.grams.values(buckets), sums[buckets], roots[buckets]
+                buckets, values = examples[row], self.grams.values(examples[row])
+                own_sums, own_roots = sums[buckets], roots[buckets]
                 weights = self._weights(own_sums, own_roots)
                 gradient = (sigmoid((weights * values).sum()) - labels[row]) * values
                 grown = np.sqrt(own_roots**2 + gradient**2)

@@ -86,8 +86,8 @@ def _judge(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         ["address", "day"],
         {"n_active": "count(*)", "decided_by": "max(entry)"},
     )
-    named = keyed.selectExpr("_row", "address", "day", "nullif(array_join(labels, '.'), '') AS host")
-    return verdicts.attach(named).selectExpr(
+    host = "nullif(array_join(labels, '.'), '') AS host"
+    return verdicts.attach(keyed.selectExpr("_row", "address", "day", host)).selectExpr(
         "_row",
         "host",
         "decided_by.blocks IS TRUE AS blocked",

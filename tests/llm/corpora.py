@@ -73,4 +73,5 @@ def run_sql(data_dir, statement, name):
 
 def assert_native(rows):
     plan = physical_plan(rows)
-    assert not any(node in plan for node in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
+    for node in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"):
+        assert node not in plan

@@ -24,7 +24,7 @@ def water_fill(sizes):
         free = {source: weight for source, weight in weights.items() if source not in capped}
         left = sum(sizes.values()) - sum(capped.values())
         targets = {source: Fraction(left * own, sum(free.values())) for source, own in free.items()}
-        above = {source: 3 * sizes[source] for source in free if targets[source] > 3 * sizes[source]}
+        above = {own: 3 * sizes[own] for own in free if targets[own] > 3 * sizes[own]}
         if not above:
             return targets | capped
         capped |= above

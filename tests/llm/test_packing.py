@@ -20,7 +20,7 @@ from shelfcast.llm.packing import (
 from shelfcast.llm.tokens import Encoder, packed_ids, tokenizer_file
 from tests.llm.corpora import documents, prose
 
-AWKWARD_PARTS = [*"   \n\ta1.é\xa0\x85\x1c 　 ÀÁ😀\x00", "'s", "<|endoftext|>"]
+AWKWARD_PARTS = [*"   \n\n\taa1.,é\xa0\x85\x1c 　 ÀÁ😀\x00", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -36,8 +36,8 @@ def test_remembering_words_changes_no_id(name):
     @settings(deadline=None, max_examples=200, database=None)
     @given(st.lists(st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join) | st.text()))
     def compare(texts):
-        expected = [packed_ids(tokenizer.encode(own, add_special_tokens=False).ids) for own in texts]
-        assert encoder.encode([text.encode() for text in texts]) == expected
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder.encode([text.encode() for text in texts]) == list(map(packed_ids, expected))
 
     compare()
 
@@ -63,7 +63,7 @@ def test_job_places_every_id_once(spark, corpus, tmp_path, ids_of):
 
 def test_instruction_examples_round_trip_under_all_three_limits(spark, ids_of):
     # Made-up prompts, carried in the source column, and made-up answers.
-    rows = [(key, prose(key, key * 7 % 23), prose(-key, key * 5 % 31) or None) for key in range(150)]
+    rows = [(at, prose(at, at * 7 % 23), prose(-at, at * 5 % 31) or None) for at in range(150)]
     limits, path = Limits(tokens=64, segments=3, loss_tokens=40), tokenizer_file(queries.TOKENIZER)
     pieces = tokenize_examples(documents(spark, rows), path, 1, limits, prompt="source")
     packed = pack_pieces(pieces.selectExpr("*", "0 AS pool", "0 AS offset"), limits, pool_size=60)

@@ -57,7 +57,7 @@ def test_policies_and_ablations_need_only_the_stored_ledger(spark, out):
     bits = [sum(rules.RULE_BITS[name] for name in failed) for _, failed in JUDGED]
     assert column(ledger, "failure_bits", "doc_id") == bits
 
-    ablations = {(row.policy_version, row.rule): row for row in rules.ablate_rules(ledger).collect()}
+    ablations = {row[:2]: row for row in rules.ablate_rules(ledger).collect()}
     for policy in rules.POLICIES:
         kept = [set(policy.rules).isdisjoint(failed) for _, failed in JUDGED]
         ledger = rules.apply_policy(ledger, policy)

@@ -47,7 +47,8 @@ def random_walks(n_walks, n_steps):
     for _ in range(n_walks):
         value = draw.getrandbits(64)
         for _ in range(n_steps):
-            values.add(value := value ^ sum(1 << bit for bit in draw.sample(range(64), 3)[:: draw.randint(1, 3)]))
+            value ^= sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 3)))
+            values.add(value)
     return np.sort(np.array(list(values), np.uint64).view(np.int64))
 
 
