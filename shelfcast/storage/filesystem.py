@@ -17,6 +17,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes of a single file; None for a folder."""
+    system, location = locate(spark, path)
+    status = system.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file; an existing one is an error."""
     system, location = locate(spark, path)

@@ -1,5 +1,6 @@
 import itertools
 import os
+import threading
 
 import pyarrow.parquet as pq
 import pytest
@@ -78,3 +79,20 @@ def as_if_large(spark):
     }
     with session_settings(spark, limits):
         yield
+
+
+@pytest.fixture
+def losing_shuffle_output(spark):
+    """Make the scheduler forget all map output a few times a second, so that stages run again."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def lose_output():
+        while not finished.wait(0.4):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose_output)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

@@ -1,7 +1,5 @@
 """Results stay exact when shuffle output is lost, as it is when an executor dies."""
 
-import threading
-
 import pytest
 
 from shelfcast.plans import encoding, features, inputs
@@ -17,23 +15,6 @@ JOBS = (
 )
 
 
-@pytest.fixture
-def losing_shuffle_output(spark):
-    """Make the scheduler forget all map output a few times a second, so that stages run again."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = threading.Event()
-
-    def lose_output():
-        while not finished.wait(0.4):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose_output)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.slow
 @pytest.mark.usefixtures("as_if_large", "losing_shuffle_output")
 @pytest.mark.parametrize("job", JOBS, ids=job_name)
