@@ -13,8 +13,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.sql import aliased, literal
-from shelfcast.operators.frames import spread
 from shelfcast.sources.tables import table_path
+from shelfcast.storage import filesystem
 from shelfcast.storage.folders import Folder
 
 # A word is a run of anything but ASCII white space.
@@ -22,6 +22,8 @@ WORD = literal(r"[^\x20\x09-\x0D]+")
 TEXT = "coalesce(text, '')"
 TEXT_BYTES = f"CAST({TEXT} AS BINARY)"
 DOC_ID = "CAST(doc_id AS BIGINT) AS doc_id"
+# Up to this size a Parquet file is usually one row group, which only one task can read.
+_SMALL_FILE_BYTES = 128 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,7 +32,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `documents` table, dealt over the cores if it is a single small file."""
-    return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    size = filesystem.file_size(spark, table_path(data_dir, "documents"))
+    if size is None or size > _SMALL_FILE_BYTES:
+        return docs
+    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
 
 
 def enclose(rows: DataFrame, working: Mapping[str, str]) -> DataFrame:

@@ -6,12 +6,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from shelfcast.functions.numeric import finite
 from shelfcast.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
+from shelfcast.session import SHUFFLE_PARTITIONS
 from shelfcast.storage.scratch import checkpoint_measured
 
+_MIN_BLOCK_ROWS = 2_048
 _EXACT_IN_DOUBLE = 2.0**52
 _EXACT_IN_BIGINT = 2.0**63 * (1 - 1e-9)
 
@@ -31,47 +33,55 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int = 10, block_rows: int = 8_192
+    queries: DataFrame, candidates: DataFrame, k: int = 10, block_bytes: int = 24 << 20
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if fewer: query_id, rank from 1, vec_id and score.
 
-    Both inputs come from `quantize`. Each is dealt at random into blocks of about `block_rows`. One
-    task indexes a block of queries together with a block of candidates, and the blocks' winners are
-    merged. Ties go to the smaller id, a query's own id is no candidate, and a repeated row counts
-    once. A shorter vector is padded with zeros. Scores that may not fit 64 bits are an error.
+    Both inputs come from `quantize`. Each is dealt at random into blocks of up to `block_bytes`.
+    One task indexes a block of queries together with a block of candidates, and the blocks' winners
+    are merged. Ties go to the smaller id, a query's own id is no candidate, and a repeated row
+    counts once. A shorter vector is padded with zeros. Scores that may exceed 64 bits are an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, n_query_blocks, query_width = _in_blocks(queries, "query_block", block_rows)
-    candidates, n_data_blocks, data_width = _in_blocks(candidates, "data_block", block_rows)
+    queries, n_queries, query_width = _stored(queries)
+    candidates, n_candidates, data_width = _stored(candidates)
     width = max(query_width, data_width)
+    block_rows = max(1, block_bytes // (8 * (width + 2 * k)))
+    n_query_blocks = max(1, math.ceil(n_queries / block_rows))
+    # Every block is copied once per block of the other side, so only idle tasks justify more.
+    n_spare = SHUFFLE_PARTITIONS.of(queries.sparkSession) // n_query_blocks
+    n_worthwhile = min(n_spare, n_candidates // _MIN_BLOCK_ROWS)
+    n_blocks = {
+        "query_block": n_query_blocks,
+        "data_block": max(1, n_worthwhile, math.ceil(n_candidates / block_rows)),
+    }
 
     def search(own: pa.Table, other: pa.Table) -> pa.Table:
         columns = _search(own, other, k, width) if own and other else np.empty((3, 0), np.int64)
         return pa.table(list(columns), ["query_id", "vec_id", "score"])
 
-    def for_each(rows: DataFrame, block: str, n_blocks: int):
-        copies = rows.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS {block}")
-        return copies.groupBy("query_block", "data_block")
+    def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
+        block = f"pmod(xxhash64(id, components), {n_blocks[own]}) AS {own}"
+        copies = f"explode(sequence(0L, {n_blocks[other] - 1})) AS {other}"
+        return rows.selectExpr("*", block, copies).groupBy(*n_blocks)
 
     winners = (
-        for_each(queries, "data_block", n_data_blocks)
-        .cogroup(for_each(candidates, "query_block", n_query_blocks))
+        in_blocks(queries, "query_block", "data_block")
+        .cogroup(in_blocks(candidates, "data_block", "query_block"))
         .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     )
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
     return winners.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
-def _in_blocks(vectors: DataFrame, block: str, block_rows: int) -> tuple[DataFrame, int, int]:
-    """The distinct rows with their block numbers, the number of blocks and the longest length."""
+def _stored(vectors: DataFrame) -> tuple[DataFrame, int, int]:
+    """The distinct rows, their number and the length of the longest."""
     stored, seen = checkpoint_measured(
         vectors.selectExpr("vec_id AS id", "vector AS components").distinct(),
         {"n_rows": "count(*)", "width": "coalesce(max(size(components)), 0)"},
     )
-    n_blocks = max(1, math.ceil(seen["n_rows"] / block_rows))
-    numbered = stored.selectExpr("*", f"pmod(xxhash64(id, components), {n_blocks}) AS {block}")
-    return numbered, n_blocks, seen["width"]
+    return stored, seen["n_rows"], seen["width"]
 
 
 def _search(queries: pa.Table, data: pa.Table, k: int, width: int) -> list[np.ndarray]:

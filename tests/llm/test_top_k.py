@@ -44,7 +44,7 @@ def test_ties_and_odd_vectors_across_blocks(spark, n_rows):
     rows = [*enumerate(values, -7)][:n_rows]
     rows += [*rows[::50], (None, [9.0])]
     vectors = vectors_of(spark, rows)
-    found = top_inner_products(vectors.where("vec_id % 7 = 0"), vectors, k=5, block_rows=50)
+    found = top_inner_products(vectors.where("vec_id % 7 = 0"), vectors, k=5, block_bytes=5_200)
     assert sorted(found.collect()) == list(best_by_all_pairs(rows, lambda key: key % 7 == 0, 5))
 
 
