@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,10 +16,12 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 _MAX_REMEMBERED_BYTES = 96 << 20
-_ENTRY_OVERHEAD_BYTES = 120
+_ENTRY_BYTES = 120
 _WORDS_PER_CALL = 2_048
 # The byte before the last in the UTF-8 form of every white space character beyond ASCII.
-_WHITE_SPACE_MARKS = (0x80, 0x81, 0x9A, 0xC2)
+_MAY_BE_WHITE_SPACE = np.isin(np.arange(256), (0x80, 0x81, 0x9A, 0xC2))
+_IS_LETTER = np.isin(np.arange(256), [*string.ascii_letters.encode()])
+_IS_STOP = np.isin(np.arange(256), [*b".,"])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,9 +40,9 @@ def packed_ids(ids: Sequence[int]) -> bytes:
 class Encoder:
     """Encodes texts exactly as the tokenizer does without adding special tokens.
 
-    No token of a plain byte-level tokenizer spans the place where a space follows a visible
-    character. Its texts are cut there into words, and a worker encodes only the words that it has
-    not met, which is several times faster. Other tokenizers get whole texts.
+    A plain byte-level tokenizer treats each word by itself. Its texts are cut into words, and a
+    worker encodes only those that it has not met, which is several times faster. Other tokenizers
+    get whole texts.
     """
 
     def __init__(self, path: str) -> None:
@@ -56,33 +59,38 @@ class Encoder:
         bounds = np.cumsum([0, *map(len, texts)])
         edges = _word_edges(joined, bounds)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(joined)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
+        in_order = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        words = in_order.dictionary_encode()
         distinct = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
         _, offsets, ids = distinct.take(words.indices).buffers()
-        return _cut(ids.to_pybytes(), np.frombuffer(offsets, np.int64)[edges.searchsorted(bounds)])
+        cuts = np.frombuffer(offsets, np.int64)[edges.searchsorted(bounds)]
+        return _cut(ids.to_pybytes(), cuts[:-1], cuts[1:])
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
+        """The frequent words come early, so a full memory is kept as it is."""
         found = list(map(self._known.get, words))
         new = self._encode_words([word for word, ids in zip(words, found) if ids is None])
-        self._known.update(new)
-        self._known_bytes += sum(map(len, [*new, *new.values()])) + _ENTRY_OVERHEAD_BYTES * len(new)
+        if self._known_bytes < _MAX_REMEMBERED_BYTES:
+            self._known.update(new)
+            self._known_bytes += sum(map(len, [*new, *new.values()])) + _ENTRY_BYTES * len(new)
         return [new[word] if ids is None else ids for word, ids in zip(words, found)]
 
     def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """A call costs far more than a word, so words that stay apart when joined share one."""
+        """A call costs far more than a word, so words share one, parted by spaces or line ends."""
         encoded, joinable = {}, []
         for word in words:
-            if word.startswith(b" ") and not word.decode()[-1].isspace():
+            core = word.removeprefix(b" ").decode()
+            if core and core == core.strip():
                 joinable.append(word)
             else:
                 encoded[word] = packed_ids(self._ids(word))
         for first in range(0, len(joinable), _WORDS_PER_CALL):
             some = joinable[first : first + _WORDS_PER_CALL]
-            ids = np.array(self._ids(b"".join(some)))
-            counts = self._widths[ids].cumsum().searchsorted(np.cumsum([0, *map(len, some)]), "right")
-            encoded.update(zip(some, _cut(packed_ids(ids), ID_BYTES * counts), strict=True))
+            parted = [word if word.startswith(b" ") else b"\n" + word for word in some]
+            ids, ends = np.array(self._ids(b"".join(parted))), np.cumsum([*map(len, parted)])
+            starts = ends - [*map(len, some)]
+            spans = self._widths[ids].cumsum().searchsorted([starts, ends], "right")
+            encoded.update(zip(some, _cut(packed_ids(ids), *ID_BYTES * spans), strict=True))
         return encoded
 
     def _ids(self, text: bytes) -> list[int]:
@@ -106,34 +114,38 @@ class Encoder:
 
 
 def _word_edges(joined: bytes, bounds: np.ndarray) -> np.ndarray:
-    """The texts' own bounds, and each space after a character that is surely not white space."""
+    """The texts' own bounds, and places that no token spans.
+
+    These lie before a space or line end that follows a visible character, after such a line end if
+    a letter follows, and before a full stop or comma that closes a word.
+    """
     data = np.frombuffer(joined, np.uint8)
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last, before = data[spaces - 1], data[spaces - 2]
+    gaps = np.flatnonzero((data[2:-1] == ord(" ")) | (data[2:-1] == ord("\n"))) + 2
+    last, before = data[gaps - 1], data[gaps - 2]
+    gaps = gaps[np.where(last < 0x80, last > ord(" "), ~_MAY_BE_WHITE_SPACE[before])]
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[spaces] = np.where(last < 0x80, last > ord(" "), ~np.isin(before, _WHITE_SPACE_MARKS))
-    is_edge[bounds] = True
+    is_edge[bounds] = is_edge[gaps] = True
+    is_edge[gaps[(data[gaps] == ord("\n")) & _IS_LETTER[data[gaps + 1]]] + 1] = True
+    is_edge[gaps[_IS_STOP[data[gaps - 1]] & _IS_LETTER[data[gaps - 2]]] - 1] = True
     return np.flatnonzero(is_edge)
 
 
-def _cut(data: bytes, edges: np.ndarray) -> list[bytes]:
-    return [data[start:end] for start, end in pairwise(edges.tolist())]
+def _cut(data: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
 
 
 def _treats_words_apart(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
+    options = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            definition["model"].get(option)
-            for option in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
-        )
+        and not any(map(definition["model"].get, options))
         and all(
-            token["content"].isascii()
-            and not (" " in token["content"] or token["lstrip"] or token["rstrip"])
+            re.fullmatch(r"[A-Za-z0-9<>|/_\[\]]+", token["content"])
+            and not (token["lstrip"] or token["rstrip"])
             for token in definition.get("added_tokens", [])
         )
     )
