@@ -54,9 +54,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
             "n_segments": "max(size(segments))",
         },
     )
-    replaced_on = f"lead(valid_from) OVER (PARTITION BY {', '.join(listing)} ORDER BY valid_from)"
-    valid_to = f"least({replaced_on}, IF(for_good, NULL, expires_on)) AS valid_to"
-    held = daily.selectExpr("*", valid_to).where("added AND (valid_to <= valid_from) IS NOT TRUE")
+    valid_to = "least(replaced_on, IF(for_good, NULL, expires_on)) AS valid_to"
+    ended = _with_next_entry(daily, listing).selectExpr("*", valid_to)
+    held = ended.where("added AND (valid_to <= valid_from) IS NOT TRUE")
     return held.select(*listing, "valid_from", "valid_to", "n_labels", "n_segments")
 
 
@@ -77,6 +77,20 @@ def drop_blocked(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     return release(_judge(captures, intervals).where("NOT blocked"))
 
 
+def _with_next_entry(daily: DataFrame, listing: list[str]) -> DataFrame:
+    """Add `replaced_on`, the day of the listing's next entry. A long history is split by month."""
+
+    def following(by: list[str]) -> str:
+        return f"lead(valid_from) OVER (PARTITION BY {', '.join(by)} ORDER BY valid_from)"
+
+    month = [*listing, "month"]
+    days = daily.selectExpr("*", "trunc(valid_from, 'MONTH') AS month")
+    openings = aggregate(days, month, {"valid_from": "min(valid_from)"})
+    later = openings.selectExpr(*month, f"{following(listing)} AS in_later_month")
+    replaced_on = f"coalesce({following(month)}, in_later_month) AS replaced_on"
+    return days.join(later, month).selectExpr(*daily.columns, replaced_on)
+
+
 def _judge(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     rows = enclose(captures, {**_parts("url"), "day": "CAST(fetched_at AS DATE)"})
     keyed = rows.selectExpr("*", f"{_pattern('labels', 'segments')} AS address")
