@@ -11,7 +11,7 @@ from shelfcast.storage.folders import Folder
 from tests.odd_tables import odd_tables
 from tests.support import fold_of, session_settings, write_tables
 
-QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
         # Thousands of tiny jobs spend their time compiling, so compile little and keep it.
         .config("spark.driver.extraJavaOptions", QUICK_COMPILATION)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
