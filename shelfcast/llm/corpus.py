@@ -24,6 +24,8 @@ TEXT_BYTES = f"CAST({TEXT} AS BINARY)"
 DOC_ID = "CAST(doc_id AS BIGINT) AS doc_id"
 # Up to this size a Parquet file is usually one row group, which only one task can read.
 _SMALL_FILE_BYTES = 128 << 20
+_BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,6 +56,15 @@ def store(table: DataFrame, label: str) -> DataFrame:
     return Folder.for_job(table.sparkSession, None, label).write(table)
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have texts reach Python in batches of a few megabytes, unless the session sets that itself.
+
+    A batch is held several times over outside the heap, and that memory is rarely given back.
+    """
+    if spark.conf.get(_BATCH_BYTES_KEY, None) is None:
+        spark.conf.set(_BATCH_BYTES_KEY, _BATCH_BYTES)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a model of bounded size together with its code; a worker loads it only once."""
     return spark.sparkContext.broadcast(_PickledByValue(value))

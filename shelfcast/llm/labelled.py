@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.corpus import DOC_ID, TEXT, share
+from shelfcast.llm.corpus import DOC_ID, TEXT, limit_text_batches, share
 from shelfcast.operators.frames import aggregate
 
 # The fifth of the documents whose labels are kept back for measuring accuracy.
@@ -46,6 +46,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int
 
 def score_documents(docs: DataFrame, model: TextModel) -> DataFrame:
     """`doc_id` and `score` for every input row, repeated or not. Only the text affects a score."""
+    limit_text_batches(docs.sparkSession)
     shared = share(docs.sparkSession, model)
 
     def scores(texts: pa.Array) -> pa.Array:

@@ -17,14 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.folds import DEFAULT_SEED
-from shelfcast.llm.corpus import DOC_ID, TEXT_BYTES, enclose, share
+from shelfcast.llm.corpus import DOC_ID, TEXT_BYTES, enclose, limit_text_batches, share
 from shelfcast.llm.tokens import ID_BYTES, Encoder, packed_ids
 from shelfcast.operators.frames import aggregate
 from shelfcast.storage.scratch import checkpoint_counted
 
 _PIECE_NUMBERS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens")
 _PIECE_SCHEMA = pa.schema([*((name, pa.int64()) for name in _PIECE_NUMBERS), ("ids", pa.binary())])
-_EXAMPLES_PER_BATCH = 1_024
 _SEQUENCE_BITS = 24
 
 
@@ -51,6 +50,7 @@ def tokenize_examples(
     32-bit integers, of which the last `loss_tokens` bear loss. Null strings are empty, so such a
     row is just `end_id`. A repeated row is an example each time, and a null id is carried along.
     """
+    limit_text_batches(docs.sparkSession)
     encoder = share(docs.sparkSession, Encoder(tokenizer_path))
 
     def pieces_of(doc_id: int | None, given: bytes, learned: bytes) -> Iterator[tuple]:
@@ -65,12 +65,12 @@ def tokenize_examples(
             start = end
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _EXAMPLES_PER_BATCH):
-                doc_ids, *parts = batch.slice(first, _EXAMPLES_PER_BATCH).to_pydict().values()
-                examples = zip(doc_ids, *map(encoder.value.encode, parts), strict=True)
-                pieces = [piece for example in examples for piece in pieces_of(*example)]
-                yield pa.record_batch(list(zip(*pieces, strict=True)), _PIECE_SCHEMA)
+        for batch in filter(len, batches):
+            doc_ids, *parts = batch.to_pydict().values()
+            examples = zip(doc_ids, *map(encoder.value.encode, parts), strict=True)
+            pieces = [piece for example in examples for piece in pieces_of(*example)]
+            yield pa.record_batch(list(zip(*pieces, strict=True)), _PIECE_SCHEMA)
+        pa.default_memory_pool().release_unused()
 
     prompt_bytes = f"CAST(coalesce({prompt}, '') AS BINARY) AS prompt"
     examples = docs.selectExpr(DOC_ID, prompt_bytes, f"{TEXT_BYTES} AS text")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.sql import is_one_of, literal
-from shelfcast.llm.corpus import DOC_ID, TEXT, enclose, release
+from shelfcast.llm.corpus import DOC_ID, TEXT, enclose, limit_text_batches, release
 from shelfcast.operators.frames import aggregate
 from shelfcast.operators.lookup import Lookup
 from shelfcast.storage.scratch import checkpoint
@@ -127,6 +127,7 @@ def scan_secrets(
     within their owner. Nulls count as one unknown owner or repository, and a null text as empty.
     Both counts are taken in steps that combine before shuffling, so a value may be everywhere.
     """
+    limit_text_batches(docs.sparkSession)
     holders = [F.expr(f"{repository} AS repository"), F.expr(f"{owner} AS owner")]
     found = F.arrow_udf(_candidates_of_batch, _CANDIDATES)(F.expr(TEXT))
     candidates = checkpoint(

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.corpus import DOC_ID, TEXT_BYTES, enclose, release, share
+from shelfcast.llm.corpus import DOC_ID, TEXT_BYTES, enclose, limit_text_batches, release, share
 from shelfcast.llm.vantage_tree import Metric, ShardTree, close_pairs, spanning_pairs
 from shelfcast.operators.frames import aggregate
 from shelfcast.operators.lookup import Lookup
@@ -103,6 +103,7 @@ def find_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Near
     Words are lower-cased in A-Z and shingled with repeats; a text shorter than a shingle is one.
     A null or wordless text has fingerprint 0 and links like any other. No rows give no groups.
     """
+    limit_text_batches(docs.sparkSession)
     prints = checkpoint(docs.select(F.expr(DOC_ID), settings.fingerprint(TEXT_BYTES)))
     points, n_points = checkpoint_counted(
         aggregate(prints, ["fingerprint"], {"first_id": "min(doc_id)", "n_rows": "count(*)"})

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.sql import aliased
-from shelfcast.llm.corpus import DOC_ID, TEXT, TEXT_BYTES, let, store
+from shelfcast.llm.corpus import DOC_ID, TEXT, TEXT_BYTES, let, limit_text_batches, store
 from shelfcast.llm.prefix_free import long_phrases, unique_starts
 from shelfcast.operators.frames import aggregate
 from shelfcast.operators.lookup import Lookup
@@ -63,6 +63,7 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     exclusive ends, and may cut a character, so `kept` is binary. A null text is empty, a shorter
     text stays whole, and repeated rows remove each other. Phrases are told apart by 128-bit hashes.
     """
+    limit_text_batches(docs.sparkSession)
     texts = docs.selectExpr(DOC_ID, "text").selectExpr(
         "doc_id", *aliased(_TEXT_KEY), "0L AS origin", f"{TEXT_BYTES} AS bytes"
     )

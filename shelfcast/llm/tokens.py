@@ -12,11 +12,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-_MAX_REMEMBERED_BYTES = 96 << 20
-_ENTRY_BYTES = 120
+_MAX_REMEMBERED_BYTES = 20 << 20
 _WORDS_PER_CALL = 2_048
 # The byte before the last in the UTF-8 form of every white space character beyond ASCII.
 _MAY_BE_WHITE_SPACE = np.isin(np.arange(256), (0x80, 0x81, 0x9A, 0xC2))
@@ -48,8 +48,7 @@ class Encoder:
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = _treats_words_apart(json.loads(self._definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The `packed_ids` of each UTF-8 text."""
@@ -59,23 +58,24 @@ class Encoder:
         bounds = np.cumsum([0, *map(len, texts)])
         edges = _word_edges(joined, bounds)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(joined)]
-        in_order = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-        words = in_order.dictionary_encode()
-        distinct = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
-        _, offsets, ids = distinct.take(words.indices).buffers()
+        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        _, offsets, ids = self._look_up(words).buffers()
         cuts = np.frombuffer(offsets, np.int64)[edges.searchsorted(bounds)]
         return _cut(ids.to_pybytes(), cuts[:-1], cuts[1:])
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        """The frequent words come early, so a full memory is kept as it is."""
-        found = list(map(self._known.get, words))
-        new = self._encode_words([word for word, ids in zip(words, found) if ids is None])
-        if self._known_bytes < _MAX_REMEMBERED_BYTES:
-            self._known.update(new)
-            self._known_bytes += sum(map(len, [*new, *new.values()])) + _ENTRY_BYTES * len(new)
-        return [new[word] if ids is None else ids for word, ids in zip(words, found)]
-
-    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. The frequent words come early, so a full memory is kept as it is."""
+        places = pc.index_in(words, self._known_words)
+        new = words.filter(places.is_null()).dictionary_encode()
+        new_ids = pa.array(self._encode_words(new.dictionary.to_pylist()), pa.large_binary())
+        new_places = pc.add(new.indices, pa.scalar(len(self._known_ids), pa.int32()))
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+        if ids.nbytes + self._known_words.nbytes + new.dictionary.nbytes <= _MAX_REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new.dictionary])
+            self._known_ids = ids
+        return ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """A call costs far more than a word, so words share one, parted by spaces or line ends."""
         encoded, joinable = {}, []
         for word in words:
@@ -91,7 +91,7 @@ class Encoder:
             starts = ends - [*map(len, some)]
             spans = self._widths[ids].cumsum().searchsorted([starts, ends], "right")
             encoded.update(zip(some, _cut(packed_ids(ids), *ID_BYTES * spans), strict=True))
-        return encoded
+        return [encoded[word] for word in words]
 
     def _ids(self, text: bytes) -> list[int]:
         if not text:
