@@ -1,11 +1,14 @@
 import itertools
 import os
 import threading
+import zlib
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfcast.models import presets
 from shelfcast.session import BROADCAST_BYTES, SORT_ROWS
 from shelfcast.storage.folders import Folder
 from tests.odd_tables import odd_tables
@@ -46,9 +49,27 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def two_fold_dir(data_dir, tmp_path_factory):
-    """The supplied listings under row_ids that fall in two of the ten folds, to save on fits."""
-    names = ("train_rows", "test_rows", "submission_template", "csv_lines")
-    tables = {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in names}
+    """Supplied listings under row_ids that fall in two of the ten folds, to save on fits.
+
+    They are a fifth of sf0.01's products, so that a fit on one fold has about as many rows as a fit
+    on nine folds of sf0.001.
+    """
+
+    def rows_of(name, is_kept):
+        path = Path(data_dir).with_name("sf0.01") / f"{name}.parquet"
+        return list(filter(is_kept, pq.read_table(path).to_pylist()))
+
+    def is_chosen(product):
+        return zlib.crc32(str(product).strip('"').encode()) % 5 == 0
+
+    tables = {
+        name: rows_of(name, lambda row: is_chosen(row["item_id"]))
+        for name in ("train_rows", "test_rows")
+    }
+    tables["submission_template"] = [{**row, "y": 0.0} for row in tables["test_rows"]]
+    tables["csv_lines"] = rows_of(
+        "csv_lines", lambda row: not row["line_no"] or is_chosen(row["line_text"].split(",")[0])
+    )
     keys = (key for key in itertools.count() if fold_of(key, 10) < 2)
     tables["train_rows"] = [{**row, "row_id": next(keys)} for row in tables["train_rows"]]
     return write_tables(tmp_path_factory.mktemp("two_folds"), **tables)
@@ -60,6 +81,14 @@ def folds_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["three_models", pytest.param("all_models", marks=pytest.mark.slow)])
+def standard_models(request, monkeypatch):
+    """Leave one model of each kind in the zoo, and if asked for all of them."""
+    if request.param == "three_models":
+        kept = {name: presets.model_zoo()[name] for name in ("ridge_a5", "forest", "sub_s42")}
+        monkeypatch.setattr(presets, "model_zoo", kept.copy)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())

@@ -1,6 +1,7 @@
 """The whole job, its restart and the command line."""
 
 import inspect
+import shutil
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfcast import cli
+from shelfcast.models import presets
 from shelfcast.models.ridge import Ridge
 from shelfcast.models.trees import FULL_BUDGET, Budget
 from shelfcast.plans.end_to_end import backtest_submissions, train_and_submit
+from shelfcast.plans.tree_models import train_model_zoo
 from tests import brute_force
 from tests.brute_force import (
     assert_close,
@@ -20,6 +23,7 @@ from tests.brute_force import (
     rank_correlation,
 )
 from tests.support import FIVE_TREES, files_under, fold_of, read_submission, write_tables
+from tests.test_tree_models import assert_accurate
 
 SUBMITTED = {
     "blend": "blended",
@@ -73,7 +77,15 @@ def test_a_stopped_run_keeps_its_finished_stages(spark, odd_dir, out):
         run(Ridge(500.0), seed=6)
 
 
-def test_the_standard_models_beat_the_ridge_baseline(spark, folds_dir, out):
+def test_all_models_are_accurate_and_together_beat_the_baseline(spark, folds_dir, tmp_path, out):
+    zoo = train_model_zoo(spark, folds_dir, str(tmp_path / "zoo"), FIVE_TREES).toPandas()
+    assert set(zoo["model_name"]) == set(presets.model_zoo())
+    for _, of_one_model in zoo.groupby("model_name"):
+        assert_accurate(of_one_model, folds_dir)
+
+    # The whole job stores the same models, so it can continue from these.
+    for stage in ("matrix", "models"):
+        shutil.copytree(tmp_path / "zoo" / stage, (out / stage).path)
     cli.main(["train", "--data", folds_dir, "--out", out.path, "--max-trees=5", "--rate-factor=6"])
     result = by_row(train_and_submit(spark, folds_dir, out.path, budget=FIVE_TREES))
     assert_submitted(result, out)
@@ -85,6 +97,7 @@ def test_the_standard_models_beat_the_ridge_baseline(spark, folds_dir, out):
     assert out.read_report("changed_pseudo_label_settings")["pseudo_s42"]["max_rounds"]["used"] == 5
 
 
+@pytest.mark.usefixtures("standard_models")
 def test_a_backtest_chooses_by_labels_that_the_job_never_saw(spark, two_fold_dir, tmp_path, out):
     rows = pq.read_table(f"{two_fold_dir}/train_rows.parquet").to_pylist()
     hidden = {row["row_id"]: row for row in rows if fold_of(row["row_id"], 5, seed=123) == 0}

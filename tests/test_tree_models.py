@@ -228,9 +228,8 @@ def test_forest(spark, folds_dir):
         (tree_models.subsampled_boosting_oof, "seed", {42, 123, 777}),
         (tree_models.leaf_budget_boosting_oof, "max_leaves", {63, 127}),
         (tree_models.depth_sweep_boosting_oof, "max_depth", {4, 5, 6, 7}),
-        (tree_models.train_model_zoo, "model_name", set(presets.model_zoo())),
     ],
-    ids=["seeds", "leaves", "depths", "zoo"],
+    ids=["seeds", "leaves", "depths"],
 )
 def test_every_configuration_is_accurate(spark, folds_dir, job, setting, values):
     predictions = job(spark, folds_dir, budget=FIVE_TREES).toPandas()
@@ -239,11 +238,12 @@ def test_every_configuration_is_accurate(spark, folds_dir, job, setting, values)
         assert_accurate(of_one_model, folds_dir)
 
 
-def test_tuning(spark, folds_dir, out):
-    arguments = spark, folds_dir, out.path, FIVE_TREES
+@pytest.mark.parametrize("n_trials", [8, pytest.param(40, marks=pytest.mark.slow)])
+def test_tuning(spark, folds_dir, out, n_trials):
+    arguments = spark, folds_dir, out.path, FIVE_TREES, n_trials
     predictions = tree_models.tune_and_train_booster(*arguments).toPandas()
     trials = tree_models.search_booster_settings(*arguments).toPandas()
-    assert sorted(trials["trial"]) == list(range(40)) and trials.columns[-1] == "is_best"
+    assert sorted(trials["trial"]) == list(range(n_trials)) and trials.columns[-1] == "is_best"
     np.testing.assert_allclose(trials["cv_mae"], np.stack(trials["fold_maes"]).mean(axis=1))
     [best] = trials[trials["is_best"]].itertuples()
     assert best.cv_mae == trials["cv_mae"].min()
