@@ -26,7 +26,8 @@ from shelfcast.storage.scratch import checkpoint
 
 EXAMPLE, SHARED, LIVE, WEAK = "example", "shared", "live", "weak"
 _TEXT_KEY = f"sha2({TEXT}, 256)"
-_CANDIDATES = "array<struct<start:bigint,detector:int,end:bigint,digest:string,entropy:double>>"
+_CANDIDATES = """array<struct<
+    text_key:string, start:bigint, detector:int, end:bigint, digest:string, entropy:double>>"""
 
 
 @dataclass(frozen=True)
@@ -130,9 +131,7 @@ def scan_secrets(
     limit_text_batches(docs.sparkSession)
     holders = [F.expr(f"{repository} AS repository"), F.expr(f"{owner} AS owner")]
     found = F.arrow_udf(_candidates_of_batch, _CANDIDATES)(F.expr(TEXT))
-    candidates = checkpoint(
-        docs.select(F.expr(f"{_TEXT_KEY} AS text_key"), *holders, F.inline(found))
-    )
+    candidates = checkpoint(docs.select(*holders, F.inline(found)))
     entropy = {"entropy": "max(entropy)"}
     by_repository = aggregate(candidates, ["digest", "owner", "repository"], entropy)
     by_owner = aggregate(by_repository, ["digest", "owner"], {"n_held": "count(*)", **entropy})
@@ -157,6 +156,7 @@ def _candidates_of_batch(texts: pa.Array) -> pa.Array:
     suspect = pc.match_substring_regex(texts, "|".join(own.pattern for own in DETECTORS))
     found = [text and _candidates(text) for text in pc.if_else(suspect, texts, None).to_pylist()]
     fields = {
+        "text_key": pa.string(),
         "start": pa.int64(),
         "detector": pa.int32(),
         "end": pa.int64(),
@@ -166,19 +166,23 @@ def _candidates_of_batch(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.struct(fields)))
 
 
-def _candidates(text: str) -> list[tuple[int, int, int, str, float]]:
-    found = []
+def _candidates(text: str) -> list[tuple[str, int, int, int, str, float]]:
+    """The text's key is taken here, as Spark would hash the text again for each candidate."""
+    found, text_key = [], _digest(text)
     for place, detector in enumerate(DETECTORS):
         for match in re.finditer(detector.pattern, text, re.ASCII):
             start, end = match.span(match.lastindex)
             value = text[start:end]
             entropy = _bits_per_character(value)
             if len(value) >= detector.min_length and entropy >= detector.min_entropy:
-                digest = hashlib.sha256(value.encode()).hexdigest()
-                found.append((start, place, end, digest, entropy))
+                found.append((text_key, start, place, end, _digest(value), entropy))
     return found
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def _bits_per_character(value: str) -> float:
     shares = [count / len(value) for count in Counter(value).values()]
     return -sum(share * math.log2(share) for share in shares)

@@ -75,3 +75,11 @@ def test_holders_decide_what_is_reported_and_redacted(spark):
     redacted = scan.redact(marker="#")
     assert redacted.columns == docs.columns
     assert column(redacted, "text", "doc_id") == [case[3] for case in cases]
+
+
+def test_a_long_list_of_checksums_is_found_and_redacted_whole(spark):
+    checksums = [hashlib.sha256(str(key).encode()).hexdigest() for key in range(20_000)]
+    scan = queries.scan_by_source(documents(spark, [(1, "\n".join(checksums), "a")]))
+    [(starts,)] = scan.findings().select("findings.start").collect()
+    assert starts == list(range(0, 65 * len(checksums), 65))
+    assert scan.redact(marker="#").first().text == "\n".join("#" * len(checksums))
