@@ -2,7 +2,8 @@
 
 Its features are hashed words, word pairs and pairs that skip a word. A learning rate per coordinate
 lets a rare insult be learned from a few examples, and L1 leaves nearly all weights at exactly zero.
-Shards of the sample are learned side by side, and Spark averages their weights.
+Shards of the sample are learned side by side, and Spark averages their weights. By default a gram
+can only raise a score, so no amount of harmless text around an insult hides it.
 """
 
 from __future__ import annotations
@@ -28,34 +29,39 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class HashedGrams:
-    """Which features a text has. Each counts once, however often it occurs.
+    """Which features a text has. Each is worth the root of its count, up to `max_value`.
 
     A shape lists the offsets of a gram's further words: (1,) is a bigram, (1, 2) a trigram and (2,)
-    a skip-gram. Single words have 2^`bits` buckets to themselves and the value 1. The far more
-    numerous longer grams share as many at `gram_value`, and one last bucket is the intercept.
+    a skip-gram. Single words have 2^`bits` buckets to themselves. The far more numerous longer
+    grams share as many, scaled by `gram_value`, and one last bucket is the intercept.
     """
 
     bits: int = 22
     shapes: tuple[tuple[int, ...], ...] = ((1,), (2,))
     gram_value: float = 0.1
+    max_value: float = 2.0
+
+    @property
+    def intercept(self) -> int:
+        return 2 << self.bits
 
     @property
     def n_buckets(self) -> int:
-        return (2 << self.bits) + 1
+        return self.intercept + 1
 
-    def buckets(self, text: str) -> np.ndarray:
+    def features(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The text's buckets in ascending order, and their values."""
         words = np.fromiter(map(xxhash.xxh3_64_intdigest, _WORD.findall(text.lower())), np.uint64)
-        found = [words >> (64 - self.bits), np.array([self.n_buckets - 1], np.uint64)]
+        found = [words >> (64 - self.bits), np.array([self.intercept], np.uint64)]
         for shape in self.shapes:
             grams = words[: -shape[-1]]
             for offset in shape:
                 grams = ((grams + offset) * _MIXER ^ words[offset:][: len(grams)]) * _MIXER
             found.append(grams >> (64 - self.bits) | 1 << self.bits)
-        ordered = np.sort(np.concatenate(found).astype(np.int32))
-        return ordered[np.diff(ordered, prepend=-1) != 0]
-
-    def values(self, buckets: np.ndarray) -> np.ndarray:
-        return np.where(buckets >> self.bits == 1, np.float32(self.gram_value), np.float32(1))
+        buckets, counts = np.unique(np.concatenate(found).astype(np.int32), return_counts=True)
+        values = np.minimum(np.sqrt(counts, dtype=np.float32), self.max_value)
+        values[buckets.searchsorted(1 << self.bits) : -1] *= self.gram_value
+        return buckets, values
 
 
 @dataclass
@@ -71,42 +77,49 @@ class ToxicityModel:
         if self._dense is None:
             self._dense = np.zeros(self.grams.n_buckets, np.float32)
             self._dense[self.buckets] = self.weights
-        buckets = self.grams.buckets(text)
-        return sigmoid((self._dense[buckets] * self.grams.values(buckets)).sum(dtype=float))
+        buckets, values = self.grams.features(text)
+        return sigmoid((self._dense[buckets] * values).sum(dtype=float))
 
 
 @dataclass(frozen=True)
 class Ftrl:
-    """Online learning. A coordinate's rate is alpha / (beta + the norm of its gradients so far)."""
+    """Online learning. A coordinate's rate is alpha / (beta + the norm of its gradients so far).
+
+    If `monotone`, the proximal step keeps every weight but the intercept at zero or above.
+    """
 
     grams: HashedGrams = HashedGrams()
-    alpha: float = 4.0
+    alpha: float = 2.0
     beta: float = 0.1
     l1: float = 3.0
     l2: float = 0.0
+    monotone: bool = True
     epochs: int = 6
     seed: int = DEFAULT_SEED
 
     def learn(self, texts: Iterable[str], labels: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
         """Online passes over one shard; returns the buckets with a weight, and their weights."""
-        examples = [self.grams.buckets(text) for text in texts]
+        examples = [self.grams.features(text) for text in texts]
         sums, roots = np.zeros((2, self.grams.n_buckets), np.float32)
         rng = np.random.default_rng(self.seed)
         for _ in range(self.epochs):
             for row in rng.permutation(len(examples)):
-                buckets, values = examples[row], self.grams.values(examples[row])
+                buckets, values = examples[row]
                 own_sums, own_roots = sums[buckets], roots[buckets]
-                weights = self._weights(own_sums, own_roots)
+                weights = self._weights(buckets, own_sums, own_roots)
                 gradient = (sigmoid((weights * values).sum()) - labels[row]) * values
                 grown = np.sqrt(own_roots**2 + gradient**2)
                 sums[buckets] = own_sums + gradient - (grown - own_roots) / self.alpha * weights
                 roots[buckets] = grown
-        kept = np.flatnonzero((sums > self.l1) | (sums < -self.l1)).astype(np.int32)
-        return kept, self._weights(sums[kept], roots[kept])
+        moved = np.flatnonzero((sums > self.l1) | (sums < -self.l1)).astype(np.int32)
+        weights = self._weights(moved, sums[moved], roots[moved])
+        return moved[weights != 0], weights[weights != 0]
 
-    def _weights(self, sums: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    def _weights(self, buckets: np.ndarray, sums: np.ndarray, roots: np.ndarray) -> np.ndarray:
         """From each coordinate's adjusted gradient sum and the root of its summed squares."""
         shrunk = np.clip(sums, -self.l1, self.l1) - sums
+        if self.monotone:
+            np.maximum(shrunk, 0, out=shrunk, where=buckets != self.grams.intercept)
         return shrunk / ((self.beta + roots) / self.alpha + self.l2)
 
 
