@@ -2,8 +2,9 @@
 
 Dated entries become validity intervals, and an as-of join finds those that hold at a capture's
 fetch time. Entries take effect by whole days, so once merged by day, one pattern's history is
-bounded by the calendar. Captures meet it in a many-to-one lookup that is broadcast or salted,
-and so a host may hold any share of the captures or of the entries. All of it is SQL.
+bounded by the calendar, and it is searched once per day rather than once per capture. Captures meet
+the outcome in a many-to-one lookup that is broadcast or salted, and so a host may hold any share of
+the captures or of the entries. All of it is SQL.
 """
 
 from __future__ import annotations
@@ -98,7 +99,7 @@ def _judge(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     verdicts = Lookup.of_groups(
         _active_entries(visits, intervals),
         ["address", "day"],
-        {"n_active": "count(*)", "decided_by": "max(entry)"},
+        {"n_active": "sum(n_active)", "decided_by": "max(entry)"},
     )
     host = "nullif(array_join(labels, '.'), '') AS host"
     return verdicts.attach(keyed.selectExpr("_row", "address", "day", host)).selectExpr(
@@ -111,7 +112,7 @@ def _judge(captures: DataFrame, intervals: DataFrame) -> DataFrame:
 
 
 def _active_entries(visits: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The as-of join: one row per visit and interval that matches it and holds on its day."""
+    """Per visit and pattern that matches it: how many intervals hold, and the deciding one."""
     entry = """struct(n_labels, n_segments, NOT allows AS blocks, list_name, pattern,
         valid_from, valid_to)"""
     depths = {"n_labels": "max(n_labels)", "n_segments": "max(n_segments)"}
@@ -124,8 +125,18 @@ def _active_entries(visits: DataFrame, intervals: DataFrame) -> DataFrame:
     patterns = f"""flatten(transform(slice(labels, 1, {most_labels}), (label, n) ->
         transform(sequence(0, least(size(segments), {most_segments})), depth -> {pattern})))"""
     probes = visits.selectExpr("address", "day", f"explode({patterns}) AS pattern")
+    return _as_of(probes, histories).attach(probes).where("n_active > 0")
+
+
+def _as_of(probes: DataFrame, histories: Lookup) -> Lookup:
+    """The as-of join, for each pattern and day that is asked for."""
+    asked = histories.attach(probes.select("pattern", "day").distinct())
     active = "filter(history, own -> own.valid_from <= day AND (own.valid_to <= day) IS NOT TRUE)"
-    return histories.attach(probes).selectExpr("address", "day", f"explode({active}) AS entry")
+    return Lookup.of_groups(
+        asked.selectExpr("pattern", "day", f"explode({active}) AS entry"),
+        ["pattern", "day"],
+        {"n_active": "count(*)", "entry": "max(entry)"},
+    )
 
 
 def _parts(url: str) -> dict[str, str]:
