@@ -92,6 +92,8 @@ def attach_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     A lookup within the broadcast limit is broadcast. A larger one is joined by a shuffle in which
     hot keys are salted; these joins come first, while the rows are still narrow. Lookups whose
     keys extend another's take its salts, so that under `RECOMMENDED_CONFIG` they share its shuffle.
+    Where one partition's part of them is within the limit, it is hashed and the rows stream past,
+    so wide rows are neither sorted nor spilled.
     """
     if not lookups:
         return rows
@@ -103,7 +105,8 @@ def attach_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
         families = _families(large)
         hot_keys = _hot_key_hashes(rows, [family[0] for family in families], n_parts)
         for family, hot in zip(families, hot_keys, strict=True):
-            rows = _salted_join(rows, family, hot, n_salts)
+            fits = sum(member.n_bytes for member in family) <= limit * n_parts
+            rows = _salted_join(rows, family, hot, n_salts, "shuffle_hash" if fits else "merge")
     small = [lookup for lookup in lookups if lookup.n_bytes <= limit]
     if len(small) <= _MAX_FUSED_JOINS:
         return reduce(_broadcast_join, small, rows)
@@ -165,7 +168,9 @@ def _hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup], n_parts: int) ->
     return list(keys.freqItems(list(hashes), share).first())
 
 
-def _salted_join(rows: DataFrame, family: list[Lookup], hot: list[int], n_salts: int) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, family: list[Lookup], hot: list[int], n_salts: int, strategy: str
+) -> DataFrame:
     """Spread each hot key's rows over `n_salts` partitions, each with a copy of its entries."""
     lookup = family[0]
     is_hot = is_one_of(_key_hash(lookup), sorted(hot))
@@ -176,7 +181,7 @@ def _salted_join(rows: DataFrame, family: list[Lookup], hot: list[int], n_salts:
     def join(part: DataFrame) -> DataFrame:
         part = part.selectExpr("*", salt)
         for member in family:
-            table = member.table.selectExpr("*", copies).hint("merge")
+            table = member.table.selectExpr("*", copies).hint(strategy)
             part = part.join(table, [*member.keys, "_salt"], "left")
         return part.drop("_salt")
 

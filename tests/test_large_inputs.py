@@ -13,7 +13,7 @@ from shelfcast.operators.ordering import number_rows, running_total
 from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.operators.splits import equal_folds
 from shelfcast.plans import encoding, features, matrix
-from shelfcast.session import RECOMMENDED_CONFIG
+from shelfcast.session import BROADCAST_BYTES, RECOMMENDED_CONFIG
 from tests.support import column, numbered, physical_plan, session_settings, table
 
 FRACTIONS = {f"q{k}": Fraction(k, 10) for k in (0, 1, 5, 7, 10)}
@@ -77,9 +77,13 @@ def test_a_small_lookup_is_broadcast(skewed):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_large_lookup_spreads_hot_and_null_keys(skewed):
-    joined = Lookup.of_groups(skewed, ["key"], {"size": "count(*)"}).attach(skewed)
+@pytest.mark.parametrize(("times_the_limit", "is_sorted"), [(2, False), (50, True)])
+def test_a_large_lookup_spreads_hot_and_null_keys(spark, skewed, times_the_limit, is_sorted):
+    sizes = Lookup.of_groups(skewed, ["key"], {"size": "count(*)"})
+    with session_settings(spark, {BROADCAST_BYTES.key: sizes.n_bytes // times_the_limit}):
+        joined = sizes.attach(skewed)
     assert "Broadcast" not in physical_plan(joined)
+    assert ("Sort" in physical_plan(joined)) == is_sorted
     rows = joined.selectExpr("row_id", "size", "spark_partition_id() AS part").collect()
     assert [row.size for row in sorted(rows)] == [2_000, 1, None] * 2_000
     assert max(Counter(row.part for row in rows).values()) < 1.2 * len(rows) / 8
