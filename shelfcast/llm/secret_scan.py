@@ -10,13 +10,15 @@ import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfcast.functions.sql import is_one_of, literal
 from shelfcast.llm.corpus import DOC_ID, TEXT, enclose, limit_text_batches, release
@@ -26,8 +28,16 @@ from shelfcast.storage.scratch import checkpoint
 
 EXAMPLE, SHARED, LIVE, WEAK = "example", "shared", "live", "weak"
 _TEXT_KEY = f"sha2({TEXT}, 256)"
-_CANDIDATES = """array<struct<
-    text_key:string, start:bigint, detector:int, end:bigint, digest:string, entropy:double>>"""
+_CANDIDATE = pa.schema(
+    {
+        "text_key": pa.string(),
+        "start": pa.int64(),
+        "detector": pa.int32(),
+        "end": pa.int64(),
+        "digest": pa.string(),
+        "entropy": pa.float64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -129,9 +139,9 @@ def scan_secrets(
     Both counts are taken in steps that combine before shuffling, so a value may be everywhere.
     """
     limit_text_batches(docs.sparkSession)
-    holders = [F.expr(f"{repository} AS repository"), F.expr(f"{owner} AS owner")]
-    found = F.arrow_udf(_candidates_of_batch, _CANDIDATES)(F.expr(TEXT))
-    candidates = checkpoint(docs.select(*holders, F.inline(found)))
+    held = docs.selectExpr(f"{repository} AS repository", f"{owner} AS owner", f"{TEXT} AS text")
+    schema = StructType([*held.drop("text").schema, *from_arrow_schema(_CANDIDATE)])
+    candidates = checkpoint(held.mapInArrow(_scan_batches, schema))
     entropy = {"entropy": "max(entropy)"}
     by_repository = aggregate(candidates, ["digest", "owner", "repository"], entropy)
     by_owner = aggregate(by_repository, ["digest", "owner"], {"n_held": "count(*)", **entropy})
@@ -151,23 +161,22 @@ def scan_secrets(
     return SecretScan(docs, values.table, by_text)
 
 
-def _candidates_of_batch(texts: pa.Array) -> pa.Array:
-    """One linear-time pass picks out the few texts that are worth searching in Python."""
-    suspect = pc.match_substring_regex(texts, "|".join(own.pattern for own in DETECTORS))
-    found = [text and _candidates(text) for text in pc.if_else(suspect, texts, None).to_pylist()]
-    fields = {
-        "text_key": pa.string(),
-        "start": pa.int64(),
-        "detector": pa.int32(),
-        "end": pa.int64(),
-        "digest": pa.string(),
-        "entropy": pa.float64(),
-    }
-    return pa.array(found, pa.list_(pa.struct(fields)))
+def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each candidate with its holders. A linear-time pass picks the few texts worth searching."""
+    any_pattern = "|".join(detector.pattern for detector in DETECTORS)
+    for batch in batches:
+        suspects = batch.filter(pc.match_substring_regex(batch["text"], any_pattern))
+        texts = enumerate(suspects["text"])
+        if found := [(row, *own) for row, text in texts for own in _candidates(text.as_py())]:
+            rows, *columns = map(list, zip(*found, strict=True))
+            holders = suspects.drop_columns("text").take(rows)
+            schema = pa.schema([*holders.schema, *_CANDIDATE])
+            yield pa.record_batch([*holders.columns, *columns], schema)
+    pa.default_memory_pool().release_unused()
 
 
 def _candidates(text: str) -> list[tuple[str, int, int, int, str, float]]:
-    """The text's key is taken here, as Spark would hash the text again for each candidate."""
+    """The `_CANDIDATE` fields of each match; `text_key` equals what `_TEXT_KEY` gives in SQL."""
     found, text_key = [], _digest(text)
     for place, detector in enumerate(DETECTORS):
         for match in re.finditer(detector.pattern, text, re.ASCII):
