@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from shelfcast.functions.sql import aliased, all_present, is_one_of, literal
+from shelfcast.operators.bloom import BloomFilter
 from shelfcast.operators.frames import aggregate, codegen_boundary
 from shelfcast.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from shelfcast.storage.scratch import checkpoint_measured
@@ -61,6 +62,19 @@ class Lookup:
         """Add the lookup's value columns to the rows; they are null where no key matches."""
         return attach_all(rows, [self])
 
+    def attach_sparsely(self, rows: DataFrame) -> DataFrame:
+        """`attach` for wide rows that are cheap to read again, and of which many have no match.
+
+        Where the lookup is too large to broadcast, a Bloom filter of its keys is broadcast within
+        the same limit, and the rows that it rules out skip the shuffle.
+        """
+        limit = BROADCAST_BYTES.of(rows.sparkSession)
+        if self.n_bytes <= limit or self.n_keys > BloomFilter.capacity(limit):
+            return self.attach(rows)
+        known = BloomFilter.of(self.table, _key_hash(self), self.n_keys, limit)
+        narrowed = replace(self, needed_where="_may_match")
+        return narrowed.attach(known.mark(rows, "_may_match")).drop("_may_match")
+
 
 def lookups_by_column(levels: DataFrame, key_types: Mapping[str, str]) -> dict[str, Lookup]:
     """Split a table keyed by (column_name, level) into one lookup per column.

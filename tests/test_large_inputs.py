@@ -8,6 +8,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pytest
 
+from shelfcast.operators.bloom import BloomFilter
 from shelfcast.operators.lookup import Lookup, attach_all
 from shelfcast.operators.ordering import number_rows, running_total
 from shelfcast.operators.quantiles import exact_quantiles
@@ -89,6 +90,29 @@ def test_a_large_lookup_spreads_hot_and_null_keys(spark, skewed, times_the_limit
     assert max(Counter(row.part for row in rows).values()) < 1.2 * len(rows) / 8
 
 
+@pytest.mark.parametrize(
+    ("n_keys", "max_bytes", "max_false_share"),
+    [(0, 0, 0.0), (5_000, 1 << 20, 0.01), (BloomFilter.capacity(7_200), 7_200, 0.45)],
+)
+def test_a_bloom_filter_misses_no_key(spark, n_keys, max_bytes, max_false_share):
+    known = BloomFilter.of(spark.range(n_keys), "xxhash64(id)", n_keys, max_bytes)
+    passed = column(known.mark(spark.range(n_keys + 10_000), "passed"), "passed", order="id")
+    assert all(passed[:n_keys])
+    assert np.mean(passed[n_keys:]) <= max_false_share
+    assert Lookup.of(known.blocks, ["_block"]).n_bytes <= max_bytes
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("limit", "is_filtered"), [(500, False), (10_000, True), (1 << 20, False)])
+def test_rows_that_skip_the_shuffle_get_the_same_values(spark, skewed, limit, is_filtered):
+    sizes = Lookup.of_groups(skewed.where("row_id < 3000"), ["key"], {"size": "count(*)"})
+    with session_settings(spark, {BROADCAST_BYTES.key: limit}):
+        joined = sizes.attach_sparsely(skewed)
+    assert ("Union" in physical_plan(joined)) == is_filtered
+    assert joined.columns == ["key", "row_id", "size"]
+    assert column(joined, "size") == [1_000, 1, None] * 1_000 + [1_000, None, None] * 1_000
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_lookups_by_a_key_and_by_a_pair_share_one_shuffle(spark, skewed):
     rows = skewed.selectExpr("*", "row_id % 2 AS shop")
