@@ -68,7 +68,7 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
         "doc_id", *aliased(_TEXT_KEY), "0L AS origin", f"{TEXT_BYTES} AS bytes"
     )
     runs = reduce(DataFrame.union, _unique_runs(texts, repeats, repeats.anchor_lengths))
-    marked = _removed_spans(texts, runs, repeats.length).attach(texts)
+    marked = _removed_spans(texts, runs, repeats.length).attach_sparsely(texts)
     between = """zip_with(array_prepend(removed.end, 0L), array_append(removed.start, n_bytes),
         (start, end) -> CAST(substring(bytes, start + 1, end - start) AS STRING))"""
     return marked.selectExpr(
@@ -139,7 +139,7 @@ def _spell_out(entries: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
     """Dictionary entries as pieces of their own, with their bytes."""
     listed = {"phrases": f"collect_list(struct({', '.join(_PHRASE)}, crowded))"}
     wanted = Lookup.of_groups(entries, _PIECE_KEY, listed)
-    found = wanted.attach(pieces.select(*_PIECE_KEY, "bytes"))
+    found = wanted.attach_sparsely(pieces.select(*_PIECE_KEY, "bytes"))
     spelled = f"""transform(phrases, own -> struct(
         origin + own.start AS origin, own.anchor, own.n_copies, own.crowded,
         substring(bytes, own.start + 1, own.n_starts + {length - 1}) AS bytes))"""
