@@ -121,7 +121,7 @@ class SecretScan:
             masked = [text and _masked(text, own, marker) for text, own in pairs]
             return pa.array(masked, texts.type)
 
-        rows = self.by_text.attach(enclose(self.docs, {"text_key": _TEXT_KEY}))
+        rows = self.by_text.attach_sparsely(enclose(self.docs, {"text_key": _TEXT_KEY}))
         unwanted = F.expr(f"filter(findings, found -> NOT {is_one_of('found.verdict', spared)})")
         text = F.col("_row.text")
         masked = F.arrow_udf(mask, "string")(F.when(F.size(unwanted) > 0, text), unwanted)

@@ -79,7 +79,7 @@ class NearDuplicates:
         # Most ids belong to one row that stays. Only the others are looked up.
         exceptions = checkpoint(by_id.where("doc_id IS NULL OR n_rows > 1 OR NOT leads"))
         rows = enclose(self.docs, {"doc_id": "CAST(doc_id AS BIGINT)"})
-        marked = Lookup.of(exceptions, ["doc_id"]).attach(rows)
+        marked = Lookup.of(exceptions, ["doc_id"]).attach_sparsely(rows)
         kept = marked.where("doc_id IS NOT NULL AND leads IS NULL").select("_row")
         if exceptions.where("leads").isEmpty():
             return release(kept)

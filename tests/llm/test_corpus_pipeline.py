@@ -2,9 +2,11 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpora import documents, odd_rows, prose
-from tests.support import files_under
+from tests.support import files_under, physical_plan
 
 # Made up for the test.
 CREDENTIAL = "Made-up/token.1234"
@@ -47,6 +49,21 @@ def test_stages_take_effect_in_order(spark, tmp_path, out):
     assert files_under(out.path) == before
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_texts_that_skip_a_large_join_are_kept_unchanged(spark, tmp_path):
+    clean = [(key, prose(key), "a") for key in range(60)]
+    leaks = [(100 + key, f"{prose(100 + key)} token={CREDENTIAL}{key}", "a") for key in range(60)]
+    copies = [(200 + key, text, source) for key, text, source in clean]
+    docs = documents(spark, [*clean, *leaks, *copies, (None, None, None)])
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.redact_secrets):
+        result = stage(spark, docs, str(tmp_path))
+        assert "_block" in physical_plan(result)
+        docs = spark.createDataFrame(result.toArrow())
+    masked = [(key, f"{prose(key)} token=[SECRET]", source) for key, _, source in leaks]
+    found = docs.select("doc_id", "text", "source").collect()
+    assert Counter(found) == Counter([*clean, *masked, (None, None, None)])
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     write_corpus(spark, [], tmp_path)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
