@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement, pairwise
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.numeric import bin_number
-from shelfcast.functions.sql import aliased, all_present, as_rows, literal
+from shelfcast.functions.sql import aliased, all_present, as_rows, doubles, literal
 from shelfcast.operators.frames import aggregate
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.quantiles import MEDIAN, QUARTILES, quantiles
@@ -118,18 +118,59 @@ def residuals(rows: DataFrame, prediction: str = "prediction", target: str = "ta
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation for every ordered pair of columns, over the rows that have both.
 
-    It is null where either column is constant on those rows. One aggregate serves all pairs of
-    columns, and each is computed once and mirrored.
+    It is null where either column is constant on those rows. One aggregate takes the moments of the
+    rows with each pattern of missing values, and a pair pools the patterns in which it is complete.
     """
-    totals, entries = {}, []
-    for place, (x, y) in enumerate(combinations_with_replacement(columns, 2)):
-        both = f"FILTER (WHERE {all_present([x, y])})"
-        vary = " AND ".join(f"min({own}) {both} < max({own}) {both}" for own in (x, y))
-        spreads = f"sqrt(regr_sxx({y}, {x})) * sqrt(regr_syy({y}, {x}))"
-        pearson = "1D" if x == y else f"try_divide(regr_sxy({y}, {x}), {spreads})"
-        count, value = f"_n_{place}", f"_r_{place}"
-        totals |= {count: f"regr_count({y}, {x})", value: f"IF({vary}, {pearson}, NULL)"}
-        found = {"n_rows": count, "correlation": f"IF(abs({value}) > 1, sign({value}), {value})"}
-        for first, second in dict.fromkeys([(x, y), (y, x)]):
-            entries.append({"feature_a": literal(first), "feature_b": literal(second), **found})
-    return aggregate(rows, [], totals).selectExpr(as_rows(entries))
+    pair = "OVER (PARTITION BY feature_a, feature_b)"
+    shifts = {
+        f"{side}_shift": f"{side}.mean - try_divide(sum(n * {side}.mean) {pair}, sum(n) {pair})"
+        for side in "ab"
+    }
+    spreads = (f"sqrt(sum(n * ({side}.variance + {side}_shift * {side}_shift)))" for side in "ab")
+    pearson = f"try_divide(sum(n * (covariance + a_shift * b_shift)), {' * '.join(spreads)})"
+    both = "FILTER (WHERE n > 0)"
+    vary = " AND ".join(f"min({side}.low) {both} < max({side}.high) {both}" for side in "ab")
+    pooled = aggregate(
+        _pair_moments(rows, columns).selectExpr("*", *aliased(shifts)),
+        ["feature_a", "feature_b", "on_diagonal"],
+        {"n_rows": "coalesce(sum(n), 0)", "r": f"IF({vary}, {pearson}, NULL)"},
+    )
+    mirror = "struct(feature_b AS feature_a, feature_a AS feature_b)"
+    return pooled.selectExpr(
+        f"inline(array_distinct(array(struct(feature_a, feature_b), {mirror})))",
+        "n_rows",
+        "IF(abs(r) > 1 OR on_diagonal, sign(r), r) AS correlation",
+    )
+
+
+def _pair_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per pattern and pair: the moments `a` and `b`, `covariance`, and if complete `n` rows."""
+    # One blank row gives every pair a pattern, even in an empty table.
+    blank = rows.sparkSession.range(1).selectExpr(*aliased(dict.fromkeys(columns, literal(None))))
+    moments = ", ".join(
+        f"struct(avg({x}) AS mean, covar_pop({x}, {x}) AS variance, min({x}) AS low, "
+        f"max({x}) AS high, {literal(x)} AS name)"
+        for x in columns
+    )
+    triangle = ", ".join(
+        doubles(f"covar_pop({x}, {y})" for y in columns[:count])
+        for count, x in enumerate(columns, 1)
+    )
+    patterns = aggregate(
+        rows.select(*columns).union(blank),
+        [f"{x} IS NULL" for x in columns],
+        {"n_rows": "count(*)", "moments": f"array({moments})", "triangle": f"array({triangle})"},
+    )
+    return (
+        patterns.selectExpr("n_rows", "triangle", "moments", "posexplode(moments) AS (i, a)")
+        .selectExpr("*", "posexplode(slice(moments, 1, i + 1)) AS (j, b)")
+        .selectExpr(
+            "a.name AS feature_a",
+            "b.name AS feature_b",
+            "i = j AS on_diagonal",
+            "a",
+            "b",
+            "triangle[i][j] AS covariance",
+            "IF(a.low IS NULL OR b.low IS NULL, NULL, n_rows) AS n",
+        )
+    )

@@ -1,6 +1,7 @@
 """Worked examples for the generic operators, chosen so that the tempting shortcut fails."""
 
 import math
+import statistics
 
 import pytest
 
@@ -200,3 +201,19 @@ def test_correlation_uses_the_rows_that_have_both_values(spark):
     assert len(found) == 16
     assert found["y", "z"] == found["z", "y"] == (3, pytest.approx(0.5))
     assert (found["x", "y"], found["z", "w"], found["w", "w"]) == ((4, None), (0, None), (1, None))
+
+
+def test_correlations_pool_rows_that_miss_different_values(spark):
+    """`y` is constant among rows that miss the same columns, and `x` lies far from zero."""
+    entries = [(1, 2, 7), (2, 2, 7), (4, 5, None), (8, 5, None), (9, None, 3)]
+    rows = [(1e9 + x, y, z, None) for x, y, z in entries]
+    matrix = distributions.correlations(
+        table(spark, "x double, y int, z int, blank double", rows), ["x", "y", "z", "blank"]
+    ).collect()
+    found = {(a, b): (n_rows, value) for a, b, n_rows, value in matrix}
+    assert len(matrix) == 16 and all(found[a, b] == found[b, a] for a, b in found)
+    assert found["x", "y"] == (4, pytest.approx(statistics.correlation([1, 2, 4, 8], [2, 2, 5, 5])))
+    assert found["x", "z"] == (3, pytest.approx(statistics.correlation([1, 2, 9], [7, 7, 3])))
+    assert found["x", "x"] == (5, 1.0)
+    assert found["y", "z"] == (2, None)
+    assert found["x", "blank"] == found["blank", "blank"] == (0, None)
