@@ -11,7 +11,8 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,25 @@ from shelfcast.llm.labelled import sigmoid, training_sample
 from shelfcast.operators.frames import aggregate
 from shelfcast.storage.scratch import checkpoint_measured
 
-_WORD = re.compile(r"\w+")
+_WIDE_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
+_ASCII = bytes(range(128))
+_ASCII_SEPARATORS_AS_SPACES = re.sub(rb"\W", b" ", _ASCII) + bytes(range(128, 256))
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def lower_words(text: str) -> list[bytes]:
+    """The runs of letters, digits and underscores, lower-cased and in UTF-8.
+
+    Splitting bytes is far quicker than matching words, so a pattern runs over the text only if it
+    has a separator outside ASCII.
+    """
+    text = text.lower()
+    encoded = text.encode()
+    if not text.isascii() and _WIDE_SEPARATOR.search(encoded.translate(None, _ASCII).decode()):
+        encoded = _WIDE_SEPARATOR.sub(" ", text).encode()
+    return encoded.translate(_ASCII_SEPARATORS_AS_SPACES).split()
+
+
 @dataclass(frozen=True)
 class HashedGrams:
     """Which features a text has. Each is worth the root of its count, up to `max_value`.
@@ -51,16 +67,23 @@ class HashedGrams:
 
     def features(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The text's buckets in ascending order, and their values."""
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, _WORD.findall(text.lower())), np.uint64)
+        return self.counted(self.occurrences(text))
+
+    def occurrences(self, text: str) -> np.ndarray:
+        """The bucket of every word and gram in the text, repeats included, and the intercept."""
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, lower_words(text)), np.uint64)
         found = [words >> (64 - self.bits), np.array([self.intercept], np.uint64)]
         for shape in self.shapes:
             grams = words[: -shape[-1]]
             for offset in shape:
                 grams = ((grams + offset) * _MIXER ^ words[offset:][: len(grams)]) * _MIXER
             found.append(grams >> (64 - self.bits) | 1 << self.bits)
-        buckets, counts = np.unique(np.concatenate(found).astype(np.int32), return_counts=True)
+        return np.concatenate(found).astype(np.int32)
+
+    def counted(self, occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        buckets, counts = np.unique(occurrences, return_counts=True)
         values = np.minimum(np.sqrt(counts, dtype=np.float32), self.max_value)
-        values[buckets.searchsorted(1 << self.bits) : -1] *= self.gram_value
+        values[buckets >> self.bits == 1] *= self.gram_value
         return buckets, values
 
 
@@ -71,15 +94,18 @@ class ToxicityModel:
     grams: HashedGrams
     buckets: np.ndarray
     weights: np.ndarray
-    _dense: np.ndarray | None = field(default=None, repr=False, compare=False)
 
     def probability(self, text: str) -> float:
-        if self._dense is None:
-            self._dense = np.zeros(self.grams.n_buckets, np.float32)
-            self._dense[self.buckets] = self.weights
-        buckets, values = self.grams.features(text)
+        found = self.grams.occurrences(text)
+        buckets, values = self.grams.counted(found[self._dense.take(found) != 0])
         return sigmoid((self._dense[buckets] * values).sum(dtype=float))
 
+    @cached_property
+    def _dense(self) -> np.ndarray:
+        dense = np.zeros(self.grams.n_buckets, np.float32)
+        dense[self.buckets] = self.weights
+        return dense
+
 
 @dataclass(frozen=True)
 class Ftrl:
