@@ -32,7 +32,7 @@ def base_report(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 32),
     ]
     spans = sorted(
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, least) in enumerate(kinds)
         for match in pattern.finditer(text)
         if len(match[group]) >= least
@@ -83,3 +83,12 @@ def test_a_long_list_of_checksums_is_found_and_redacted_whole(spark):
     [(starts,)] = scan.findings().select("findings.start").collect()
     assert starts == list(range(0, 65 * len(checksums), 65))
     assert scan.redact(marker="#").first().text == "\n".join("#" * len(checksums))
+
+
+def test_an_assignment_is_reported_with_its_name_and_redacted_without(spark, tmp_path):
+    docs = documents(spark, [(1, f'é token = "{HEX}"', "a")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_findings(spark, str(tmp_path)).first()
+    assert found.spans == "assign:2:43,hex:11:43"
+    assert found.base_sha256 == hashlib.sha256(b"assign:2:43,hex:11:43").hexdigest()
+    assert queries.scan_by_source(docs).redact(marker="#").first().text == 'é token = "#"'
