@@ -5,7 +5,8 @@ Rows never leave the executors. Only small results do: sums of products, trees,
 
 from pyspark import cloudpickle
 
-from shelfcast.models import kernels
+from shelfcast.models import kernels, tree_kernels
 
 # Executors then need only NumPy and PyArrow, not a copy of this library.
 cloudpickle.register_pickle_by_value(kernels)
+cloudpickle.register_pickle_by_value(tree_kernels)
