@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +17,21 @@ from shelfcast.models.validation import cross_validate, cross_validate_by_fold
 from shelfcast.operators.frames import small_table
 from shelfcast.operators.scoring import regression_scores
 from shelfcast.operators.splits import tag
-from shelfcast.operators.step import apply_steps, load_steps, save_steps
+from shelfcast.operators.step import Step, apply_steps, load_steps, save_steps
 from shelfcast.plans.imported import manual_test_blend
 from shelfcast.plans.matrix import TUNING_FOLDS, ModelMatrix
 from shelfcast.plans.preparation import (
     DEFAULT_FEATURES,
+    LABEL_STATISTICS,
     FeatureSettings,
     fit_preparation,
     read_listings,
+    with_held_out_labels,
 )
 from shelfcast.schema import TEST
 from shelfcast.sources.tables import read_table
 from shelfcast.storage.folders import Folder
+from shelfcast.storage.scratch import checkpoint
 
 BASELINE = Ridge(5.0)
 SEARCHED_PENALTIES = (0.1, 1.0, 5.0, 20.0, 100.0, 1_000.0, 10_000.0, 100_000.0)
@@ -73,9 +77,14 @@ def ridge_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     errors are therefore the better forecast of the errors on test rows.
     """
     listings, scores = read_listings(spark, data_dir), []
-    for name, hold_out in (("in_sample", False), ("held_out", True)):
-        preparation = fit_preparation(listings, FeatureSettings(hold_out_labels=hold_out))
-        data = ModelMatrix.of(preparation).checkpointed().in_folds()
+    preparation = fit_preparation(listings)
+    matrix = ModelMatrix.of(preparation)
+    held_out = {name: f"held_out_{name}" for name in LABEL_STATISTICS}
+    # The two matrices differ in these columns alone, so they are built and stored as one.
+    both = with_held_out_labels(listings, preparation, DEFAULT_FEATURES.encoding_folds)
+    stored = checkpoint(both.select(*matrix.features.columns, *held_out.values()))
+    for name, replaced in (("in_sample", {}), ("held_out", held_out)):
+        data = replace(matrix, features=Step(replaced).apply(stored)).in_folds()
         errors = regression_scores(BASELINE.fit_folds(data).predict(data.labelled))
         scores.append(errors.selectExpr(f"{literal(name)} AS label_statistics", "*"))
     return reduce(DataFrame.union, scores)
