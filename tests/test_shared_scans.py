@@ -29,9 +29,9 @@ def made_rows(spark):
 def test_pseudo_label_passes_share_one_stored_join(spark):
     data = TrainingData(made_rows(spark), Design(("x",)))
     base = spark.range(60, 80).selectExpr("id AS row_id", "2D * id AS base")
-    with patch.object(pseudo_labels, "checkpoint", wraps=pseudo_labels.checkpoint) as storing:
+    with patch.object(type(base), "join", autospec=True, side_effect=type(base).join) as joining:
         refined = pseudo_labels.refine(data, base, [Ridge(0.0)] * 2)
-    assert storing.call_count == 1
+    assert joining.call_count == 1
     assert refined.columns == ["row_id", "base", "model_r1", "pseudo_r1", "model_r2", "pseudo_r2"]
     found = [row.pseudo_r2 for row in sorted(refined.collect())]
     assert found == pytest.approx(list(range(120, 160, 2)))
