@@ -3,8 +3,10 @@
 import pytest
 
 from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.ranks import fit_packed_percentile_rank, fit_percentile_rank
 from shelfcast.operators.step import Step, apply_steps
-from tests.support import physical_plan
+from shelfcast.session import BROADCAST_BYTES
+from tests.support import physical_plan, session_settings
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -40,3 +42,19 @@ def test_a_lookup_waits_for_the_step_that_changes_its_key(spark):
     doubled = Lookup.of(rows.selectExpr("item", "2 * item AS _twice"), ["item"])
     steps = [Step({"item": "499 - item"}), Step({"twice": "_twice"}, (doubled,))]
     assert all(row.twice == 2 * (499 - row.row_id) for row in apply_steps(rows, steps).collect())
+
+
+def test_packed_ranks_are_exact_and_spare_the_rows_a_shuffle(spark):
+    rows = spark.range(6_000).selectExpr(
+        "id AS row_id",
+        "CAST(nullif(id % 4, 0) AS STRING) AS shop",
+        "IF(id % 97 = 0, double('-0.0'), nullif(id % 701, 5) / 8D) AS price",
+    )
+    ranked = rows.where("price != 2"), "price", ["shop"], "rank"
+    plain = fit_percentile_rank(*ranked)
+    with session_settings(spark, {BROADCAST_BYTES.key: plain.lookups[0].n_bytes // 2}):
+        expected = plain.apply(rows)
+        found = apply_steps(rows, fit_packed_percentile_rank(*ranked)).select(expected.columns)
+    assert "hashpartitioning" in physical_plan(expected)
+    assert "hashpartitioning" not in physical_plan(found)
+    assert sorted(found.collect()) == sorted(expected.collect())
