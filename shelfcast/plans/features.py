@@ -27,7 +27,6 @@ from shelfcast.schema import ROW_KEY
 from shelfcast.session import concurrently
 from shelfcast.sources.tables import read_table
 from shelfcast.storage.folders import Folder
-from shelfcast.storage.scratch import checkpoint
 
 
 def build_feature_tables(
@@ -38,11 +37,12 @@ def build_feature_tables(
 ) -> DataFrame:
     """Every row, cleaned, with its 48 numeric features and the names of its one-hot flags.
 
-    They are stored as `train_features`, with the target, and `test_features`, without.
+    They are stored as `train_features`, with the target, and `test_features`, without. Each is
+    computed from its own listings as it is written, so no row is widened or stored twice.
     """
     fitted = preparation.fit_preparation(read_listings(spark, data_dir), settings)
     flags = f"{fitted.one_hot.set_flag_names()} AS flags"
-    features = checkpoint(fitted.rows.selectExpr(*ROW_KEY, "target", *NUMERIC_FEATURES, flags))
+    features = fitted.rows.selectExpr(*ROW_KEY, "target", *NUMERIC_FEATURES, flags)
     out = Folder.for_job(spark, out_dir, "build_feature_tables")
     tables = zip(("train_features", "test_features"), unstack_splits(features), strict=True)
     train, test = concurrently(spark, [partial((out / name).write, rows) for name, rows in tables])
