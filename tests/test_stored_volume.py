@@ -3,8 +3,38 @@
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from shelfcast.plans import features
+import pytest
+
+from shelfcast.plans import features, linear_models
+from shelfcast.session import BROADCAST_BYTES
 from shelfcast.storage.folders import Folder
+from tests.support import assert_same_rows, session_settings
+
+N_LISTINGS, N_LABELLED = 3_000, 1_800
+
+
+@pytest.fixture(scope="module")
+def many_products_dir(spark, tmp_path_factory):
+    """Made-up listings with so many products that only their lookups are large."""
+    folder = tmp_path_factory.mktemp("many_products")
+    rows = spark.range(0, N_LISTINGS, 1, 1).selectExpr(
+        "id AS row_id",
+        "concat('FD', nullif(id % 997, 0)) AS item_id",
+        "1D * nullif(id % 13, 0) AS item_weight",
+        "IF(id % 3 = 0, 'LF', 'Regular') AS fat_label",
+        "id % 17 / 100D AS visibility",
+        "concat('type ', id % 7) AS item_type",
+        "5D * nullif(id % 23, 0) AS list_price",
+        "concat('outlet ', nullif(id % 4, 0)) AS outlet_id",
+        "CAST(2000 + id % 4 AS INT) AS opened_year",
+        "IF(id % 8 < 3, 'Small', NULL) AS outlet_size",
+        "'Tier 1' AS outlet_tier",
+        "'Grocery Store' AS outlet_type",
+        "IF(id % 10 = 0, NULL, id % 23 + sin(id)) AS target",
+    )
+    rows.where("row_id < 2000").write.parquet(f"{folder}/train_rows.parquet")
+    rows.where("row_id >= 2000").drop("target").write.parquet(f"{folder}/test_rows.parquet")
+    return str(folder)
 
 
 @contextmanager
@@ -24,3 +54,15 @@ def test_feature_tables_are_stored_once(spark, odd_dir):
     with stored_listings(spark) as stored:
         result = features.build_feature_tables(spark, odd_dir)
     assert sum(table.count() for table in stored) == result.count()
+
+
+def assert_stores_narrow_rows(job, spark, data_dir, n_rows):
+    """With large lookups the job stores so many rows, without features, for the same result."""
+    expected = job(spark, data_dir)
+    with session_settings(spark, {BROADCAST_BYTES.key: 20_000}), stored_listings(spark) as stored:
+        assert_same_rows(job(spark, data_dir), expected, 1e-6)
+    assert [("price_log" in table.columns, table.count()) for table in stored] == [(False, n_rows)]
+
+
+def test_the_prediction_matrix_stores_narrow_rows(spark, many_products_dir):
+    assert_stores_narrow_rows(linear_models.prediction_matrix, spark, many_products_dir, N_LISTINGS)
