@@ -66,3 +66,7 @@ def assert_stores_narrow_rows(job, spark, data_dir, n_rows):
 
 def test_the_prediction_matrix_stores_narrow_rows(spark, many_products_dir):
     assert_stores_narrow_rows(linear_models.prediction_matrix, spark, many_products_dir, N_LISTINGS)
+
+
+def test_ridge_validation_stores_narrow_rows(spark, many_products_dir):
+    assert_stores_narrow_rows(linear_models.ridge_oof, spark, many_products_dir, N_LISTINGS)
