@@ -60,7 +60,8 @@ def ridge_oof(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 def ridge_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's error in each tuning fold, with their unweighted and their pooled mean."""
-    [scores] = score_folds([BASELINE], ModelMatrix.build(spark, data_dir).in_folds(TUNING_FOLDS))
+    data = ModelMatrix.build_labelled(spark, data_dir).in_folds(TUNING_FOLDS)
+    [scores] = score_folds([BASELINE], data)
     per_fold = zip(scores.folds, scores.sizes, scores.maes, strict=True)
     errors = dict.fromkeys(["fold_mae", "cv_mae", "pooled_mae"], "double")
     return small_table(

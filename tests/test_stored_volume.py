@@ -70,3 +70,8 @@ def test_the_prediction_matrix_stores_narrow_rows(spark, many_products_dir):
 
 def test_ridge_validation_stores_narrow_rows(spark, many_products_dir):
     assert_stores_narrow_rows(linear_models.ridge_oof, spark, many_products_dir, N_LISTINGS)
+
+
+def test_fold_scores_store_only_narrow_labelled_rows(spark, many_products_dir):
+    job = linear_models.ridge_fold_scores
+    assert_stores_narrow_rows(job, spark, many_products_dir, N_LABELLED)
