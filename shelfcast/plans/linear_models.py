@@ -43,7 +43,7 @@ def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Index -1 is the intercept.
     """
-    data = ModelMatrix.build(spark, data_dir).in_folds()
+    data = ModelMatrix.build_labelled(spark, data_dir).in_folds()
     coefficients = BASELINE.fit(data).coefficients or [None] * (data.design.n_features + 1)
     columns = {"feature_index": "int", "coefficient": "double"}
     return small_table(spark, enumerate(coefficients, -1), columns)

@@ -75,3 +75,8 @@ def test_ridge_validation_stores_narrow_rows(spark, many_products_dir):
 def test_fold_scores_store_only_narrow_labelled_rows(spark, many_products_dir):
     job = linear_models.ridge_fold_scores
     assert_stores_narrow_rows(job, spark, many_products_dir, N_LABELLED)
+
+
+def test_a_ridge_fit_stores_only_narrow_labelled_rows(spark, many_products_dir):
+    job = linear_models.ridge_coefficients
+    assert_stores_narrow_rows(job, spark, many_products_dir, N_LABELLED)
