@@ -95,7 +95,7 @@ def search_ridge_penalty(
     spark: SparkSession, data_dir: str, penalties: Sequence[float] = SEARCHED_PENALTIES
 ) -> DataFrame:
     """Each penalty's five-fold error, and the winner's pooled error on the ten model folds."""
-    matrix = ModelMatrix.build(spark, data_dir)
+    matrix = ModelMatrix.build_labelled(spark, data_dir)
     trials = [Ridge(alpha) for alpha in penalties]
     scores = score_folds(trials, matrix.in_folds(TUNING_FOLDS))
     best = best_trial(scores, decimals=6)
