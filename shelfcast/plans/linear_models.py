@@ -156,7 +156,7 @@ def save_ridge_model(
 ) -> None:
     """Fit the preparation and the baseline, and save all that scoring raw rows needs."""
     preparation = fit_preparation(listings, settings, for_new_rows=True)
-    matrix = ModelMatrix.of(preparation).checkpointed()
+    matrix = ModelMatrix.for_passes(preparation, listings.where("target IS NOT NULL"))
     model = BASELINE.fit(matrix.in_folds())
     save_steps([*preparation.steps, matrix.gap_filling(), *model.steps()], folder)
 

@@ -3,7 +3,11 @@
 import pytest
 
 from shelfcast.operators.lookup import Lookup
-from shelfcast.operators.ranks import fit_packed_percentile_rank, fit_percentile_rank
+from shelfcast.operators.ranks import (
+    fit_indexed_percentile_rank,
+    fit_packed_percentile_rank,
+    fit_percentile_rank,
+)
 from shelfcast.operators.step import Step, apply_steps
 from shelfcast.session import BROADCAST_BYTES
 from tests.support import physical_plan, session_settings
@@ -58,3 +62,13 @@ def test_packed_ranks_are_exact_and_spare_the_rows_a_shuffle(spark):
     assert "hashpartitioning" in physical_plan(expected)
     assert "hashpartitioning" not in physical_plan(found)
     assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_a_rank_index_is_broadcast_at_twenty_bytes_per_value(spark):
+    rows = spark.range(6_000).selectExpr("id AS row_id", "id % 2 AS shop", "id DIV 4 / 8D AS price")
+    ranked = rows, "price", ["shop"], "rank"
+    expected = fit_percentile_rank(*ranked).apply(rows)
+    with session_settings(spark, {BROADCAST_BYTES.key: 20 * 3_000}):
+        found = apply_steps(rows, fit_indexed_percentile_rank(*ranked)).select(expected.columns)
+    assert "hashpartitioning" not in physical_plan(found)
+    assert sorted(found.collect()) == sorted(expected.collect())

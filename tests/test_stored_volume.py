@@ -85,3 +85,8 @@ def test_a_ridge_fit_stores_only_narrow_labelled_rows(spark, many_products_dir):
 def test_the_penalty_search_stores_only_narrow_labelled_rows(spark, many_products_dir):
     job = linear_models.search_ridge_penalty
     assert_stores_narrow_rows(job, spark, many_products_dir, N_LABELLED)
+
+
+def test_saving_a_model_stores_only_narrow_labelled_rows(spark, many_products_dir):
+    job = linear_models.saved_model_scoring
+    assert_stores_narrow_rows(job, spark, many_products_dir, N_LABELLED)
