@@ -1,11 +1,13 @@
 """Jobs on large inputs keep no scratch copy of their wide feature rows."""
 
 from contextlib import contextmanager
+from functools import partial
 from unittest.mock import patch
 
 import pytest
 
-from shelfcast.plans import features, linear_models
+from shelfcast.models.trees import Budget
+from shelfcast.plans import features, linear_models, tree_models
 from shelfcast.session import BROADCAST_BYTES
 from shelfcast.storage.folders import Folder
 from tests.support import assert_same_rows, session_settings
@@ -90,3 +92,8 @@ def test_the_penalty_search_stores_only_narrow_labelled_rows(spark, many_product
 def test_saving_a_model_stores_only_narrow_labelled_rows(spark, many_products_dir):
     job = linear_models.saved_model_scoring
     assert_stores_narrow_rows(job, spark, many_products_dir, N_LABELLED)
+
+
+def test_early_stopping_stores_only_narrow_labelled_rows(spark, many_products_dir):
+    job = partial(tree_models.early_stopping_curve, budget=Budget(max_trees=2), patience=2)
+    assert_stores_narrow_rows(job, spark, many_products_dir, N_LABELLED)
