@@ -39,6 +39,15 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def default_join_partitioning(request):
+    """The command line configures the shared session, which must not shape later tests' joins."""
+    session = request.getfixturevalue("spark") if "spark" in request.fixturenames else None
+    yield
+    if session:
+        session.conf.unset("spark.sql.requireAllClusterKeysForCoPartition")
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The supplied tables; TEST_SCALE picks another of their folders than the smallest."""
